@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicforge.functions.payload import computed_once, json_kind, json_path, number_kind
+from topicforge.functions.payload import json_path
 from topicforge.operators.contracts import collect_config
 
 SUPPORTED_TYPES = ("text", "keyword", "long", "integer", "float", "double", "date", "object", "nested")
@@ -218,61 +218,80 @@ def load_mappings(index_mappings: DataFrame) -> tuple[dict[str, Mapping], dict[s
 
 # ---------------------------------------------------------------------------------------------
 # Typing documents
+#
+# Typing expressions are generated as Spark SQL text and handed to the JVM with one ``F.expr``
+# call per column: a mapping with nested lists expands to thousands of expression nodes, and
+# building them node by node from Python would cost one gateway round trip each.
 
 
-def _get(x: Column, name: str) -> Column:
-    return F.try_variant_get(x, json_path(name), "variant")
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _as_text(x: Column) -> Column:
-    """Text of a JSON string, number or boolean; numbers and booleans give their JSON text."""
-    return F.try_variant_get(x, "$", "string")
+def sql_get(x: str, name: str) -> str:
+    """Variant value of key ``name`` of object ``x`` (SQL null when absent)."""
+    return f"try_variant_get({x}, {sql_string(json_path(name))}, 'variant')"
 
 
-def _scalar_string(x: Column, kind: Column) -> tuple[Column, Column]:
-    value = F.when(kind.isin("string", "number", "boolean"), _as_text(x))
-    return value, kind.isin("object", "array")
+def sql_kind(x: str) -> str:
+    """JSON kind of variant ``x``: string, number, boolean, object, array, null, or missing."""
+    s = f"schema_of_variant({x})"
+    return (
+        f"(CASE WHEN {s} IS NULL THEN 'missing' WHEN {s} = 'VOID' THEN 'null' "
+        f"WHEN {s} = 'STRING' THEN 'string' WHEN {s} = 'BOOLEAN' THEN 'boolean' "
+        f"WHEN startswith({s}, 'OBJECT') THEN 'object' WHEN startswith({s}, 'ARRAY') THEN 'array' "
+        f"ELSE 'number' END)"
+    )
 
 
-def _integral(x: Column, kind: Column, sql_type: str) -> tuple[Column, Column]:
-    value = F.when(kind == "number", F.try_variant_get(x, "$", sql_type))
-    fails = ((kind == "number") & value.isNull()) | kind.isin("string", "boolean", "object", "array")
-    return value, fails
+def sql_elements(x: str, kind: str) -> str:
+    """Elements of a nested or multi-valued field: the list, or a one-element list for one value."""
+    return (
+        f"(CASE WHEN {kind} = 'array' THEN try_variant_get({x}, '$', 'array<variant>') "
+        f"WHEN {kind} IN ('object', 'string', 'number', 'boolean') THEN array({x}) END)"
+    )
+
+
+def _text(x: str) -> str:
+    return f"try_variant_get({x}, '$', 'string')"
 
 
-def _floating(x: Column, kind: Column, sql_type: str) -> tuple[Column, Column]:
-    """Nearest float or double of a JSON number; a value beyond the type's range fails."""
-    d = F.when(kind == "number", F.try_variant_get(x, "$", "double"))
-    rounded = d.cast(sql_type)
-    finite = rounded.isNotNull() & ~F.isnan(rounded) & (F.abs(rounded) != F.lit(float("inf")))
-    value = F.when(finite, rounded)
-    fails = ((kind == "number") & value.isNull()) | kind.isin("string", "boolean", "object", "array")
+def _sql_scalar_string(x: str, kind: str) -> tuple[str, str]:
+    return f"(CASE WHEN {kind} IN ('string', 'number', 'boolean') THEN {_text(x)} END)", f"({kind} IN ('object', 'array'))"
+
+
+def _sql_multi_string(x: str, kind: str, arr: str, depth: int) -> tuple[str, str]:
+    e = f"e{depth}"
+    element = f"CASE WHEN {sql_kind(e)} IN ('string', 'number', 'boolean') THEN {_text(e)} END"
+    value = f"(CASE WHEN {kind} IN ('array', 'string', 'number', 'boolean') THEN transform({arr}, {e} -> {element}) END)"
+    fails = f"({kind} = 'object' OR ({kind} = 'array' AND exists({arr}, {e} -> {sql_kind(e)} IN ('object', 'array'))))"
     return value, fails
 
 
-def _date(x: Column, kind: Column) -> tuple[Column, Column]:
-    text = F.when(kind == "string", _as_text(x))
-    from_text = (
-        F.when(text.rlike(ISO_DATE_TIME), text.try_cast("timestamp"))
-        .when(text.rlike(ISO_DATE), F.concat(text, F.lit("T00:00:00Z")).try_cast("timestamp"))
-    )
-    millis = F.when((kind == "number") & (number_kind(x) == "bigint"), F.try_variant_get(x, "$", "bigint"))
-    from_millis = F.when(F.abs(millis) <= F.lit(MAX_EPOCH_MILLIS), F.timestamp_millis(millis))
-    value = F.coalesce(from_text, from_millis)
-    fails = (kind.isin("string", "number") & value.isNull()) | kind.isin("boolean", "object", "array")
+def _sql_integral(x: str, kind: str, sql_type: str) -> tuple[str, str]:
+    value = f"(CASE WHEN {kind} = 'number' THEN try_variant_get({x}, '$', '{sql_type}') END)"
+    fails = f"(({kind} = 'number' AND {value} IS NULL) OR {kind} IN ('string', 'boolean', 'object', 'array'))"
     return value, fails
 
 
-def _multi_string(x: Column, kind: Column, arr: Column | None) -> tuple[Column, Column]:
-    if arr is None:
-        arr = element_array(x, kind)
+def _sql_floating(x: str, kind: str, sql_type: str) -> tuple[str, str]:
+    rounded = f"CAST(CASE WHEN {kind} = 'number' THEN try_variant_get({x}, '$', 'double') END AS {sql_type})"
+    value = f"(CASE WHEN NOT isnan({rounded}) AND abs({rounded}) != CAST('Infinity' AS DOUBLE) THEN {rounded} END)"
+    fails = f"(({kind} = 'number' AND {value} IS NULL) OR {kind} IN ('string', 'boolean', 'object', 'array'))"
+    return value, fails
 
-    def element(e: Column) -> Column:
-        return F.when(json_kind(e).isin("string", "number", "boolean"), _as_text(e))
 
-    value = F.when(kind.isin("array", "string", "number", "boolean"), F.transform(arr, element))
-    bad_element = F.exists(arr, lambda e: json_kind(e).isin("object", "array"))
-    fails = (kind == "object") | ((kind == "array") & bad_element)
+def _sql_date(x: str, kind: str) -> tuple[str, str]:
+    text = f"(CASE WHEN {kind} = 'string' THEN {_text(x)} END)"
+    from_text = (
+        f"CASE WHEN {text} RLIKE {sql_string(ISO_DATE_TIME)} THEN try_cast({text} AS TIMESTAMP) "
+        f"WHEN {text} RLIKE {sql_string(ISO_DATE)} THEN try_cast(concat({text}, 'T00:00:00Z') AS TIMESTAMP) END"
+    )
+    millis = f"(CASE WHEN {kind} = 'number' AND schema_of_variant({x}) = 'BIGINT' THEN try_variant_get({x}, '$', 'bigint') END)"
+    from_millis = f"CASE WHEN abs({millis}) <= {MAX_EPOCH_MILLIS} THEN timestamp_millis({millis}) END"
+    value = f"coalesce({from_text}, {from_millis})"
+    fails = f"(({kind} IN ('string', 'number') AND {value} IS NULL) OR {kind} IN ('boolean', 'object', 'array'))"
     return value, fails
 
 
@@ -284,99 +303,174 @@ def check_paths(spec: FieldSpec, path: str) -> list[str]:
     return paths
 
 
-def element_array(x: Column, kind: Column) -> Column:
-    """Elements of a nested or multi-valued field: the list, or a one-element list for one value."""
-    return F.when(kind == "array", F.try_variant_get(x, "$", "array<variant>")).when(
-        kind.isin("object", "string", "number", "boolean"), F.array(x)
-    )
+def child_check_paths(spec: FieldSpec) -> list[str]:
+    """Paths, relative to ``spec``, of the checks of its children in mapping order."""
+    paths: list[str] = []
+    for c in spec.children:
+        paths += check_paths(c, c.name)
+    return paths
 
 
-def typed_field(
-    spec: FieldSpec, x: Column, path: str, kind: Column | None = None, arr: Column | None = None
-) -> tuple[Column, list[tuple[str, Column]]]:
-    """Typed value of variant ``x`` under ``spec`` and its failure checks, in mapping order.
+# Index meaning "no child check failed in any element".
+NO_FAILURE = 1 << 30
+
+
+def first_failing_child(spec: FieldSpec, arr: str, depth: int = 0) -> str:
+    """Smallest index (in :func:`child_check_paths` order) of a child check failing in any element.
+
+    Each element's checks form one ``CASE`` giving its first failing index; the list's answer is
+    the minimum over its elements (``NO_FAILURE`` when none fails).
+    """
+    e = f"e{depth}"
+    conds: list[str] = []
+    for c in spec.children:
+        conds += [cond for _, cond in typed_field(c, sql_get(e, c.name), "", depth=depth + 1)[1]]
+    if not conds:
+        return str(NO_FAILURE)
+    branches = " ".join(f"WHEN coalesce({cond}, false) THEN {j}" for j, cond in enumerate(conds))
+    return f"coalesce(array_min(transform({arr}, {e} -> CASE {branches} ELSE {NO_FAILURE} END)), {NO_FAILURE})"
+
 
-    Each check is (dotted path, condition); the condition is true when that path cannot be
-    typed. Missing and JSON null values give null and never fail. ``kind`` and ``arr`` (see
-    :func:`element_array`) may be passed when already computed.
+def typed_field(
+    spec: FieldSpec,
+    x: str,
+    path: str,
+    kind: str | None = None,
+    arr: str | None = None,
+    first: str | None = None,
+    depth: int = 0,
+) -> tuple[str, list[tuple[str, str]]]:
+    """SQL of the typed value of variant ``x`` under ``spec``, and its checks in mapping order.
+
+    Each check is (dotted path, SQL condition); the condition is true when that path cannot be
+    typed. Missing and JSON null values give null and never fail. ``kind``, ``arr`` (see
+    :func:`sql_elements`) and, for nested fields, ``first`` (see :func:`first_failing_child`)
+    may name columns that already hold them. ``depth`` keeps lambda variables of nested lists
+    apart.
     """
     if kind is None:
-        kind = json_kind(x)
+        kind = sql_kind(x)
     if spec.declared in ("text", "keyword"):
-        value, fails = _multi_string(x, kind, arr) if spec.multi_valued else _scalar_string(x, kind)
+        if spec.multi_valued:
+            value, fails = _sql_multi_string(x, kind, arr or sql_elements(x, kind), depth)
+        else:
+            value, fails = _sql_scalar_string(x, kind)
         return value, [(path, fails)]
     if spec.declared == "long":
-        value, fails = _integral(x, kind, "bigint")
+        value, fails = _sql_integral(x, kind, "bigint")
         return value, [(path, fails)]
     if spec.declared == "integer":
-        value, fails = _integral(x, kind, "int")
+        value, fails = _sql_integral(x, kind, "int")
         return value, [(path, fails)]
     if spec.declared in ("float", "double"):
-        value, fails = _floating(x, kind, spec.declared)
+        value, fails = _sql_floating(x, kind, spec.declared)
         return value, [(path, fails)]
     if spec.declared == "date":
-        value, fails = _date(x, kind)
+        value, fails = _sql_date(x, kind)
         return value, [(path, fails)]
     if spec.declared == "object":
-        parts = [typed_field(c, _get(x, c.name), f"{path}.{c.name}") for c in spec.children]
-        value = F.when(kind == "object", F.struct(*[v.alias(c.name) for (v, _), c in zip(parts, spec.children)]))
-        checks = [(path, kind.isin("string", "number", "boolean", "array"))]
+        parts = [typed_field(c, sql_get(x, c.name), f"{path}.{c.name}", depth=depth) for c in spec.children]
+        fields = ", ".join(f"{sql_string(c.name)}, {v}" for (v, _), c in zip(parts, spec.children))
+        value = f"(CASE WHEN {kind} = 'object' THEN named_struct({fields}) END)"
+        checks = [(path, f"({kind} IN ('string', 'number', 'boolean', 'array'))")]
         for _, child_checks in parts:
             checks += child_checks
         return value, checks
     # nested: a list of objects; one object stands for a one-element list
-    if arr is None:
-        arr = element_array(x, kind)
-    arr = F.when(kind.isin("array", "object"), arr)
-
-    def element(e: Column) -> Column:
-        fields = [typed_field(c, _get(e, c.name), "")[0].alias(c.name) for c in spec.children]
-        return F.when(json_kind(e) == "object", F.struct(*fields))
-
-    value = F.transform(arr, element)
-    self_fails = kind.isin("string", "number", "boolean") | F.exists(
-        arr, lambda e: ~json_kind(e).isin("object", "null")
+    arr = f"(CASE WHEN {kind} IN ('array', 'object') THEN {arr or sql_elements(x, kind)} END)"
+    e = f"e{depth}"
+    fields = ", ".join(
+        f"{sql_string(c.name)}, {typed_field(c, sql_get(e, c.name), '', depth=depth + 1)[0]}" for c in spec.children
     )
+    value = f"transform({arr}, {e} -> CASE WHEN {sql_kind(e)} = 'object' THEN named_struct({fields}) END)"
+    self_fails = (
+        f"({kind} IN ('string', 'number', 'boolean') OR exists({arr}, {e} -> {sql_kind(e)} NOT IN ('object', 'null')))"
+    )
+    if first is None:
+        first = first_failing_child(spec, arr, depth)
     checks = [(path, self_fails)]
-    for c in spec.children:
-        for j, child_path in enumerate(check_paths(c, f"{path}.{c.name}")):
-            checks.append((child_path, F.exists(arr, _element_check(c, j))))
+    for j, child_path in enumerate(child_check_paths(spec)):
+        checks.append((f"{path}.{child_path}", f"({first} = {j})"))
     return value, checks
 
 
-def _element_check(spec: FieldSpec, j: int):
-    """Lambda testing check ``j`` of child ``spec`` on one element of a nested list."""
+def fenced_sql(sql: str) -> str:
+    """SQL twin of :func:`topicforge.functions.payload.computed_once`."""
+    return f"CASE WHEN spark_partition_id() >= 0 THEN {sql} END"
+
 
-    def cond(e: Column) -> Column:
-        return F.coalesce(typed_field(spec, _get(e, spec.name), "")[1][j][1], F.lit(False))
+def typing_phases(
+    mapping: Mapping,
+    v: str = "v",
+    out: str | None = "doc",
+    bad: str = "bad_field",
+    only_where: str | None = None,
+    prefix: str = "",
+) -> tuple[list[dict[str, Column]], list[str]]:
+    """Column definitions that type documents by ``mapping``, in five dependent phases.
 
-    return cond
+    Phase 1 extracts each top-level field's variant, phase 2 its JSON kind, phase 3 the element
+    list of nested and multi-valued fields, phase 4 the first failing child check of each
+    nested list, phase 5 the typed struct ``out`` and ``bad``, the first untypable path.
+    ``only_where`` (SQL) restricts the work to matching rows; others get nulls. Returns the
+    phases and the helper columns to drop afterwards. Phases of several mappings can be merged
+    so that typing many topics costs five projections.
+    """
+    specs = mapping.document_fields
 
+    def guard(sql: str) -> str:
+        return f"CASE WHEN {only_where} THEN {sql} END" if only_where else sql
 
-def type_documents(df: DataFrame, mapping: Mapping, v: str = "v", out: str = "doc", bad: str = "bad_field") -> DataFrame:
+    x, k, a, f = (f"__{prefix}{c}" for c in "xkaf")
+    listed = [i for i, s in enumerate(specs) if s.declared == "nested" or s.multi_valued]
+    nested = [i for i, s in enumerate(specs) if s.declared == "nested"]
+    p1 = {f"{x}{i}": guard(sql_get(f"`{v}`", s.name)) for i, s in enumerate(specs)}
+    p2 = {f"{k}{i}": sql_kind(f"`{x}{i}`") for i in range(len(specs))}
+    p3 = {f"{a}{i}": sql_elements(f"`{x}{i}`", f"`{k}{i}`") for i in listed}
+    p4 = {
+        f"{f}{i}": first_failing_child(specs[i], f"(CASE WHEN `{k}{i}` IN ('array', 'object') THEN `{a}{i}` END)")
+        for i in nested
+    }
+    values = []
+    checks: list[tuple[str, str]] = []
+    for i, spec in enumerate(specs):
+        value, field_checks = typed_field(
+            spec,
+            f"`{x}{i}`",
+            spec.name,
+            f"`{k}{i}`",
+            f"`{a}{i}`" if i in listed else None,
+            f"`{f}{i}`" if i in nested else None,
+        )
+        values.append(f"{sql_string(spec.name)}, CAST({value} AS {spec.spark_type.simpleString()})")
+        checks += field_checks
+    if checks:
+        branches = " ".join(f"WHEN coalesce({cond}, false) THEN {sql_string(path)}" for path, cond in checks)
+        first_bad = f"CASE {branches} END"
+    else:
+        first_bad = "CAST(NULL AS STRING)"
+    p5 = {bad: fenced_sql(guard(first_bad))}
+    if out is not None:
+        p5[out] = guard(f"named_struct({', '.join(values)})")
+    phases = [{name: F.expr(sql) for name, sql in phase.items()} for phase in (p1, p2, p3, p4, p5)]
+    return phases, [*p1, *p2, *p3, *p4]
+
+
+def type_documents(
+    df: DataFrame,
+    mapping: Mapping,
+    v: str = "v",
+    out: str | None = "doc",
+    bad: str = "bad_field",
+) -> DataFrame:
     """Add ``out`` (typed struct of the document fields) and ``bad`` (first untypable path or null).
 
     Each top-level field's variant value and JSON kind are materialised in their own
     projections first, so every typing expression reads them instead of re-extracting, and the
     generated code stays within the JVM's method size limits.
     """
-    specs = mapping.document_fields
-    xs = {f"__x{i}": F.try_variant_get(F.col(v), json_path(s.name), "variant") for i, s in enumerate(specs)}
-    df = df.withColumns(xs)
-    df = df.withColumns({f"__k{i}": json_kind(F.col(f"__x{i}")) for i in range(len(specs))})
-    listed = [i for i, s in enumerate(specs) if s.declared == "nested" or s.multi_valued]
-    df = df.withColumns({f"__a{i}": element_array(F.col(f"__x{i}"), F.col(f"__k{i}")) for i in listed})
-    values = []
-    checks: list[tuple[str, Column]] = []
-    for i, spec in enumerate(specs):
-        arr = F.col(f"__a{i}") if i in listed else None
-        value, field_checks = typed_field(spec, F.col(f"__x{i}"), spec.name, F.col(f"__k{i}"), arr)
-        values.append(value.cast(spec.spark_type).alias(spec.name))
-        checks += field_checks
-    first_bad = None
-    for path, cond in checks:
-        cond = F.coalesce(cond, F.lit(False))
-        first_bad = F.when(cond, F.lit(path)) if first_bad is None else first_bad.when(cond, F.lit(path))
-    first_bad = F.lit(None).cast("string") if first_bad is None else first_bad
-    df = df.withColumns({out: F.struct(*values), bad: computed_once(first_bad)})
-    return df.drop(*xs.keys(), *[f"__k{i}" for i in range(len(specs))], *[f"__a{i}" for i in listed])
+    phases, helpers = typing_phases(mapping, v, out, bad)
+    for phase in phases:
+        if phase:
+            df = df.withColumns(phase)
+    return df.drop(*helpers)

@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 from topicforge.functions.payload import (
     computed_once,
     decode_utf8,
-    get_field,
     has_bad_bytes,
-    json_kind,
     object_keys,
     parse_json,
 )
 from topicforge.operators.contracts import Contract
+from topicforge.operators.mapping import sql_get, sql_kind, sql_string
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -40,6 +39,14 @@ def by_topic(topic: Column, per_topic: dict[str, Column], default: Column) -> Co
     return default if expr is None else expr.otherwise(default)
 
 
+def sql_by_topic(per_topic: dict[str, str], default: str) -> str:
+    """SQL ``CASE topic WHEN t THEN per_topic[t] ... ELSE default END``."""
+    if not per_topic:
+        return default
+    branches = " ".join(f"WHEN topic = {sql_string(t)} THEN {v}" for t, v in per_topic.items())
+    return f"(CASE {branches} ELSE {default} END)"
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``payload`` (value as UTF-8 text with replacement) and ``bad_bytes``."""
     return messages.withColumns(
@@ -56,42 +63,41 @@ def parse(decoded: DataFrame) -> DataFrame:
     return df.withColumn("keys", keys).withColumn("n_keys", F.size("keys").cast("int"))
 
 
-def allowed_fields(contracts: dict[str, Contract]) -> Column:
-    empty = F.array().cast("array<string>")
-    per_topic = {
-        t: F.array(*[F.lit(n) for n in c.allowed]).cast("array<string>") if c.allowed else empty
-        for t, c in contracts.items()
-    }
-    return by_topic(F.col("topic"), per_topic, empty)
+def allowed_fields_sql(contracts: dict[str, Contract]) -> str:
+    def array(names: list[str]) -> str:
+        return f"CAST(array({', '.join(sql_string(n) for n in names)}) AS ARRAY<STRING>)"
+
+    return sql_by_topic({t: array(c.allowed) for t, c in contracts.items()}, array([]))
 
 
 def unknown_fields(parsed: DataFrame, contracts: dict[str, Contract]) -> DataFrame:
     """Add ``unknown``: keys outside the topic's contract, input order, exact case; null if not an object."""
-    unknown = F.when(F.col("is_object"), F.array_except(F.col("keys"), allowed_fields(contracts)))
-    return parsed.withColumn("unknown", unknown)
+    unknown = f"CASE WHEN is_object THEN array_except(keys, {allowed_fields_sql(contracts)}) END"
+    return parsed.withColumn("unknown", F.expr(unknown))
 
 
-def field_passes(v: Column, name: str, json_type: str) -> Column:
-    """True when required field ``name`` of object ``v`` is present, not null and of ``json_type``."""
-    kind = json_kind(get_field(v, name))
+def field_passes_sql(name: str, json_type: str) -> str:
+    """SQL: required field ``name`` of object ``v`` is present, not null and of ``json_type``."""
+    kind = sql_kind(sql_get("v", name))
     if json_type == "any":
-        return ~kind.isin("missing", "null")
-    return kind == json_type
+        return f"({kind} NOT IN ('missing', 'null'))"
+    return f"({kind} = {sql_string(json_type)})"
 
 
-def first_failed_field(contract: Contract, v: Column) -> Column:
-    expr = None
-    for f in contract.required:
-        fails = ~field_passes(v, f.name, f.json_type)
-        expr = F.when(fails, F.lit(f.name)) if expr is None else expr.when(fails, F.lit(f.name))
-    return F.lit(None).cast("string") if expr is None else expr
+def first_failed_field_sql(contract: Contract) -> str:
+    if not contract.required:
+        return "CAST(NULL AS STRING)"
+    branches = " ".join(
+        f"WHEN NOT {field_passes_sql(f.name, f.json_type)} THEN {sql_string(f.name)}" for f in contract.required
+    )
+    return f"(CASE {branches} END)"
 
 
 def required_fields(parsed: DataFrame, contracts: dict[str, Contract]) -> DataFrame:
     """Add ``failed_field``: the first required field (by ordinal) that fails; null if none or not an object."""
-    per_topic = {t: first_failed_field(c, F.col("v")) for t, c in contracts.items()}
-    failed = F.when(F.col("is_object"), by_topic(F.col("topic"), per_topic, F.lit(None).cast("string")))
-    return parsed.withColumn("failed_field", failed)
+    per_topic = {t: first_failed_field_sql(c) for t, c in contracts.items()}
+    failed = f"CASE WHEN is_object THEN {sql_by_topic(per_topic, 'CAST(NULL AS STRING)')} END"
+    return parsed.withColumn("failed_field", F.expr(failed))
 
 
 def classify(messages: DataFrame, contracts: dict[str, Contract]) -> DataFrame:

@@ -87,7 +87,7 @@ def reject_quarantine(w: Workload) -> DataFrame:
         *POSITION, "timestamp", "payload", "reason", "detail"
     )
     untypable = (
-        w.typed_all([*POSITION, "timestamp", "payload", "bad_field"])
+        w.typability().select(*POSITION, "timestamp", "payload", "bad_field")
         .where(F.col("bad_field").isNotNull())
         .select(*POSITION, "timestamp", "payload", F.lit("untypable").alias("reason"), F.col("bad_field").alias("detail"))
     )
@@ -109,7 +109,7 @@ def reject_reason_summary(w: Workload) -> DataFrame:
 
 def typing_stats(w: Workload) -> DataFrame:
     """Per topic: accepted messages its mapping cannot type, and current document count."""
-    rows = w.typed_all([*POSITION, "_id", "bad_field"]).distinct()
+    rows = w.typability().select(*POSITION, "_id", "bad_field").distinct()
     per_id = rows.groupBy("topic", "_id").agg(
         F.count_if(F.col("bad_field").isNull()).alias("ok"),
         F.count_if(F.col("bad_field").isNotNull()).alias("bad"),
@@ -143,7 +143,7 @@ def table_stats(w: Workload) -> DataFrame:
 
 def compact_change_log(w: Workload) -> DataFrame:
     """Per index: change-log rows, current rows after compaction, and rows compaction drops."""
-    rows = w.typed_all([*POSITION, "_id", "bad_field"]).where(F.col("bad_field").isNull()).select(*POSITION, "_id")
+    rows = w.typability().select(*POSITION, "_id", "bad_field").where(F.col("bad_field").isNull()).select(*POSITION, "_id")
     per_id = rows.distinct().groupBy("topic", "_id").agg(F.count(F.lit(1)).alias("n"))
     out = per_id.groupBy("topic").agg(F.sum("n").alias("log_rows"), F.count(F.lit(1)).alias("current_rows"))
     return out.select(

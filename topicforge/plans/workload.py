@@ -26,16 +26,25 @@ from topicforge.operators.mapping import (
     Mapping,
     UnsupportedMapping,
     load_mappings,
+    sql_get,
+    sql_string,
     type_documents,
+    typing_phases,
 )
 from topicforge.operators.upsert import latest_per_key
-from topicforge.operators.validate import POSITION, by_topic, classify
+from topicforge.operators.validate import POSITION, classify, sql_by_topic
 from topicforge.session import configure
 from topicforge.sources import tables
 
 OUTCOME_COLUMNS = ["topic", "partition", "offset", "timestamp", "outcome", "reason", "detail"]
 
 
+def id_text_sql(id_field: str, v: str = "v") -> str:
+    """SQL: text of the id field when it is a JSON string, else null."""
+    x = sql_get(v, id_field)
+    return f"(CASE WHEN schema_of_variant({x}) = 'STRING' THEN try_variant_get({x}, '$', 'string') END)"
+
+
 def id_text(v: Column, id_field: str) -> Column:
     """Text of the id field when it is a JSON string, else null."""
     x = get_field(v, id_field)
@@ -124,19 +133,36 @@ class Workload:
     def accepted_all(self) -> DataFrame:
         """Accepted message rows of every topic (copies included) with ``id_text`` and ``_id``."""
         df = self.classified().where(F.col("outcome") == "accepted")
-        per_topic = {t: id_text(F.col("v"), self.id_field(t)) for t in self.contracts}
-        df = df.withColumn("id_text", by_topic(F.col("topic"), per_topic, id_text(F.col("v"), DEFAULT_ID_FIELD)))
+        per_topic = {t: id_text_sql(self.id_field(t)) for t in self.contracts}
+        df = df.withColumn("id_text", F.expr(sql_by_topic(per_topic, id_text_sql(DEFAULT_ID_FIELD))))
         return df.withColumn(
             "_id", document_id(F.col("id_text"), F.col("topic"), F.col("partition"), F.col("offset"))
         )
 
-    def typed_all(self, columns: list[str]) -> DataFrame:
-        """``columns`` of :meth:`typed` for every topic with an index, one union."""
-        frames = [self.typed(t).select(*columns) for t in self.topics]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+    def typability(self) -> DataFrame:
+        """Accepted rows of every topic with ``bad_field``, the first path its mapping cannot type.
+
+        One scan and one parse for all topics: each topic's checks run in their own projection,
+        guarded by the topic, and ``bad_field`` takes the first non-null result. Topics without
+        a loadable mapping are left out.
+        """
+        df = self.accepted_all().where(F.col("topic").isin(*self.topics))
+        merged: list[dict[str, Column]] = [{}, {}, {}, {}, {}]
+        helpers: list[str] = []
+        names = []
+        for i, t in enumerate(self.topics):
+            phases, extra = typing_phases(
+                self.mapping(t), out=None, bad=f"__bad{i}", only_where=f"topic = {sql_string(t)}", prefix=f"t{i}"
+            )
+            for acc, phase in zip(merged, phases):
+                acc.update(phase)
+            helpers += extra
+            names.append(f"__bad{i}")
+        for phase in merged:
+            if phase:
+                df = df.withColumns(phase)
+        df = df.drop(*helpers)
+        return df.withColumn("bad_field", F.coalesce(*[F.col(n) for n in names])).drop(*names)
 
     def typed(self, topic: str) -> DataFrame:
         """Accepted rows of ``topic`` with ``doc`` (typed by its mapping) and ``bad_field``."""
@@ -162,8 +188,5 @@ class Workload:
 
     def all_changes_keys(self) -> DataFrame:
         """Change-log keys of every topic with an index: topic, partition, offset, timestamp, _id."""
-        frames = [self.changes(t).select(*POSITION, "timestamp", "_id") for t in self.topics]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        df = self.typability().where(F.col("bad_field").isNull())
+        return df.select(*POSITION, "timestamp", "_id")
