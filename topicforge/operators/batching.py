@@ -85,18 +85,23 @@ def _transfer(n: int, t_ms: int):
     return fn
 
 
-def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
-    table = {(r.chunk, r.entry): (r.exit, r.started) for r in pdf.itertuples()}
-    chunks = sorted(pdf["chunk"].unique())
-    entry, base, out = 0, 0, []
-    key = pdf.iloc[0]
-    for c in chunks:
-        out.append((key["topic"], key["partition"], c, entry, base))
-        if (c, entry) not in table:
-            break
-        exit_, started = table[(c, entry)]
-        entry, base = exit_, base + started
-    return pd.DataFrame(out, columns=["topic", "partition", "chunk", "entry", "base"])
+def _compose(chunk: int):
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        table = {(r.chunk, r.entry): (r.exit, r.started) for r in pdf.itertuples()}
+        chunks = sorted(pdf["chunk"].unique())
+        entry, base, out = 0, 0, []
+        key = pdf.iloc[0]
+        for c in chunks:
+            out.append((key["topic"], key["partition"], c, entry, base))
+            if (c, entry) in table:
+                exit_, started = table[(c, entry)]
+                entry, base = exit_, base + started
+            else:
+                # The open batch covers this whole (full) chunk: no batch starts here.
+                entry -= chunk
+        return pd.DataFrame(out, columns=["topic", "partition", "chunk", "entry", "base"])
+
+    return fn
 
 
 def _assign(n: int, t_ms: int):
@@ -130,13 +135,27 @@ def count_or_timeout_batches(
         ((F.col("rank") - 1) % chunk).cast("bigint").alias("pos"),
     )
     main = ranked.withColumn("halo", F.lit(False))
-    halo = ranked.where((F.col("pos") < n - 1) & (F.col("chunk") > 0)).select(
-        *PARTITION, "offset", "ts_ms", (F.col("chunk") - 1).alias("chunk"), "pos", F.lit(True).alias("halo")
+    # Each chunk also sees the n - 1 rows that follow it (its halo), which may span several
+    # chunks when chunks are shorter than a batch.
+    r = F.col("chunk") * chunk + F.col("pos")
+    first_served = F.greatest(F.lit(0), F.ceil((r - (n - 2)) / chunk) - 1)
+    halo = (
+        ranked.where(F.col("chunk") > 0)
+        .withColumn("served", F.explode(F.sequence(first_served.cast("bigint"), F.col("chunk") - 1)))
+        .where((F.col("served") < F.col("chunk")) & (r - (F.col("served") + 1) * chunk <= n - 2))
+        .select(
+            *PARTITION,
+            "offset",
+            "ts_ms",
+            F.col("served").alias("chunk"),
+            (r - (F.col("served") + 1) * chunk).alias("pos"),
+            F.lit(True).alias("halo"),
+        )
     )
     transfer_schema = "topic string, partition int, chunk bigint, entry bigint, exit bigint, started bigint"
     transfers = main.unionByName(halo).groupBy(*PARTITION, "chunk").applyInPandas(_transfer(n, t_ms), transfer_schema)
     plan = transfers.groupBy(*PARTITION).applyInPandas(
-        _compose, "topic string, partition int, chunk bigint, entry bigint, base bigint"
+        _compose(chunk), "topic string, partition int, chunk bigint, entry bigint, base bigint"
     )
     joined = main.join(plan, [*PARTITION, "chunk"])
     assigned = joined.groupBy(*PARTITION, "chunk").applyInPandas(
