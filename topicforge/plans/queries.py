@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicforge.plans import batches, bulk, documents, offsets, schemas, search, validation
+from topicforge.plans import batches, bulk, documents, offsets, schemas, search, streams, validation
 from topicforge.plans.workload import Workload
 
 
@@ -326,3 +326,23 @@ def ingest_singers(spark: SparkSession, root: str) -> DataFrame:
 def ensure_tables(spark: SparkSession, root: str) -> DataFrame:
     """Whether each mapping loads into a typed table (see :func:`topicforge.plans.schemas.ensure_tables_report`)."""
     return schemas.ensure_tables_report(Workload(spark, root))
+
+
+def stream_ingest_countries(spark: SparkSession, root: str) -> DataFrame:
+    """See :func:`topicforge.plans.streams.stream_ingest_countries`."""
+    return streams.stream_ingest_countries(Workload(spark, root))
+
+
+def stream_validation_counts(spark: SparkSession, root: str) -> DataFrame:
+    """See :func:`topicforge.plans.streams.stream_validation_counts`."""
+    return streams.stream_validation_counts(Workload(spark, root))
+
+
+def ingest_rate_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """See :func:`topicforge.plans.streams.ingest_rate_per_minute`."""
+    return streams.ingest_rate_per_minute(Workload(spark, root))
+
+
+def stream_count_or_timeout_batches(spark: SparkSession, root: str) -> DataFrame:
+    """See :func:`topicforge.plans.streams.stream_count_or_timeout_batches`."""
+    return streams.stream_count_or_timeout_batches(Workload(spark, root))

@@ -37,3 +37,28 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.conf.get("spark.checkpoint.dir", None) or None
+
+
+def work_root(spark: SparkSession) -> str:
+    """Folder for tables and checkpoints that jobs write: ``spark.checkpoint.dir``.
+
+    On a local-mode session without that setting, a new folder under the system temporary
+    directory is created and recorded as the checkpoint directory; a cluster must name a
+    shared folder itself.
+    """
+    root = checkpoint_root(spark)
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+    import tempfile
+
+    root = _LOCAL_ROOTS.get(id(spark.sparkContext))
+    if root is None:
+        root = tempfile.mkdtemp(prefix="topicforge-")
+        spark.sparkContext.setCheckpointDir(root)
+        _LOCAL_ROOTS[id(spark.sparkContext)] = root
+    return root
+
+
+_LOCAL_ROOTS: dict[int, str] = {}
