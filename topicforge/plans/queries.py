@@ -346,3 +346,18 @@ def ingest_rate_per_minute(spark: SparkSession, root: str) -> DataFrame:
 def stream_count_or_timeout_batches(spark: SparkSession, root: str) -> DataFrame:
     """See :func:`topicforge.plans.streams.stream_count_or_timeout_batches`."""
     return streams.stream_count_or_timeout_batches(Workload(spark, root))
+
+
+def bulk_action_lines(spark: SparkSession, root: str) -> DataFrame:
+    """See :func:`topicforge.plans.bulk.bulk_action_lines`."""
+    return bulk.bulk_action_lines(Workload(spark, root))
+
+
+def bulk_write_with_retry(spark: SparkSession, root: str) -> DataFrame:
+    """See :func:`topicforge.plans.bulk.bulk_write_with_retry`."""
+    return bulk.bulk_write_with_retry(Workload(spark, root))
+
+
+def batch_range_search(spark: SparkSession, root: str) -> DataFrame:
+    """See :func:`topicforge.plans.search.batch_range_search`."""
+    return search.batch_range_search(Workload(spark, root))

@@ -91,3 +91,147 @@ def search_page(w: Workload, start: int = PAGE_SIZE, size: int = PAGE_SIZE) -> D
     return page(matches, sort_key(matches, "capital.keyword"), start, size).select(
         "rank", "_id", "capital", "population"
     )
+
+
+# Range buckets per search shape: documents fully inside a request's range are read only
+# through each bucket's precomputed top rows.
+SEARCH_BUCKETS = 64
+SHAPE = ["index_name", "range_field", "sort_field", "descending"]
+
+
+def _field(name: str) -> str:
+    return name[: -len(".keyword")] if name.endswith(".keyword") else name
+
+
+def _sort_key(c: Column, is_string: bool, descending: bool) -> Column:
+    """One ascending-sortable struct for any sort field and order.
+
+    Numbers and dates go to ``num`` (negated for descending); strings go to ``str`` as they are
+    for ascending (binary order), and for descending as the hex of their bytes with every digit
+    inverted plus a terminator above all digits, which reverses binary order including
+    prefixes. Nulls stay null, so they sort last either way.
+    """
+    if is_string:
+        text = F.translate(F.hex(c.cast("binary")), "0123456789ABCDEF", "FEDCBA9876543210")
+        encoded = F.concat(text, F.lit("G")) if descending else c
+        return F.struct(F.lit(None).cast("double").alias("num"), encoded.cast("string").alias("str"))
+    num = c.cast("double")
+    return F.struct((-num if descending else num).alias("num"), F.lit(None).cast("string").alias("str"))
+
+
+def _ordered(*cols: str) -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in cols]
+
+
+def search_documents(w: Workload, shapes: list) -> DataFrame:
+    """One row per (shape, current document of its index): range value and encoded sort key."""
+    frames = []
+    by_index: dict[str, list] = {}
+    for s in shapes:
+        if s.index_name in w.topics:
+            by_index.setdefault(s.index_name, []).append(s)
+    for index, index_shapes in sorted(by_index.items()):
+        docs = w.current(index)
+        types = dict(docs.dtypes)
+        entries = []
+        for s in index_shapes:
+            rf, sf = _field(s.range_field), _field(s.sort_field)
+            if rf not in types or sf not in types:
+                continue
+            key = _sort_key(F.col(sf), types[sf] == "string", s.descending)
+            entries.append(
+                F.struct(
+                    F.lit(s.index_name).alias("index_name"),
+                    F.lit(s.range_field).alias("range_field"),
+                    F.lit(s.sort_field).alias("sort_field"),
+                    F.lit(s.descending).alias("descending"),
+                    F.col(rf).cast("double").alias("rv"),
+                    key.alias("sk"),
+                )
+            )
+        if entries:
+            frames.append(docs.select("_id", F.explode(F.array(*entries)).alias("e")).select("_id", "e.*"))
+    if not frames:
+        return None
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.where(F.col("rv").isNotNull())
+
+
+def batch_range_search(w: Workload) -> DataFrame:
+    """Answer every logged search: inclusive range on one field, sort on another, one page.
+
+    Documents are cut, per (index, range field, sort field, order) shape, into equi-depth
+    buckets of the range value. For a request, the buckets strictly between those holding its
+    two bounds lie wholly inside the range: they contribute their match counts and their first
+    ``from + size`` rows in sort order, precomputed once per bucket. Only the (at most two)
+    boundary buckets are filtered row by row. Candidates per request are bounded by the bucket
+    count times the page end plus two buckets, instead of every document of the index. The
+    shapes are read from the log (a few per searchable field pair) and the searched documents
+    are checkpointed once, since every step below reads them.
+    """
+    from topicforge.operators.contracts import collect_config
+    from topicforge.session import work_root
+
+    work_root(w.spark)
+    empty = w.spark.createDataFrame([], "request_id bigint, rank int, _id string, total bigint")
+    log = w.table("search_log").withColumn(
+        "descending", F.coalesce(F.lower(F.col("sort_order")) == "desc", F.lit(False))
+    )
+    shapes = collect_config(log.select(*SHAPE).distinct(), "search shapes")
+    docs = search_documents(w, shapes)
+    if docs is None:
+        return empty
+    docs = docs.checkpoint()
+
+    fractions = [i / SEARCH_BUCKETS for i in range(1, SEARCH_BUCKETS)]
+    bounds = docs.groupBy(*SHAPE).agg(F.percentile_approx("rv", fractions, 10_000).alias("bounds"))
+
+    def bucket_of(x: Column) -> Column:
+        return F.size(F.filter(F.col("bounds"), lambda t: t <= x))
+
+    d = docs.join(F.broadcast(bounds), SHAPE).withColumn("bucket", bucket_of(F.col("rv"))).drop("bounds")
+    r = log.select(
+        *SHAPE,
+        "request_id",
+        "gte",
+        "lte",
+        F.coalesce("from_rank", F.lit(0)).alias("skip"),
+        (F.coalesce("from_rank", F.lit(0)) + F.coalesce("size", F.lit(10))).alias("page_end"),
+    ).where(F.col("gte").isNull() | F.col("lte").isNull() | (F.col("gte") <= F.col("lte")))
+    r = r.join(F.broadcast(bounds), SHAPE).withColumns(
+        {
+            "b_lo": F.when(F.col("gte").isNull(), F.lit(0)).otherwise(bucket_of(F.col("gte"))),
+            "b_hi": F.when(F.col("lte").isNull(), F.lit(SEARCH_BUCKETS - 1)).otherwise(bucket_of(F.col("lte"))),
+        }
+    ).drop("bounds")
+    page_ends = r.groupBy(*SHAPE).agg(F.max("page_end").alias("k_max"))
+
+    order = [*_ordered("sk.num", "sk.str"), F.col("_id").asc()]
+    per_bucket = d.groupBy(*SHAPE, "bucket").agg(F.count(F.lit(1)).alias("n"))
+    top = (
+        d.join(F.broadcast(page_ends), SHAPE)
+        .withColumn("pos", F.row_number().over(Window.partitionBy(*SHAPE, "bucket").orderBy(*order)))
+        .where(F.col("pos") <= F.col("k_max"))
+    )
+    inner = r.select("*", F.explode(F.sequence(F.col("b_lo") + 1, F.col("b_hi") - 1)).alias("bucket")).where(
+        F.col("bucket").between(F.col("b_lo") + 1, F.col("b_hi") - 1)
+    )
+    inner_rows = inner.join(top, [*SHAPE, "bucket"]).where(F.col("pos") <= F.col("page_end"))
+    inner_counts = inner.join(per_bucket, [*SHAPE, "bucket"]).groupBy("request_id").agg(F.sum("n").alias("n"))
+    edges = r.select("*", F.explode(F.array_distinct(F.array("b_lo", "b_hi"))).alias("bucket"))
+    in_range = (F.col("gte").isNull() | (F.col("rv") >= F.col("gte"))) & (
+        F.col("lte").isNull() | (F.col("rv") <= F.col("lte"))
+    )
+    edge_rows = edges.join(d, [*SHAPE, "bucket"]).where(in_range)
+    edge_counts = edge_rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
+    totals = inner_counts.unionByName(edge_counts).groupBy("request_id").agg(F.sum("n").alias("total"))
+    cols = ["request_id", "skip", "page_end", "_id", "sk"]
+    candidates = inner_rows.select(*cols).unionByName(edge_rows.select(*cols))
+    ranked = candidates.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*order))
+    ).where((F.col("rank") > F.col("skip")) & (F.col("rank") <= F.col("page_end")))
+    return ranked.join(totals, "request_id").select(
+        "request_id", F.col("rank").cast("int").alias("rank"), "_id", F.col("total").cast("bigint").alias("total")
+    )
