@@ -45,3 +45,29 @@ def version_counts(df: DataFrame, keys: list[str], name: str = "versions") -> Da
     """
     positions = df.select(*keys, *POSITION).distinct()
     return positions.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def latest_keys_with_versions(keys: DataFrame, group: list[str]) -> DataFrame:
+    """Latest position and version count of every key, from one pass over narrow key rows.
+
+    ``keys`` holds ``group`` columns plus partition, offset and timestamp, copies included.
+    Three aggregations, each combining map-side: positions (copies collapse), per partition
+    the highest offset and its timestamp with the partition's version count, and across
+    partitions the latest (timestamp, partition) with the total. Returns ``group``,
+    partition, offset, timestamp and versions.
+    """
+    positions = keys.groupBy(*group, *POSITION).agg(F.min("timestamp").alias("timestamp"))
+    per_partition = positions.groupBy(*group, "partition").agg(
+        F.max("offset").alias("offset"),
+        F.max_by("timestamp", "offset").alias("timestamp"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    newest = F.max(F.struct("timestamp", "partition", "offset")).alias("newest")
+    per_key = per_partition.groupBy(*group).agg(newest, F.sum("n").alias("versions"))
+    return per_key.select(
+        *group,
+        F.col("newest.partition").alias("partition"),
+        F.col("newest.offset").alias("offset"),
+        F.col("newest.timestamp").alias("timestamp"),
+        "versions",
+    )

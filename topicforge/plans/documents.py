@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicforge.operators.upsert import latest_per_key, version_counts
+from topicforge.operators.upsert import latest_keys_with_versions, latest_per_key, version_counts
 from topicforge.operators.validate import POSITION
 from topicforge.plans.validation import outcome_counts
 from topicforge.plans.workload import Workload
@@ -30,12 +30,7 @@ def ingest(w: Workload, topic: str) -> DataFrame:
 
 def latest_per_id(w: Workload) -> DataFrame:
     """For each (topic, _id): the message that is current after all upserts, and its version count."""
-    keys = w.all_changes_keys()
-    latest = latest_per_key(keys, ["topic", "_id"])
-    versions = version_counts(keys, ["topic", "_id"])
-    return latest.join(versions, ["topic", "_id"]).select(
-        "topic", "_id", "partition", "offset", "timestamp", "versions"
-    )
+    return latest_keys_with_versions(w.all_changes_keys(), ["topic", "_id"])
 
 
 def most_updated_documents(w: Workload, k: int = 10) -> DataFrame:
@@ -83,15 +78,15 @@ def approx_distinct_ids(w: Workload) -> DataFrame:
 
 def reject_quarantine(w: Workload) -> DataFrame:
     """Every rejected message, and every accepted one its mapping cannot type, with its reason."""
-    rejected = w.classified().where(F.col("outcome") != "accepted").select(
-        *POSITION, "timestamp", "payload", "reason", "detail"
-    )
-    untypable = (
-        w.typability().select(*POSITION, "timestamp", "payload", "bad_field")
-        .where(F.col("bad_field").isNotNull())
-        .select(*POSITION, "timestamp", "payload", F.lit("untypable").alias("reason"), F.col("bad_field").alias("detail"))
-    )
-    return rejected.unionByName(untypable).distinct()
+    df = w.typability().where((F.col("outcome") != "accepted") | F.col("bad_field").isNotNull())
+    untypable = F.col("outcome") == "accepted"
+    return df.select(
+        *POSITION,
+        "timestamp",
+        "payload",
+        F.when(untypable, F.lit("untypable")).otherwise(F.col("reason")).alias("reason"),
+        F.when(untypable, F.col("bad_field")).otherwise(F.col("detail")).alias("detail"),
+    ).distinct()
 
 
 def reject_reason_summary(w: Workload) -> DataFrame:
@@ -107,10 +102,13 @@ def reject_reason_summary(w: Workload) -> DataFrame:
     )
 
 
-def typing_stats(w: Workload) -> DataFrame:
-    """Per topic: accepted messages its mapping cannot type, and current document count."""
-    rows = w.typability().select(*POSITION, "_id", "bad_field").distinct()
-    per_id = rows.groupBy("topic", "_id").agg(
+def typing_stats(rows: DataFrame) -> DataFrame:
+    """Per topic: accepted messages its mapping cannot type, and current document count.
+
+    ``rows`` has one row per position with outcome, _id and bad_field.
+    """
+    accepted = rows.where(F.col("outcome") == "accepted")
+    per_id = accepted.groupBy("topic", "_id").agg(
         F.count_if(F.col("bad_field").isNull()).alias("ok"),
         F.count_if(F.col("bad_field").isNotNull()).alias("bad"),
     )
@@ -120,11 +118,31 @@ def typing_stats(w: Workload) -> DataFrame:
 
 
 def ingest_all_topics(w: Workload) -> DataFrame:
-    """Outcome, typing and current document counts of every index the ingest writes."""
-    counts = outcome_counts(w.outcomes())
-    stats = typing_stats(w)
+    """Outcome, typing and current document counts of every index the ingest writes.
+
+    One pass: positions are grouped by (topic, _id), where rejected messages share the null id,
+    and the per-id counts are summed per topic; both aggregations combine map-side.
+    """
+    rows = w.typability().select(*POSITION, "outcome", "_id", "bad_field").distinct()
+    accepted = F.col("outcome") == "accepted"
+    per_id = rows.groupBy("topic", "_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(accepted).alias("acc"),
+        F.count_if(F.col("outcome") == "invalid_json").alias("ij"),
+        F.count_if(F.col("outcome") == "invalid_schema").alias("isch"),
+        F.count_if(accepted & F.col("bad_field").isNull()).alias("ok"),
+        F.count_if(accepted & F.col("bad_field").isNotNull()).alias("bad"),
+    )
+    per_topic = per_id.groupBy("topic").agg(
+        F.sum("n").alias("received"),
+        F.sum("acc").alias("accepted"),
+        F.sum("ij").alias("invalid_json"),
+        F.sum("isch").alias("invalid_schema"),
+        F.sum("bad").alias("untypable"),
+        F.count_if(F.col("_id").isNotNull() & (F.col("ok") > 0)).alias("documents"),
+    )
     indexes = w.spark.createDataFrame([(t,) for t in w.topics], "topic string")
-    out = indexes.join(counts, "topic", "left").join(stats, "topic", "left")
+    out = indexes.join(per_topic, "topic", "left")
     return out.select(
         F.col("topic").alias("index_name"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
@@ -134,7 +152,7 @@ def ingest_all_topics(w: Workload) -> DataFrame:
 
 def table_stats(w: Workload) -> DataFrame:
     """Current documents per index table; an index with no documents shows 0."""
-    stats = typing_stats(w)
+    stats = typing_stats(w.indexed().select(*POSITION, "outcome", "_id", "bad_field").distinct())
     indexes = w.spark.createDataFrame([(t,) for t in w.topics], "topic string")
     return indexes.join(stats, "topic", "left").select(
         F.col("topic").alias("index_name"), F.coalesce("documents", F.lit(0)).cast("bigint").alias("docs")
@@ -143,7 +161,7 @@ def table_stats(w: Workload) -> DataFrame:
 
 def compact_change_log(w: Workload) -> DataFrame:
     """Per index: change-log rows, current rows after compaction, and rows compaction drops."""
-    rows = w.typability().select(*POSITION, "_id", "bad_field").where(F.col("bad_field").isNull()).select(*POSITION, "_id")
+    rows = w.indexed().where(F.col("bad_field").isNull()).select(*POSITION, "_id")
     per_id = rows.distinct().groupBy("topic", "_id").agg(F.count(F.lit(1)).alias("n"))
     out = per_id.groupBy("topic").agg(F.sum("n").alias("log_rows"), F.count(F.lit(1)).alias("current_rows"))
     return out.select(
@@ -176,10 +194,7 @@ def merge_into_stored_index(w: Workload) -> DataFrame:
     """Upsert every accepted typable message into the stored snapshot; one row per stored or new id."""
     stored = w.table("stored_docs").select("index_name", "doc_id", F.col("version").alias("stored_version"))
     stored = stored.distinct()
-    keys = w.all_changes_keys()
-    latest = latest_per_key(keys, ["topic", "_id"])
-    versions = version_counts(keys, ["topic", "_id"])
-    touched = latest.join(versions, ["topic", "_id"]).select(
+    touched = latest_keys_with_versions(w.all_changes_keys(), ["topic", "_id"]).select(
         F.col("topic").alias("index_name"), F.col("_id").alias("doc_id"), "topic", "partition", "offset", "versions"
     )
     merged = stored.join(touched, ["index_name", "doc_id"], "full_outer")

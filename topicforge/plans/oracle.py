@@ -1,91 +1,19 @@
-"""Reference SQL (DuckDB dialect) for the reports whose result plain SQL states exactly.
+"""Reference SQL (DuckDB dialect) of the reports whose result plain SQL states exactly.
 
-Each statement reads the tables registered as views under their own names and returns the
-same columns as the job of the same name. The tests compare the two.
+Each statement lives beside its job and reads the tables registered as views under their own
+names, returning the same columns as the job of the same name.
 """
 
 from __future__ import annotations
 
-RECEIVED_COUNT_SQL = """
-SELECT topic, count(*) AS rows,
-       count(DISTINCT (partition, "offset")) AS received,
-       count(*) - count(DISTINCT (partition, "offset")) AS replayed
-FROM messages GROUP BY topic
-"""
-
-PARTITION_OFFSET_RANGES_SQL = """
-WITH p AS (
-  SELECT topic, partition, "offset", count(*) AS copies, min(timestamp) AS ts
-  FROM messages GROUP BY topic, partition, "offset")
-SELECT topic, partition, min("offset") AS min_offset, max("offset") AS max_offset,
-       count(*) AS messages, sum(copies) - count(*) AS replayed,
-       min(ts) AS first_ts, max(ts) AS last_ts
-FROM p GROUP BY topic, partition
-"""
-
-OFFSET_GAPS_SQL = """
-WITH p AS (SELECT DISTINCT topic, partition, "offset" FROM messages),
-n AS (SELECT topic, partition, "offset",
-             lead("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS nxt FROM p)
-SELECT topic, partition, "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
-FROM n WHERE nxt > "offset" + 1
-"""
-
-CONSUMER_LAG_SQL = """
-WITH p AS (SELECT DISTINCT topic, partition, "offset" FROM messages),
-c AS (SELECT topic, partition, max(next_offset) AS committed, max(committed_at) AS last_commit_at
-      FROM offset_commits GROUP BY topic, partition)
-SELECT p.topic, p.partition, coalesce(any_value(c.committed), 0) AS committed,
-       max(p."offset") + 1 AS end_offset,
-       max(p."offset") + 1 - coalesce(any_value(c.committed), 0) AS lag,
-       count(*) FILTER (WHERE p."offset" >= coalesce(c.committed, 0)) AS pending,
-       any_value(c.last_commit_at) AS last_commit_at
-FROM p LEFT JOIN c USING (topic, partition)
-GROUP BY p.topic, p.partition
-"""
-
-LATE_MESSAGE_REPORT_SQL = """
-WITH p AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM messages),
-m AS (SELECT *, max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
-                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM p)
-SELECT topic, partition, "offset", timestamp,
-       CAST(floor((epoch_us(before) - epoch_us(timestamp)) / 1000) AS BIGINT) AS lateness_ms
-FROM m WHERE before > timestamp
-"""
-
-BULK_ITEM_ERRORS_SQL = """
-WITH r AS (
-  SELECT *, item_no IS NOT NULL AND (coalesce(status NOT IN (200, 201), true) OR error_type IS NOT NULL) AS item_failed
-  FROM bulk_responses)
-SELECT request_id, attempt,
-       CASE WHEN bool_or(item_no IS NULL) THEN NULL ELSE CAST(count(item_no) AS INTEGER) END AS items,
-       CASE WHEN bool_or(item_no IS NULL) THEN NULL ELSE CAST(count(*) FILTER (WHERE item_failed) AS INTEGER) END AS failed_items,
-       bool_or(item_no IS NULL) AS request_failed,
-       bool_or(item_no IS NULL) OR count(*) FILTER (WHERE item_failed) > 0 AS attempt_failed,
-       coalesce(max(error_type) FILTER (WHERE item_no IS NULL),
-                arg_min(error_type, item_no) FILTER (WHERE item_failed)) AS first_error
-FROM r GROUP BY request_id, attempt
-"""
-
-BULK_RETRY_OUTCOMES_SQL = f"""
-WITH a AS ({BULK_ITEM_ERRORS_SQL}),
-m AS (SELECT request_id, any_value(batch_id) AS batch_id, any_value(index_name) AS index_name
-      FROM bulk_responses GROUP BY request_id)
-SELECT a.request_id, any_value(m.batch_id) AS batch_id, any_value(m.index_name) AS index_name,
-       CAST(max(attempt) AS INTEGER) AS attempts,
-       CASE WHEN NOT arg_max(attempt_failed, attempt) THEN 'ok'
-            WHEN max(attempt) >= 3 THEN 'exhausted' ELSE 'open' END AS outcome,
-       max(items) AS documents
-FROM a JOIN m USING (request_id) GROUP BY a.request_id
-"""
-
-SINK_COUNTS_SQL = f"""
-WITH o AS ({BULK_RETRY_OUTCOMES_SQL})
-SELECT index_name, count(*) AS requests,
-       coalesce(sum(documents) FILTER (WHERE outcome = 'ok'), 0) AS bulk_success,
-       coalesce(sum(documents) FILTER (WHERE outcome = 'exhausted'), 0) AS bulk_failures
-FROM o GROUP BY index_name
-"""
+from topicforge.plans.bulk import BULK_ITEM_ERRORS_SQL, BULK_RETRY_OUTCOMES_SQL, SINK_COUNTS_SQL
+from topicforge.plans.offsets import (
+    CONSUMER_LAG_SQL,
+    LATE_MESSAGE_REPORT_SQL,
+    OFFSET_GAPS_SQL,
+    PARTITION_OFFSET_RANGES_SQL,
+)
+from topicforge.plans.validation import RECEIVED_COUNT_SQL
 
 ORACLE_SQL = {
     "received_count": RECEIVED_COUNT_SQL,

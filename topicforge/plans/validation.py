@@ -104,3 +104,13 @@ def message_audit_log(w: Workload) -> DataFrame:
         "outcome",
     )
     return df.distinct()
+
+
+# Reference SQL (DuckDB dialect) stating what the reports above return; the tests compare.
+
+RECEIVED_COUNT_SQL = """
+SELECT topic, count(*) AS rows,
+       count(DISTINCT (partition, "offset")) AS received,
+       count(*) - count(DISTINCT (partition, "offset")) AS replayed
+FROM messages GROUP BY topic
+"""

@@ -140,19 +140,37 @@ class Workload:
         )
 
     def typability(self) -> DataFrame:
-        """Accepted rows of every topic with ``bad_field``, the first path its mapping cannot type.
+        """Every message row with its outcome and, for accepted rows of a topic with an index,
+        ``_id`` and ``bad_field`` (the first path its mapping cannot type; null when typable).
 
-        One scan and one parse for all topics: each topic's checks run in their own projection,
-        guarded by the topic, and ``bad_field`` takes the first non-null result. Topics without
-        a loadable mapping are left out.
+        One scan and one parse for all topics: each topic's typing runs in the same
+        projections, guarded by the topic and the accepted outcome, and ``bad_field`` takes the
+        first non-null result. Rejected rows keep null ``_id`` and ``bad_field``.
         """
-        df = self.accepted_all().where(F.col("topic").isin(*self.topics))
+        df = self.classified()
+        per_topic = {t: id_text_sql(self.id_field(t)) for t in self.contracts}
+        accepted = "outcome = 'accepted'"
+        df = df.withColumn(
+            "id_text",
+            F.expr(f"CASE WHEN {accepted} THEN {sql_by_topic(per_topic, id_text_sql(DEFAULT_ID_FIELD))} END"),
+        )
+        df = df.withColumn(
+            "_id",
+            F.when(
+                F.col("outcome") == "accepted",
+                document_id(F.col("id_text"), F.col("topic"), F.col("partition"), F.col("offset")),
+            ),
+        )
         merged: list[dict[str, Column]] = [{}, {}, {}, {}, {}]
         helpers: list[str] = []
         names = []
         for i, t in enumerate(self.topics):
             phases, extra = typing_phases(
-                self.mapping(t), out=None, bad=f"__bad{i}", only_where=f"topic = {sql_string(t)}", prefix=f"t{i}"
+                self.mapping(t),
+                out=None,
+                bad=f"__bad{i}",
+                only_where=f"{accepted} AND topic = {sql_string(t)}",
+                prefix=f"t{i}",
             )
             for acc, phase in zip(merged, phases):
                 acc.update(phase)
@@ -164,6 +182,10 @@ class Workload:
         df = df.drop(*helpers)
         return df.withColumn("bad_field", F.coalesce(*[F.col(n) for n in names])).drop(*names)
 
+    def indexed(self) -> DataFrame:
+        """:meth:`typability` restricted to accepted messages of topics that have an index."""
+        return self.typability().where((F.col("outcome") == "accepted") & F.col("topic").isin(*self.topics))
+
     def typed(self, topic: str) -> DataFrame:
         """Accepted rows of ``topic`` with ``doc`` (typed by its mapping) and ``bad_field``."""
         return type_documents(self.accepted(topic), self.mapping(topic))
@@ -188,5 +210,5 @@ class Workload:
 
     def all_changes_keys(self) -> DataFrame:
         """Change-log keys of every topic with an index: topic, partition, offset, timestamp, _id."""
-        df = self.typability().where(F.col("bad_field").isNull())
+        df = self.indexed().where(F.col("bad_field").isNull())
         return df.select(*POSITION, "timestamp", "_id")
