@@ -28,7 +28,7 @@ from topicforge.operators.sequence import rank_within
 PARTITION = ["topic", "partition"]
 BATCH_SIZE = 5
 TIMEOUT_MS = 3000
-CHUNK_ROWS = 65_536
+CHUNK_ROWS = 262_144
 
 
 def count_batches(rows: DataFrame, n: int = BATCH_SIZE) -> DataFrame:
@@ -45,8 +45,10 @@ def timeout_batches(rows: DataFrame, t_ms: int = TIMEOUT_MS) -> DataFrame:
     """Add ``slot_start`` (start of the ``t_ms`` slot holding the timestamp) and ``batch_size``."""
     slot = F.floor(F.unix_millis("timestamp") / t_ms) * t_ms
     out = rows.withColumn("slot_start", F.timestamp_millis(slot.cast("bigint")))
-    size = F.count(F.lit(1)).over(Window.partitionBy(*PARTITION, "slot_start"))
-    return out.withColumn("batch_size", size.cast("int"))
+    # Sizes come from a map-side-combined count joined back, so a burst of messages sharing one
+    # slot is never gathered into a single window task.
+    sizes = out.groupBy(*PARTITION, "slot_start").agg(F.count(F.lit(1)).cast("int").alias("batch_size"))
+    return out.join(sizes, [*PARTITION, "slot_start"])
 
 
 def _simulate(ts: np.ndarray, start: int, n: int, t_ms: int) -> tuple[np.ndarray, int, int]:

@@ -171,3 +171,32 @@ class IngestJob:
         writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(**(trigger or {"availableNow": True}))
         return writer.start()
+
+
+def ensure_all_tables(w, target: str) -> dict[str, bool]:
+    """Create the typed table of every loadable mapping under ``target`` if absent.
+
+    Returns, per index, whether it was created now. Mappings that cannot load are skipped (see
+    :func:`topicforge.plans.schemas.ensure_tables_report`); existing tables are never altered.
+    """
+    created = {}
+    for name, mapping in w.mappings.items():
+        contract = w.contracts.get(name)
+        if contract is None:
+            continue
+        created[name] = IngestJob(w.spark, name, contract, mapping, target).ensure_table()
+    return created
+
+
+def ingest_all(w, target: str, epoch: int = 0) -> dict[str, IngestJob]:
+    """Run the ingest of every topic that has a contract and a mapping into its own index.
+
+    Each index gets its own change log, reject table, metrics and checkpoint folder under
+    ``target``; re-running an epoch replaces that epoch's output.
+    """
+    jobs = {}
+    for topic in w.topics:
+        job = IngestJob(w.spark, topic, w.contracts[topic], w.mapping(topic), target)
+        job.write_epoch(w.messages(topic), epoch)
+        jobs[topic] = job
+    return jobs

@@ -324,8 +324,13 @@ def ingest_singers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ensure_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Whether each mapping loads into a typed table (see :func:`topicforge.plans.schemas.ensure_tables_report`)."""
-    return schemas.ensure_tables_report(Workload(spark, root))
+    """Create each loadable mapping's typed table (under the session's work folder) if absent,
+    and report which mappings load (see :func:`topicforge.plans.schemas.ensure_tables_report`)."""
+    import os
+
+    from topicforge.session import work_root
+
+    return schemas.ensure_tables_report(Workload(spark, root), os.path.join(work_root(spark), "topicforge", "indexes"))
 
 
 def stream_ingest_countries(spark: SparkSession, root: str) -> DataFrame:

@@ -49,3 +49,23 @@ def file_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
     return reader.parquet(path)
+
+
+def starting_offsets(commits: DataFrame, topic: str) -> str:
+    """Kafka ``startingOffsets`` JSON resuming ``topic`` after a stopped job's last commits.
+
+    Per partition the resume point is the largest committed next offset; partitions without a
+    commit start from the earliest offset (-2). The commit log has one row per commit, so the
+    per-partition maxima (one row per topic partition) are small enough to read on the driver.
+    """
+    import json
+
+    from pyspark.sql import functions as F
+
+    rows = (
+        commits.where(F.col("topic") == topic)
+        .groupBy("partition")
+        .agg(F.max("next_offset").alias("next_offset"))
+        .collect()
+    )
+    return json.dumps({topic: {str(r.partition): int(r.next_offset) for r in sorted(rows)}})
