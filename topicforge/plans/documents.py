@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from topicforge.operators.upsert import latest_keys_with_versions, latest_per_key, version_counts
 from topicforge.operators.validate import POSITION
-from topicforge.plans.validation import outcome_counts
 from topicforge.plans.workload import Workload
 
 
