@@ -93,3 +93,17 @@ def test_population_typing(spark, make_tables):
     assert docs == {"a": 1, "b": -1}
     rejects = {r.offset: (r.reason, r.detail) for r in queries.reject_quarantine(spark, root).collect()}
     assert rejects == {2: ("untypable", "population")}
+
+
+def test_redundant_writes_compare_typed_content(spark, make_tables):
+    rows = [
+        message("countries", 0, 0, '{"name":"A","capital":"B","population":1}'),
+        message("countries", 0, 1, '{"capital": "B", "name": "A", "population": 1.0}'),
+        message("countries", 0, 2, '{"name":"A","capital":"C","population":1}'),
+        message("countries", 1, 0, '{"name":"a","capital":"C","population":1}'),
+    ]
+    rows += rows[:1]
+    root = make_tables(rows)
+    got = {r.index_name: r for r in queries.redundant_writes(spark, root).collect()}["countries"]
+    # name keeps its case in the document, so "a" differs from "A" though the id is the same.
+    assert (got.messages, got.distinct_versions, got.redundant) == (4, 3, 1)

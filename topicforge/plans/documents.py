@@ -206,3 +206,33 @@ def merge_into_stored_index(w: Workload) -> DataFrame:
         "offset",
         (F.coalesce("stored_version", F.lit(0)) + F.coalesce("versions", F.lit(0))).alias("version"),
     )
+
+
+def redundant_writes(w: Workload) -> DataFrame:
+    """Per index: writes that repeat content an id already had, which a content-aware sink skips.
+
+    ``messages`` counts accepted typable positions; ``distinct_versions`` the distinct
+    (``_id``, typed content) pairs among them; ``redundant`` the difference. Content is compared
+    by a hash of the typed document, so spelling differences of the same values (spacing, key
+    order, number format) count as the same content. Both aggregations combine map-side, so a
+    hot id costs one row per map task.
+    """
+    frames = []
+    for t in w.topics:
+        rows = w.typed(t).where(F.col("bad_field").isNull())
+        hashed = rows.select(*POSITION, "_id", F.xxhash64(F.to_json("doc")).alias("content")).distinct()
+        per_version = hashed.groupBy("topic", "_id", "content").agg(F.count(F.lit(1)).alias("n"))
+        frames.append(
+            per_version.groupBy("topic").agg(
+                F.sum("n").alias("messages"), F.count(F.lit(1)).alias("distinct_versions")
+            )
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.select(
+        F.col("topic").alias("index_name"),
+        "messages",
+        "distinct_versions",
+        (F.col("messages") - F.col("distinct_versions")).alias("redundant"),
+    )

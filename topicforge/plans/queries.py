@@ -366,3 +366,8 @@ def bulk_write_with_retry(spark: SparkSession, root: str) -> DataFrame:
 def batch_range_search(spark: SparkSession, root: str) -> DataFrame:
     """See :func:`topicforge.plans.search.batch_range_search`."""
     return search.batch_range_search(Workload(spark, root))
+
+
+def redundant_writes(spark: SparkSession, root: str) -> DataFrame:
+    """See :func:`topicforge.plans.documents.redundant_writes`."""
+    return documents.redundant_writes(Workload(spark, root))
