@@ -51,6 +51,8 @@ FLOWER_CASES = [
     (dict(lastUpdated="2026-03-05"), "lastUpdated", datetime(2026, 3, 5), None),
     (dict(lastUpdated=1709251200000), "lastUpdated", datetime(2024, 3, 1), None),
     (dict(lastUpdated="05/03/2026 10:00"), None, None, "lastUpdated"),
+    (dict(lastUpdated=-9223372036854775808), None, None, "lastUpdated"),
+    (dict(lastUpdated=1.5e12), None, None, "lastUpdated"),
     (dict(supplier=None), "supplier", None, None),
     (dict(supplier="acme"), None, None, "supplier"),
     (dict(supplier={"id": 5, "name": "Acme"}), "supplier", ("5", "Acme", None), None),

@@ -289,7 +289,7 @@ def _sql_date(x: str, kind: str) -> tuple[str, str]:
         f"WHEN {text} RLIKE {sql_string(ISO_DATE)} THEN try_cast(concat({text}, 'T00:00:00Z') AS TIMESTAMP) END"
     )
     millis = f"(CASE WHEN {kind} = 'number' AND schema_of_variant({x}) = 'BIGINT' THEN try_variant_get({x}, '$', 'bigint') END)"
-    from_millis = f"CASE WHEN abs({millis}) <= {MAX_EPOCH_MILLIS} THEN timestamp_millis({millis}) END"
+    from_millis = f"CASE WHEN {millis} BETWEEN -{MAX_EPOCH_MILLIS} AND {MAX_EPOCH_MILLIS} THEN timestamp_millis({millis}) END"
     value = f"coalesce({from_text}, {from_millis})"
     fails = f"(({kind} IN ('string', 'number') AND {value} IS NULL) OR {kind} IN ('boolean', 'object', 'array'))"
     return value, fails

@@ -116,7 +116,10 @@ class Workload:
     # -- stages ---------------------------------------------------------------------------
     def classified(self, topic: str | None = None) -> DataFrame:
         """Every message row (copies included) with its validation columns."""
-        return classify(tables.spread(self.messages(topic)), self.contracts)
+        contracts = self.contracts
+        if topic is not None:
+            contracts = {topic: contracts[topic]} if topic in contracts else {}
+        return classify(tables.spread(self.messages(topic)), contracts)
 
     def outcomes(self) -> DataFrame:
         """One row per distinct position: topic, partition, offset, timestamp, outcome, reason, detail."""
