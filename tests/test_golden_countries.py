@@ -107,3 +107,35 @@ def test_redundant_writes_compare_typed_content(spark, make_tables):
     got = {r.index_name: r for r in queries.redundant_writes(spark, root).collect()}["countries"]
     # name keeps its case in the document, so "a" differs from "A" though the id is the same.
     assert (got.messages, got.distinct_versions, got.redundant) == (4, 3, 1)
+
+
+def test_index_reconcile_statuses(spark, make_tables):
+    from datetime import datetime, timezone
+
+    rows = [
+        message("countries", 0, 0, payload("Same", "S", 1)),
+        message("countries", 0, 1, payload("Changed", "New", 2)),
+        message("countries", 0, 2, payload("Fresh", "F", 3)),
+    ]
+    when = datetime(2026, 2, 1, tzinfo=timezone.utc)
+    # A made-up stored snapshot: lineage fields differ from the recomputed ones on purpose.
+    stored = spark.createDataFrame(
+        [
+            ("countries", "same", 1, when, json.dumps({"name": "Same", "capital": "S", "population": 1, "batch_id": "x", "processed_time": 5, "_source_topic": "countries"})),
+            ("countries", "changed", 3, when, json.dumps({"name": "Changed", "capital": "Old", "population": 2})),
+            ("countries", "gone", 7, when, json.dumps({"name": "Gone", "capital": "G", "population": 4})),
+        ],
+        "index_name string, doc_id string, version bigint, stored_at timestamp, source string",
+    )
+    root = make_tables(rows, {"stored_docs": stored})
+    got = {(r.index_name, r.doc_id): r.status for r in queries.index_reconcile(spark, root).collect()}
+    assert got == {
+        ("countries", "same"): "same",
+        ("countries", "changed"): "different",
+        ("countries", "gone"): "only_stored",
+        ("countries", "fresh"): "only_computed",
+    }
+    merged = {r.doc_id: (r.origin, r.version) for r in queries.merge_into_stored_index(spark, root).collect()}
+    assert merged == {"same": ("message", 2), "changed": ("message", 4), "gone": ("stored", 7), "fresh": ("message", 1)}
+    checked = {r.index_name: (r.checked, r.rejected) for r in queries.revalidate_stored_docs(spark, root).collect()}
+    assert checked["countries"] == (3, 0)

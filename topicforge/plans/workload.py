@@ -185,6 +185,39 @@ class Workload:
         df = df.drop(*helpers)
         return df.withColumn("bad_field", F.coalesce(*[F.col(n) for n in names])).drop(*names)
 
+    def typed_columns(self, df: DataFrame, key: str, out: str, bad: str, guard: str = "") -> DataFrame:
+        """Type parsed documents ``v`` of every indexed topic in one pass.
+
+        Row ``r`` is typed by the mapping of topic ``r[key]``; the typed struct goes to column
+        ``{out}{i}`` for the i-th topic of :attr:`topics` (null on rows of other topics) and the
+        first untypable path to ``bad``. ``guard`` (SQL) further restricts which rows are typed.
+        """
+        merged: list[dict[str, Column]] = [{}, {}, {}, {}, {}]
+        helpers: list[str] = []
+        bads = []
+        for i, t in enumerate(self.topics):
+            where = f"{key} = {sql_string(t)}" + (f" AND {guard}" if guard else "")
+            phases, extra = typing_phases(
+                self.mapping(t), out=f"{out}{i}", bad=f"__{out}bad{i}", only_where=where, prefix=f"{out}{i}"
+            )
+            for acc, phase in zip(merged, phases):
+                acc.update(phase)
+            helpers += extra
+            bads.append(f"__{out}bad{i}")
+        for phase in merged:
+            if phase:
+                df = df.withColumns(phase)
+        df = df.drop(*helpers)
+        return df.withColumn(bad, F.coalesce(*[F.col(n) for n in bads])).drop(*bads)
+
+    def current_all(self) -> DataFrame:
+        """Current documents of every index in one pass: topic, _id and ``doc{i}`` per topic."""
+        df = self.accepted_all().where(F.col("topic").isin(*self.topics))
+        df = self.typed_columns(df, "topic", "doc", "bad_field")
+        docs = [f"doc{i}" for i in range(len(self.topics))]
+        df = df.where(F.col("bad_field").isNull()).select(*POSITION, "timestamp", "_id", *docs)
+        return latest_per_key(df, ["topic", "_id"]).select("topic", "_id", *docs)
+
     def indexed(self) -> DataFrame:
         """:meth:`typability` restricted to accepted messages of topics that have an index."""
         return self.typability().where((F.col("outcome") == "accepted") & F.col("topic").isin(*self.topics))
