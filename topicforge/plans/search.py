@@ -123,39 +123,47 @@ def _ordered(*cols: str) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
-def search_documents(w: Workload, shapes: list) -> DataFrame:
-    """One row per (shape, current document of its index): range value and encoded sort key."""
-    frames = []
+def search_documents(w: Workload, shapes: list) -> DataFrame | None:
+    """One row per (shape, current document of its index): range value and encoded sort key.
+
+    The current documents of every index come from one pass (:meth:`Workload.current_all`);
+    each document is expanded to the shapes of its own index.
+    """
     by_index: dict[str, list] = {}
     for s in shapes:
         if s.index_name in w.topics:
             by_index.setdefault(s.index_name, []).append(s)
-    for index, index_shapes in sorted(by_index.items()):
-        docs = w.current(index)
-        types = dict(docs.dtypes)
+    if not by_index:
+        return None
+    current = w.current_all()
+    per_topic = None
+    for i, index in enumerate(w.topics):
+        if index not in by_index:
+            continue
+        types = {f.name: f.spark_type.simpleString() for f in w.mapping(index).document_fields}
         entries = []
-        for s in index_shapes:
+        for s in by_index[index]:
             rf, sf = _field(s.range_field), _field(s.sort_field)
             if rf not in types or sf not in types:
                 continue
-            key = _sort_key(F.col(sf), types[sf] == "string", s.descending)
+            key = _sort_key(F.col(f"doc{i}.{sf}"), types[sf] == "string", s.descending)
             entries.append(
                 F.struct(
                     F.lit(s.index_name).alias("index_name"),
                     F.lit(s.range_field).alias("range_field"),
                     F.lit(s.sort_field).alias("sort_field"),
                     F.lit(s.descending).alias("descending"),
-                    F.col(rf).cast("double").alias("rv"),
+                    F.col(f"doc{i}.{rf}").cast("double").alias("rv"),
                     key.alias("sk"),
                 )
             )
         if entries:
-            frames.append(docs.select("_id", F.explode(F.array(*entries)).alias("e")).select("_id", "e.*"))
-    if not frames:
+            cond = F.col("topic") == index
+            arr = F.array(*entries)
+            per_topic = F.when(cond, arr) if per_topic is None else per_topic.when(cond, arr)
+    if per_topic is None:
         return None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    out = current.select("_id", F.explode(per_topic).alias("e")).select("_id", "e.*")
     return out.where(F.col("rv").isNotNull())
 
 
