@@ -67,3 +67,34 @@ def test_stream_with_restart_equals_batch(spark, make_tables, tmp_path):
     q.awaitTermination()
     assert table(job.current()) == table(w.current("countries"))
     assert len(os.listdir(os.path.join(target, "countries", "changes"))) >= 4
+
+
+def test_ingest_all_routes_every_topic(spark, make_tables, tmp_path):
+    from topicforge.plans import queries
+    from topicforge.plans.ingest import ingest_all
+
+    rows = countries_rows() + [
+        message("flowers", 0, i, json.dumps({"flowerId": f"F{i % 3}", "name": "R", "price": 1.5})) for i in range(7)
+    ]
+    root = make_tables(rows)
+    w = Workload(spark, root)
+    jobs = ingest_all(w, str(tmp_path / "all"))
+    assert set(jobs) == set(w.topics)
+    report = {r.index_name: r for r in queries.ingest_all_topics(spark, root).collect()}
+    for topic, job in jobs.items():
+        assert job.current().count() == report[topic].documents
+    assert report["flowers"].documents == 3 and report["singers"].documents == 0
+
+
+def test_starting_offsets_resume_after_last_commit(spark):
+    import json as js
+    from datetime import datetime, timezone
+
+    from topicforge.sources.topic import starting_offsets
+
+    when = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    commits = spark.createDataFrame(
+        [(1, "countries", 0, 10, when), (2, "countries", 0, 25, when), (3, "countries", 1, 4, when), (4, "flowers", 0, 9, when)],
+        "commit_id bigint, topic string, partition int, next_offset bigint, committed_at timestamp",
+    )
+    assert js.loads(starting_offsets(commits, "countries")) == {"countries": {"0": 25, "1": 4}}

@@ -124,14 +124,3 @@ def classify(messages: DataFrame, contracts: dict[str, Contract]) -> DataFrame:
         .when(F.col("reason") == "invalid_field", F.col("failed_field"))
     )
     return df.withColumns({"outcome": computed_once(outcome), "detail": detail})
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Collapse replayed copies of a position.
-
-    Copies of a (topic, partition, offset) are identical, so every column derived from them is
-    identical too. Deduplicating the narrow derived rows with ``distinct`` is therefore the same as
-    deduplicating positions, and it shuffles only those narrow columns; the hash aggregate
-    combines map-side first.
-    """
-    return df.distinct()
