@@ -94,8 +94,10 @@ def search_page(w: Workload, start: int = PAGE_SIZE, size: int = PAGE_SIZE) -> D
 
 
 # Range buckets per search shape: documents fully inside a request's range are read only
-# through each bucket's precomputed top rows.
-SEARCH_BUCKETS = 64
+# through each bucket's precomputed top rows. The count adapts to the data (see
+# :func:`bucket_count`) within these limits.
+MIN_BUCKETS = 16
+MAX_BUCKETS = 4096
 SHAPE = ["index_name", "range_field", "sort_field", "descending"]
 
 
@@ -119,6 +121,14 @@ def _sort_key(c: Column, is_string: bool, descending: bool) -> Column:
     return F.struct((-num if descending else num).alias("num"), F.lit(None).cast("string").alias("str"))
 
 
+def bucket_count(max_docs: int, page_end: int) -> int:
+    """Buckets minimising candidates per request, about ``buckets * page_end + 2 * docs / buckets``."""
+    import math
+
+    best = math.isqrt(max(1, 2 * max_docs // max(1, page_end)))
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, best))
+
+
 def _ordered(*cols: str) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
 
@@ -192,8 +202,12 @@ def batch_range_search(w: Workload) -> DataFrame:
     if docs is None:
         return empty
     docs = docs.checkpoint()
-
-    fractions = [i / SEARCH_BUCKETS for i in range(1, SEARCH_BUCKETS)]
+    sizes = docs.groupBy(*SHAPE).count().agg(F.max("count")).collect()[0][0] or 0
+    page_end_max = log.select(
+        F.max(F.coalesce("from_rank", F.lit(0)) + F.coalesce("size", F.lit(10)))
+    ).collect()[0][0] or 10
+    buckets = bucket_count(int(sizes), int(page_end_max))
+    fractions = [i / buckets for i in range(1, buckets)]
     bounds = docs.groupBy(*SHAPE).agg(F.percentile_approx("rv", fractions, 10_000).alias("bounds"))
 
     def bucket_of(x: Column) -> Column:
@@ -211,7 +225,7 @@ def batch_range_search(w: Workload) -> DataFrame:
     r = r.join(F.broadcast(bounds), SHAPE).withColumns(
         {
             "b_lo": F.when(F.col("gte").isNull(), F.lit(0)).otherwise(bucket_of(F.col("gte"))),
-            "b_hi": F.when(F.col("lte").isNull(), F.lit(SEARCH_BUCKETS - 1)).otherwise(bucket_of(F.col("lte"))),
+            "b_hi": F.when(F.col("lte").isNull(), F.lit(buckets - 1)).otherwise(bucket_of(F.col("lte"))),
         }
     ).drop("bounds")
     page_ends = r.groupBy(*SHAPE).agg(F.max("page_end").alias("k_max"))
