@@ -45,8 +45,20 @@ def test_epochs_are_idempotent_and_equal_batch(spark, make_tables, tmp_path):
     assert sorted(r.offset for r in rejects) == [0, 11, 22, 33]
     m = job.metrics().collect()[0]
     assert (m.accepted + m.invalid_json + m.invalid_schema) == m.received
-    dest = job.compact(1)
-    assert spark.read.parquet(dest).count() == job.current().count()
+    before = table(job.current())
+    job.compact(1)
+    assert table(job.current()) == before
+    # A later epoch after compaction: reads combine the snapshot with the new changes only.
+    late = [message("countries", 1, 100, json.dumps({"name": "Borva", "capital": "Late", "population": 1}), seconds=-50)]
+    fresh = [message("countries", 0, 101, json.dumps({"name": "Elm", "capital": "E", "population": 2}))]
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, timestamp_type int, key binary, value binary"
+    job.write_epoch(spark.createDataFrame(late + fresh, schema), 2)
+    full = IngestJob(spark, "countries", w.contracts["countries"], w.mapping("countries"), str(tmp_path / "idx2"))
+    full.write_epoch(msgs, 0)
+    full.write_epoch(spark.createDataFrame(late + fresh, schema), 2)
+    assert table(job.current()) == table(full.current())
+    job.compact(2)
+    assert table(job.current()) == table(full.current())
 
 
 def test_stream_with_restart_equals_batch(spark, make_tables, tmp_path):

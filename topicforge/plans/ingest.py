@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicforge.operators.contracts import Contract
@@ -131,11 +131,43 @@ class IngestJob:
     def changes(self) -> DataFrame:
         return self.spark.read.schema(change_log_schema(self.mapping)).parquet(self.path("changes"))
 
+    def _epochs(self) -> DataFrame:
+        """The change log with its ``epoch`` partition column."""
+        schema = change_log_schema(self.mapping).add("epoch", "integer")
+        return self.spark.read.schema(schema).parquet(self.path("changes"))
+
+    def _snapshot(self) -> tuple[DataFrame | None, int]:
+        """Newest complete compacted snapshot and the last epoch it covers (or None, -1)."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path("compacted"))
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return None, -1
+        best = None
+        for version in fs.listStatus(root):
+            for upto in fs.listStatus(version.getPath()):
+                done = jvm.org.apache.hadoop.fs.Path(upto.getPath(), "_SUCCESS")
+                name_v, name_u = version.getPath().getName(), upto.getPath().getName()
+                if not (name_v.startswith("v=") and name_u.startswith("upto=") and fs.exists(done)):
+                    continue
+                key = (int(name_v[2:]), int(name_u[5:]), upto.getPath().toString())
+                best = key if best is None or key > best else best
+        if best is None:
+            return None, -1
+        snapshot = self.spark.read.schema(change_log_schema(self.mapping)).parquet(best[2])
+        return snapshot, best[1]
+
     def current(self) -> DataFrame:
-        """The index table: the latest change of every ``_id``."""
-        latest = latest_per_key(self.changes(), ["_id"])
-        return latest.select(*[f.name for f in self.mapping.table_schema().fields])
+        """The index table: the latest change of every ``_id``.
 
+        Reads the newest complete compacted snapshot plus the epochs written after it, so a
+        read costs the snapshot and the new changes rather than the whole history.
+        """
+        snapshot, upto = self._snapshot()
+        newer = self._epochs().where(F.col("epoch") > upto).drop("epoch")
+        rows = newer if snapshot is None else snapshot.unionByName(newer)
+        latest = latest_per_key(rows, ["_id"])
+        return latest.select(*[f.name for f in self.mapping.table_schema().fields])
     def rejects(self) -> DataFrame:
         """Every rejected message once, however often its epoch was written or replayed."""
         if not self._exists(self.path("rejects")):
@@ -150,9 +182,26 @@ class IngestJob:
         return m.groupBy("topic").agg(*[F.sum(c).alias(c) for c in ["received", "accepted", "invalid_json", "invalid_schema"]])
 
     def compact(self, version: int) -> str:
-        """Write the current table to a new versioned folder; readers pick the newest complete one."""
-        dest = self.path(f"compacted/v={version}")
-        self.current().write.mode("errorifexists").parquet(dest)
+        """Write a compacted snapshot of the change log to a new folder and return its path.
+
+        The snapshot keeps, per ``_id`` and topic partition, the newest change: later epochs
+        only add higher offsets per partition, so the snapshot plus later epochs give exactly
+        the same current table as the whole log, even when a late message in a later epoch
+        changes which partition wins. Readers use the newest snapshot whose write completed,
+        so they see either the old or the new one, never a partial one.
+        """
+        snapshot, upto = self._snapshot()
+        epochs = self._epochs().where(F.col("epoch") > upto)
+        last = epochs.agg(F.max("epoch")).collect()[0][0]
+        if last is None:
+            last = upto
+        rows = epochs.where(F.col("epoch") <= last).drop("epoch")
+        if snapshot is not None:
+            rows = snapshot.unionByName(rows)
+        newest = Window.partitionBy("_id", "partition").orderBy(F.col("offset").desc())
+        kept = rows.withColumn("__rank", F.row_number().over(newest)).where("__rank = 1").drop("__rank")
+        dest = self.path(f"compacted/v={version}/upto={last}")
+        kept.write.mode("errorifexists").parquet(dest)
         return dest
 
     # -- streaming ----------------------------------------------------------------------------
