@@ -53,6 +53,7 @@ def test_runbook_search(spark, make_tables):
 
 
 def test_overwrite_keeps_latest_whole_document(spark, make_tables):
+    # Made-up updates of one country, differing only in case and a trailing blank.
     rows = [
         message("countries", 0, 0, payload("Japan", "Tokyo", 1)),
         message("countries", 0, 1, payload("JAPAN", "Kyoto", 2)),
@@ -83,6 +84,7 @@ def test_upsert_order_across_partitions(spark, make_tables):
 
 
 def test_population_typing(spark, make_tables):
+    # Made-up countries with fractional and out-of-range populations.
     rows = [
         message("countries", 0, 0, payload("A", "a", 1.9)),
         message("countries", 0, 1, payload("B", "b", -1.9)),

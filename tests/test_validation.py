@@ -55,6 +55,7 @@ def test_counts_reconcile_and_copies_count_once(spark, make_tables):
 
 
 def test_decode_replaces_invalid_bytes(spark, make_tables):
+    # Made-up payloads for the test, one with deliberately invalid UTF-8 bytes.
     payloads = [b'{"name":"A\xff","capital":"B","population":1}', b"\xc3\xa9", None, b""]
     root = make_tables([message("countries", 0, i, p) for i, p in enumerate(payloads)])
     got = {r.offset: r for r in queries.decode_payloads(spark, root).collect()}
@@ -65,6 +66,7 @@ def test_decode_replaces_invalid_bytes(spark, make_tables):
 
 
 def test_unknown_fields_and_parse_flags(spark, make_tables):
+    # Made-up payloads for the test.
     payloads = ['{"b":1,"name":"A","a":2,"b":3}', "[1]", '{"name":"A"}']
     root = make_tables([message("countries", 0, i, p) for i, p in enumerate(payloads)])
     parsed = {r.offset: r for r in queries.parse_messages(spark, root).collect()}
