@@ -63,11 +63,12 @@ def collect_config(df: DataFrame, what: str) -> list:
 def load_contracts(field_contracts: DataFrame) -> dict[str, Contract]:
     """Compile the contract table (contract, field, ordinal, json_type, required) by topic."""
     rows = collect_config(
-        field_contracts.select("contract", "field", "ordinal", "json_type", "required").distinct(),
-        "field_contracts",
+        field_contracts.select("contract", "field", "ordinal", "json_type", "required"), "field_contracts"
     )
+    # Rows repeating a (contract, field) are copies; keep one.
+    unique = {(r.contract, r.field): r for r in rows}
     by_topic: dict[str, list[ContractField]] = {}
-    for r in rows:
+    for r in unique.values():
         if r.json_type not in JSON_TYPES:
             raise ValueError(f"contract {r.contract}: unknown json_type {r.json_type!r} for {r.field!r}")
         by_topic.setdefault(r.contract, []).append(
