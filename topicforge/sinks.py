@@ -33,18 +33,22 @@ class BulkRequestFailed(RuntimeError):
 class FileTransport:
     """Writes each bulk request body as one NDJSON file under ``folder`` and reports success.
 
-    Useful to stage bulk files for a loader, and as the offline sink of tests and examples.
+    ``folder`` may be a local path or any URI Arrow's filesystem layer opens (for example a
+    shared object store), so executors on different machines write to the same place. Useful
+    to stage bulk files for a loader, and as the offline sink of tests and examples.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
 
     def send(self, index: str, body: str) -> list[bool]:
-        target = os.path.join(self.folder, index)
-        os.makedirs(target, exist_ok=True)
-        path = os.path.join(target, f"{uuid.uuid4().hex}.ndjson")
-        with open(path, "w", encoding="utf-8") as fh:
-            fh.write(body)
+        from pyarrow import fs
+
+        filesystem, root = fs.FileSystem.from_uri(self.folder if "://" in self.folder else os.path.abspath(self.folder))
+        target = f"{root.rstrip('/')}/{index}"
+        filesystem.create_dir(target, recursive=True)
+        with filesystem.open_output_stream(f"{target}/{uuid.uuid4().hex}.ndjson") as out:
+            out.write(body.encode("utf-8"))
         return [True] * (body.count("\n") // 2)
 
 
