@@ -40,14 +40,20 @@ class FileTransport:
 
     def __init__(self, folder: str):
         self.folder = folder
+        self._fs = None
+        self._made: set[str] = set()
 
     def send(self, index: str, body: str) -> list[bool]:
         from pyarrow import fs
 
-        filesystem, root = fs.FileSystem.from_uri(self.folder if "://" in self.folder else os.path.abspath(self.folder))
-        target = f"{root.rstrip('/')}/{index}"
-        filesystem.create_dir(target, recursive=True)
-        with filesystem.open_output_stream(f"{target}/{uuid.uuid4().hex}.ndjson") as out:
+        if self._fs is None:
+            uri = self.folder if "://" in self.folder else os.path.abspath(self.folder)
+            self._fs, self._root = fs.FileSystem.from_uri(uri)
+        target = f"{self._root.rstrip('/')}/{index}"
+        if target not in self._made:
+            self._fs.create_dir(target, recursive=True)
+            self._made.add(target)
+        with self._fs.open_output_stream(f"{target}/{uuid.uuid4().hex}.ndjson") as out:
             out.write(body.encode("utf-8"))
         return [True] * (body.count("\n") // 2)
 
