@@ -214,22 +214,18 @@ def redundant_writes(w: Workload) -> DataFrame:
     ``messages`` counts accepted typable positions; ``distinct_versions`` the distinct
     (``_id``, typed content) pairs among them; ``redundant`` the difference. Content is compared
     by a hash of the typed document, so spelling differences of the same values (spacing, key
-    order, number format) count as the same content. Both aggregations combine map-side, so a
-    hot id costs one row per map task.
+    order, number format) count as the same content. All topics are typed in one pass, and
+    both aggregations combine map-side, so a hot id costs one row per map task.
     """
-    frames = []
-    for t in w.topics:
-        rows = w.typed(t).where(F.col("bad_field").isNull())
-        hashed = rows.select(*POSITION, "_id", F.xxhash64(F.to_json("doc")).alias("content")).distinct()
-        per_version = hashed.groupBy("topic", "_id", "content").agg(F.count(F.lit(1)).alias("n"))
-        frames.append(
-            per_version.groupBy("topic").agg(
-                F.sum("n").alias("messages"), F.count(F.lit(1)).alias("distinct_versions")
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    df = w.accepted_all().where(F.col("topic").isin(*w.topics))
+    df = w.typed_columns(df, "topic", "doc", "bad_field").where(F.col("bad_field").isNull())
+    content = None
+    for i, t in enumerate(w.topics):
+        text = F.to_json(F.col(f"doc{i}"))
+        content = F.when(F.col("topic") == t, text) if content is None else content.when(F.col("topic") == t, text)
+    hashed = df.select(*POSITION, "_id", F.xxhash64(content).alias("content")).distinct()
+    per_version = hashed.groupBy("topic", "_id", "content").agg(F.count(F.lit(1)).alias("n"))
+    out = per_version.groupBy("topic").agg(F.sum("n").alias("messages"), F.count(F.lit(1)).alias("distinct_versions"))
     return out.select(
         F.col("topic").alias("index_name"),
         "messages",
