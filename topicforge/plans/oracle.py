@@ -13,10 +13,11 @@ from topicforge.plans.offsets import (
     OFFSET_GAPS_SQL,
     PARTITION_OFFSET_RANGES_SQL,
 )
-from topicforge.plans.validation import RECEIVED_COUNT_SQL
+from topicforge.plans.validation import DEDUPE_REPLAYED_MESSAGES_SQL, RECEIVED_COUNT_SQL
 
 ORACLE_SQL = {
     "received_count": RECEIVED_COUNT_SQL,
+    "dedupe_replayed_messages": DEDUPE_REPLAYED_MESSAGES_SQL,
     "partition_offset_ranges": PARTITION_OFFSET_RANGES_SQL,
     "offset_gaps": OFFSET_GAPS_SQL,
     "consumer_lag": CONSUMER_LAG_SQL,

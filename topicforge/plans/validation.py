@@ -114,3 +114,7 @@ SELECT topic, count(*) AS rows,
        count(*) - count(DISTINCT (partition, "offset")) AS replayed
 FROM messages GROUP BY topic
 """
+
+DEDUPE_REPLAYED_MESSAGES_SQL = """
+SELECT DISTINCT topic, partition, "offset", timestamp, timestamp_type, key, value FROM messages
+"""
