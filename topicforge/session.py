@@ -32,11 +32,9 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``, if any."""
+    """The shared folder named in ``spark.checkpoint.dir`` or set with ``setCheckpointDir``, if any."""
     value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    return value or spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
 def work_root(spark: SparkSession) -> str:
@@ -48,17 +46,12 @@ def work_root(spark: SparkSession) -> str:
     """
     root = checkpoint_root(spark)
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     import tempfile
 
-    root = _LOCAL_ROOTS.get(id(spark.sparkContext))
-    if root is None:
-        root = tempfile.mkdtemp(prefix="topicforge-")
-        spark.sparkContext.setCheckpointDir(root)
-        _LOCAL_ROOTS[id(spark.sparkContext)] = root
-    return root
-
-
-_LOCAL_ROOTS: dict[int, str] = {}
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="topicforge-"))
+    return spark.sparkContext.getCheckpointDir()
