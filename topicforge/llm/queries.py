@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicforge.llm import decontaminate, mixing, secret_scan, simhash_dedup, toxicity, url_filter
+from topicforge.llm import decontaminate, license_scan, mixing, nearest, repeats, secret_scan, simhash_dedup, toxicity, url_filter
 from topicforge.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -59,3 +59,25 @@ def mixed(docs: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Choose documents, some of them repeatedly, so that their tokens follow the target weights."""
     return mixed(read_table(spark, tables, "documents")).select("doc_id", "mix.*")
+
+
+def repeated_words(spark: SparkSession, tables: str) -> DataFrame:
+    """Remove passages of words that an earlier document has too; a digest stands for what is kept."""
+    found = repeats.remove_repeats(read_table(spark, tables, "documents"), repeats.WORDS)
+    return found.select("doc_id", F.col("units").alias("n_words"), F.col("removed").alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
+    """Remove byte strings that an earlier document has too; a digest stands for what is kept."""
+    found = repeats.remove_repeats(read_table(spark, tables, "documents"), repeats.BYTES)
+    return found.select("doc_id", F.col("units").alias("n_bytes"), F.col("removed").alias("n_removed"), F.col("spans").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """List the license notices in all documents, with their places."""
+    return license_scan.find_licenses(read_table(spark, tables, "documents"))
+
+
+def similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Find the nearest of all vectors to every twentieth."""
+    return nearest.nearest_neighbours(read_table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0)
