@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from topicforge.operators.upsert import latest_keys_with_versions, latest_per_key, version_counts
 from topicforge.operators.validate import POSITION
+from topicforge.plans.ingest import IngestJob
+from topicforge.plans.streams import new_folder
 from topicforge.plans.workload import Workload
 
 
@@ -23,8 +25,13 @@ def document_ids(w: Workload) -> DataFrame:
 
 
 def ingest(w: Workload, topic: str) -> DataFrame:
-    """Current documents of ``topic``'s index after validating, typing and upserting its messages."""
-    return w.current(topic)
+    """Run the ingest of ``topic`` into a new folder and return its index table.
+
+    The job also leaves there the change log, the quarantined messages and the outcome counts.
+    """
+    job = IngestJob(w.spark, topic, w.contracts[topic], w.mapping(topic), new_folder(w, f"ingest_{topic}"))
+    job.write_epoch(w.messages(topic), epoch=0)
+    return job.current()
 
 
 def latest_per_id(w: Workload) -> DataFrame:
@@ -120,8 +127,10 @@ def ingest_all_topics(w: Workload) -> DataFrame:
     """Outcome, typing and current document counts of every index the ingest writes.
 
     One pass: positions are grouped by (topic, _id), where rejected messages share the null id,
-    and the per-id counts are summed per topic; both aggregations combine map-side.
+    and the per-id counts are summed per topic; both aggregations combine map-side. A topic
+    without a contract or a loadable mapping is an error.
     """
+    w.require_indexes()
     rows = w.typability().select(*POSITION, "outcome", "_id", "bad_field").distinct()
     accepted = F.col("outcome") == "accepted"
     per_id = rows.groupBy("topic", "_id").agg(

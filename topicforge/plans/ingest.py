@@ -51,7 +51,7 @@ def change_log_schema(mapping: Mapping):
 class IngestJob:
     """Ingest one topic into the index table of the same name under ``target``."""
 
-    def __init__(self, spark: SparkSession, topic: str, contract: Contract, mapping: Mapping, target: str):
+    def __init__(self, spark: SparkSession, topic: str, contract: Contract | None, mapping: Mapping, target: str):
         self.spark = configure(spark)
         self.topic = topic
         self.contract = contract
@@ -230,10 +230,7 @@ def ensure_all_tables(w, target: str) -> dict[str, bool]:
     """
     created = {}
     for name, mapping in w.mappings.items():
-        contract = w.contracts.get(name)
-        if contract is None:
-            continue
-        created[name] = IngestJob(w.spark, name, contract, mapping, target).ensure_table()
+        created[name] = IngestJob(w.spark, name, w.contracts.get(name), mapping, target).ensure_table()
     return created
 
 
@@ -244,6 +241,7 @@ def ingest_all(w, target: str, epoch: int = 0) -> dict[str, IngestJob]:
     ``target``; re-running an epoch replaces that epoch's output.
     """
     jobs = {}
+    w.require_indexes()
     for topic in w.topics:
         job = IngestJob(w.spark, topic, w.contracts[topic], w.mapping(topic), target)
         job.write_epoch(w.messages(topic), epoch)

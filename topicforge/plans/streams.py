@@ -59,18 +59,18 @@ def ingest_rate_per_minute(w: Workload) -> DataFrame:
     return counter.totals(["topic", "window_start"], ["received", "accepted"])
 
 
-def stream_count_or_timeout_batches(w: Workload, n: int = 5, t_ms: int = 3000, wait_s: float = 120.0) -> DataFrame:
+def stream_count_or_timeout_batches(w: Workload, n: int = 5, t_ms: int = 3000) -> DataFrame:
     """Write batches formed live: flushed at ``n`` accepted messages or ``t_ms`` after opening.
 
     Runs a micro-batch query with processing-time timeouts until every accepted message has been
-    flushed (or ``wait_s`` passes), then stops it.
+    flushed, then stops it. An error of the stream is raised.
     """
     base = new_folder(w, "live_batches")
     stream = classify(file_stream(w.spark, messages_path(w)), w.contracts)
-    accepted = stream.where(F.col("outcome") == "accepted").select("topic", "partition", "offset")
+    received = stream.select("topic", "partition", "offset", (F.col("outcome") == "accepted").alias("accepted"))
     out_path = os.path.join(base, "batches")
     query = (
-        live_batches(accepted, n, t_ms)
+        live_batches(received, n, t_ms)
         .writeStream.format("parquet")
         .option("path", out_path)
         .option("checkpointLocation", os.path.join(base, "_checkpoint"))
@@ -79,11 +79,10 @@ def stream_count_or_timeout_batches(w: Workload, n: int = 5, t_ms: int = 3000, w
         .start()
     )
     expected = w.classified().where(F.col("outcome") == "accepted").select("topic", "partition", "offset").distinct().count()
-    deadline = time.monotonic() + wait_s
     # With processing-time timeouts the query keeps running no-data micro-batches to fire them,
     # so it never goes idle: poll the sink until every accepted message is flushed, then stop.
     try:
-        while time.monotonic() < deadline and query.isActive:
+        while query.isActive:
             time.sleep(1.0)
             if query.lastProgress is None:
                 continue

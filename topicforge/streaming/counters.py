@@ -1,16 +1,15 @@
 """Live outcome counters and per-minute rates over a message stream, exact under replays.
 
-A topic partition delivers offsets in increasing order, so a replayed copy is a message at or
-below the highest offset already counted for its partition. The only state kept is that
-high-water mark per (topic, partition): a few rows however long the stream runs. Each
-micro-batch
+A message is known by its position, so replayed copies count once and messages that arrive out of
+order count too. Each micro-batch
 
-1. reads the marks left by the previous epochs,
-2. keeps its rows above the mark, one per position,
-3. writes its count deltas and the new marks under its own ``epoch=<n>`` folder.
+1. reads the positions that earlier epochs counted, within the offsets it has itself,
+2. keeps its rows of other positions, one per position,
+3. writes its count deltas and positions under its own ``epoch=<n>`` folder.
 
-Replaying an epoch after a failure reads the same earlier marks and rewrites the same folder,
-so nothing is counted twice; the live table is the sum of the deltas over epochs.
+Positions are stored in offset order, so the first step skips all files but those that overlap
+the batch. Replaying an epoch after a failure reads the same earlier positions and rewrites the
+same folder, so nothing is counted twice; the live table is the sum of the deltas over epochs.
 """
 
 from __future__ import annotations
@@ -23,8 +22,7 @@ from pyspark.sql import functions as F
 from topicforge.operators.contracts import Contract
 from topicforge.operators.validate import POSITION, classify
 
-PARTITION = ["topic", "partition"]
-MARK_SCHEMA = "topic string, partition int, high_offset bigint, epoch int"
+SEEN_SCHEMA = "topic string, partition int, offset bigint, epoch int"
 
 
 class ReplaySafeCounter:
@@ -35,28 +33,26 @@ class ReplaySafeCounter:
         self.base = base
         self.contracts = contracts
 
-    def _marks_before(self, epoch: int) -> DataFrame:
-        path = os.path.join(self.base, "marks")
+    def _seen_before(self, epoch: int) -> DataFrame:
+        path = os.path.join(self.base, "seen")
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         if not hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-            return self.spark.createDataFrame([], "topic string, partition int, high_offset bigint")
-        marks = self.spark.read.schema(MARK_SCHEMA).parquet(path).where(F.col("epoch") < epoch)
-        return marks.groupBy(*PARTITION).agg(F.max("high_offset").alias("high_offset"))
+            return self.spark.createDataFrame([], SEEN_SCHEMA)
+        return self.spark.read.schema(SEEN_SCHEMA).parquet(path).where(F.col("epoch") < epoch)
 
     def new_rows(self, batch: DataFrame, epoch: int) -> DataFrame:
         """Rows of positions not counted by earlier epochs, one per position, classified."""
-        marks = self._marks_before(epoch)
-        fresh = batch.join(F.broadcast(marks), PARTITION, "left").where(
-            F.col("high_offset").isNull() | (F.col("offset") > F.col("high_offset"))
-        )
-        return classify(fresh.drop("high_offset"), self.contracts).select(*POSITION, "timestamp", "outcome").distinct()
+        low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+        seen = self._seen_before(epoch).where(F.col("offset").between(F.lit(low), F.lit(high)))
+        fresh = batch.join(seen, POSITION, "left_anti")
+        return classify(fresh, self.contracts).select(*POSITION, "timestamp", "outcome").distinct()
 
     def write(self, rows: DataFrame, deltas: DataFrame, epoch: int) -> None:
         rows.persist()
         deltas.write.mode("overwrite").parquet(os.path.join(self.base, f"deltas/epoch={epoch}"))
-        marks = rows.groupBy(*PARTITION).agg(F.max("offset").alias("high_offset"))
-        marks.write.mode("overwrite").parquet(os.path.join(self.base, f"marks/epoch={epoch}"))
+        seen = rows.select(*POSITION).repartitionByRange("offset").sortWithinPartitions("offset")
+        seen.write.mode("overwrite").parquet(os.path.join(self.base, f"seen/epoch={epoch}"))
         rows.unpersist()
 
     def totals(self, keys: list[str], measures: list[str]) -> DataFrame:
