@@ -11,10 +11,12 @@ labels, every score is the labelled rate of toxic documents (0 without labels).
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from topicforge.llm.texts import LETTERS, LOWER, Hashes, chunks, id_and_text, mi
 from topicforge.session import ship_library
 
 #: Most labelled documents read for fitting, by class; a random choice of them beyond that.
-FIT_DOCUMENTS = 1500
+FIT_DOCUMENTS = 600
 FEATURE_BITS = 18
 WINDOW = 9
 BLOCK = 64
@@ -41,8 +43,9 @@ def features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
 
 
 def slots(hashes: np.ndarray) -> np.ndarray:
-    """Places of features in the weights; absent ones share place 0, whose weight stays 0."""
-    return (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64) * (hashes != 0)
+    """Places of features in the weights; absent ones share place 0, whose weight stays 0, and every word has place 1."""
+    places = (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64) * (hashes != 0)
+    return np.c_[places, np.ones(len(places), np.int64)]
 
 
 @dataclass
@@ -163,10 +166,13 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 7, steps: int = 150) ->
     rows = middle[:, None] + np.arange(WINDOW) - WINDOW // 2
     rows = rows[doc[rows[:, 0]] == doc[rows[:, -1]]] if len(rows) else rows
     if len(rows):
-        slot, y, ends_ = place[rows], marked[rows].astype(float), np.arange(len(rows) + 1) * WINDOW
+        part, y, ends_ = place[rows], marked[rows].astype(float), np.arange(len(rows) + 1) * WINDOW
         past, past_moves = np.full(len(chain.weights), 1e-6), np.full((2, 2), 1e-6)
         pairs = lambda p: np.array([[(x[:, :-1] * z[:, 1:]).mean() for z in (1 - p, p)] for x in (1 - p, p)])
         for _ in range(steps):
+            # Half of the features are left out each time, so that unseen words count as clean.
+            slot = part * (rng.random(part.shape) < 0.5)
+            slot[..., -1] = 1
             chance = logistic(chain.marginals(chain.weights[slot].sum(-1).ravel(), ends_)).reshape(y.shape)
             slope = np.bincount(slot.ravel(), np.repeat((y - chance).ravel(), slot.shape[-1]), len(past)) / len(rows) - 1e-6 * chain.weights
             slope[0] = 0
@@ -189,8 +195,15 @@ def fit_labelled(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS,
     dealt = F.xxhash64("doc_id", F.lit(seed))
     chosen = [ids.where(kind).orderBy(dealt, "doc_id").limit(most) for kind in ("toxic", "not toxic")]
     texts = id_and_text(docs, "doc_id", "text").where("text is not null")
-    rows = texts.join(chosen[0].unionByName(chosen[1]), "doc_id").toPandas().sort_values(["doc_id", "text"])
-    return fit(rows.text.tolist(), rows.toxic.to_numpy(bool), seed)
+    rows = texts.join(chosen[0].unionByName(chosen[1]), "doc_id")
+    ship_library()
+
+    def fitted(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "toxic": []}), *parts]).sort_values(["doc_id", "text"])
+        yield pd.DataFrame({"model": [pickle.dumps(vars(fit(found.text.tolist(), found.toxic.to_numpy(bool), seed)))]})
+
+    # One task fits the model, as the sample is bounded; only the weights come back.
+    return Chain(**pickle.loads(rows.repartition(1).mapInPandas(fitted, "model binary").first().model))
 
 
 def score_toxicity(docs: DataFrame, chain: Chain, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
