@@ -5,6 +5,8 @@ from __future__ import annotations
 from conftest import SMALL
 
 from topicforge.plans import queries
+from topicforge.plans.ingest import IngestJob
+from topicforge.plans.workload import Workload
 
 
 def plan(df, capsys) -> str:
@@ -13,10 +15,17 @@ def plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
+def changes(spark, topic):
+    """The change log that an ingest of ``topic`` writes."""
+    w = Workload(spark, SMALL)
+    return IngestJob(spark, topic, w.contracts[topic], w.mapping(topic), "unused").prepare(w.messages(topic), 0)[0]
+
+
 def test_ingest_pushes_topic_filter_and_limits_windows_map_side(spark, capsys):
-    text = plan(queries.ingest_countries(spark, SMALL), capsys)
+    text = plan(changes(spark, "countries"), capsys)
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,countries)]" in text
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,timestamp:timestamp,value:binary>" in text
+    text = plan(queries.ingest_countries(spark, SMALL), capsys)
     # Partial and final limits around each of the two upsert exchanges.
     assert text.count("WindowGroupLimit") >= 8
 
@@ -24,7 +33,7 @@ def test_ingest_pushes_topic_filter_and_limits_windows_map_side(spark, capsys):
 def test_each_payload_is_parsed_once(spark, capsys):
     for df in (
         queries.classify_messages(spark, SMALL),
-        queries.ingest_singers(spark, SMALL),
+        changes(spark, "singers"),
         queries.reject_quarantine(spark, SMALL),
     ):
         text = plan(df, capsys)
