@@ -21,7 +21,6 @@ BLANK_SEPARATED = (_byte != 0x20) & ((_byte < 0x09) | (_byte > 0x0D))
 #: Bytes of a word of letters and digits: ASCII ones, and all bytes of other characters.
 LETTERS = (_byte >= 0x80) | np.isin(_byte, np.frombuffer(b"0123456789", np.uint8)) | ((_byte | 0x20) >= 0x61) & ((_byte | 0x20) <= 0x7A) & (_byte >= 0x41)
 LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
-_LOWER = np.frombuffer(LOWER, np.uint8)
 
 
 def chunks(batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -54,18 +53,6 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tu
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> pa.Array:
-    """The words at these spans as one Arrow array."""
-    bounds = np.zeros(len(starts) + 1, np.int64)
-    np.cumsum(ends - starts, out=bounds[1:])
-    inside = np.zeros(len(data) + 1, np.int8)
-    inside[starts] += 1
-    np.subtract.at(inside, ends, 1) if len(ends) != len(np.unique(ends)) else inside.__setitem__(ends, inside[ends] - 1)
-    kept = data[np.cumsum(inside[:-1], dtype=np.int8).astype(bool)]
-    kept = np.ascontiguousarray(_LOWER[kept] if lower else kept)
-    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(kept)])
-
-
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The two columns the operators read, whatever else the table holds."""
     return docs.select(docs[id_col].alias("doc_id"), docs[text_col].cast("string").alias("text"))
