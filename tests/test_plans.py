@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from conftest import SMALL
 
-from topicforge.plans import queries
+from topicforge.plans import documents, queries
 from topicforge.plans.ingest import IngestJob
 from topicforge.plans.workload import Workload
 
@@ -16,9 +16,9 @@ def plan(df, capsys) -> str:
 
 
 def changes(spark, topic):
-    """The change log that an ingest of ``topic`` writes."""
+    """The checked and typed messages from which an ingest of ``topic`` writes all its tables."""
     w = Workload(spark, SMALL)
-    return IngestJob(spark, topic, w.contracts[topic], w.mapping(topic), "unused").prepare(w.messages(topic), 0)[0]
+    return IngestJob(spark, topic, w.contracts[topic], w.mapping(topic), "unused").prepare(w.messages(topic), 0)
 
 
 def test_ingest_pushes_topic_filter_and_limits_windows_map_side(spark, capsys):
@@ -34,7 +34,7 @@ def test_each_payload_is_parsed_once(spark, capsys):
     for df in (
         queries.classify_messages(spark, SMALL),
         changes(spark, "singers"),
-        queries.reject_quarantine(spark, SMALL),
+        documents.reject_quarantine(Workload(spark, SMALL)),
     ):
         text = plan(df, capsys)
         physical = text.split("== Physical Plan ==")[-1]

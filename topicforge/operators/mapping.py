@@ -462,14 +462,16 @@ def type_documents(
     v: str = "v",
     out: str | None = "doc",
     bad: str = "bad_field",
+    only_where: str | None = None,
 ) -> DataFrame:
     """Add ``out`` (typed struct of the document fields) and ``bad`` (first untypable path or null).
 
+    ``only_where`` (SQL) restricts the typing to matching rows; others get nulls.
     Each top-level field's variant value and JSON kind are materialised in their own
     projections first, so every typing expression reads them instead of re-extracting, and the
     generated code stays within the JVM's method size limits.
     """
-    phases, helpers = typing_phases(mapping, v, out, bad)
+    phases, helpers = typing_phases(mapping, v, out, bad, only_where)
     for phase in phases:
         if phase:
             df = df.withColumns(phase)

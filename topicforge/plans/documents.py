@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicforge.operators.upsert import latest_keys_with_versions, latest_per_key, version_counts
 from topicforge.operators.validate import POSITION
-from topicforge.plans.ingest import IngestJob
+from topicforge.plans.ingest import OUTCOME_COUNTS, IngestJob, ingest_all
 from topicforge.plans.streams import new_folder
 from topicforge.plans.workload import Workload
+from topicforge.sources.tables import append_new
 
 
 def document_ids(w: Workload) -> DataFrame:
@@ -95,6 +97,11 @@ def reject_quarantine(w: Workload) -> DataFrame:
     ).distinct()
 
 
+def keep_rejects(w: Workload, table: str | None = None) -> DataFrame:
+    """Add the rejected messages to the reject ``table`` (a new one by default), each once; returns it."""
+    return append_new(reject_quarantine(w), table or new_folder(w, "rejects"), POSITION)
+
+
 def reject_reason_summary(w: Workload) -> DataFrame:
     """Rejected messages per topic, reason and detail, with the time span they cover."""
     return (
@@ -123,39 +130,25 @@ def typing_stats(rows: DataFrame) -> DataFrame:
     )
 
 
+def _per_index(w: Workload, parts: list[DataFrame]) -> DataFrame:
+    """The rows of ``parts`` by ``index_name``, with zeros for an index that has none."""
+    indexes = w.spark.createDataFrame([(t,) for t in w.topics], "index_name string")
+    return indexes.join(reduce(DataFrame.unionByName, parts), "index_name", "left").fillna(0)
+
+
 def ingest_all_topics(w: Workload) -> DataFrame:
-    """Outcome, typing and current document counts of every index the ingest writes.
+    """Ingest every topic into its own index table; outcome counts and current documents of each.
 
-    One pass: positions are grouped by (topic, _id), where rejected messages share the null id,
-    and the per-id counts are summed per topic; both aggregations combine map-side. A topic
-    without a contract or a loadable mapping is an error.
+    The tables are written to a new folder. A topic without a contract or a loadable mapping is
+    an error.
     """
-    w.require_indexes()
-    rows = w.typability().select(*POSITION, "outcome", "_id", "bad_field").distinct()
-    accepted = F.col("outcome") == "accepted"
-    per_id = rows.groupBy("topic", "_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(accepted).alias("acc"),
-        F.count_if(F.col("outcome") == "invalid_json").alias("ij"),
-        F.count_if(F.col("outcome") == "invalid_schema").alias("isch"),
-        F.count_if(accepted & F.col("bad_field").isNull()).alias("ok"),
-        F.count_if(accepted & F.col("bad_field").isNotNull()).alias("bad"),
-    )
-    per_topic = per_id.groupBy("topic").agg(
-        F.sum("n").alias("received"),
-        F.sum("acc").alias("accepted"),
-        F.sum("ij").alias("invalid_json"),
-        F.sum("isch").alias("invalid_schema"),
-        F.sum("bad").alias("untypable"),
-        F.count_if(F.col("_id").isNotNull() & (F.col("ok") > 0)).alias("documents"),
-    )
-    indexes = w.spark.createDataFrame([(t,) for t in w.topics], "topic string")
-    out = indexes.join(per_topic, "topic", "left")
-    return out.select(
-        F.col("topic").alias("index_name"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
-          ["received", "accepted", "invalid_json", "invalid_schema", "untypable", "documents"]],
-    )
+    jobs = ingest_all(w, new_folder(w, "ingest_all"))
+    counts = [job.metrics().withColumnRenamed("topic", "index_name") for job in jobs.values()]
+    documents = [
+        job.current().agg(F.count(F.lit(1)).alias("documents")).withColumn("index_name", F.lit(topic))
+        for topic, job in jobs.items()
+    ]
+    return _per_index(w, counts).join(_per_index(w, documents), "index_name").select("index_name", *OUTCOME_COUNTS, "documents")
 
 
 def table_stats(w: Workload) -> DataFrame:
@@ -168,16 +161,24 @@ def table_stats(w: Workload) -> DataFrame:
 
 
 def compact_change_log(w: Workload) -> DataFrame:
-    """Per index: change-log rows, current rows after compaction, and rows compaction drops."""
-    rows = w.indexed().where(F.col("bad_field").isNull()).select(*POSITION, "_id")
-    per_id = rows.distinct().groupBy("topic", "_id").agg(F.count(F.lit(1)).alias("n"))
-    out = per_id.groupBy("topic").agg(F.sum("n").alias("log_rows"), F.count(F.lit(1)).alias("current_rows"))
-    return out.select(
-        F.col("topic").alias("index_name"),
-        "log_rows",
-        "current_rows",
-        (F.col("log_rows") - F.col("current_rows")).alias("dropped"),
+    """Write and compact every index's change log; per index its rows, current rows, and rows dropped.
+
+    The compacted copy goes to a new folder of the index. Readers use it once it is complete and
+    the whole log until then.
+    """
+    parts = []
+    for topic, job in ingest_all(w, new_folder(w, "compact")).items():
+        job.compact(version=1)
+        log = job.changes().select(*POSITION).distinct().agg(F.count(F.lit(1)).alias("log_rows"))
+        current = job.current().agg(F.count(F.lit(1)).alias("current_rows"))
+        parts += [
+            log.select(F.lit(topic).alias("index_name"), "log_rows", F.lit(0).alias("current_rows")),
+            current.select(F.lit(topic).alias("index_name"), F.lit(0).alias("log_rows"), "current_rows"),
+        ]
+    sums = reduce(DataFrame.unionByName, parts).groupBy("index_name").agg(
+        F.sum("log_rows").alias("log_rows"), F.sum("current_rows").alias("current_rows")
     )
+    return sums.withColumn("dropped", F.col("log_rows") - F.col("current_rows"))
 
 
 AS_OF_DEFAULT = datetime(2026, 3, 9, tzinfo=timezone.utc)
@@ -198,23 +199,32 @@ def table_as_of(w: Workload, as_of: datetime = AS_OF_DEFAULT) -> DataFrame:
     return latest_per_key(keys, ["topic", "_id"]).select("topic", "_id", "partition", "offset")
 
 
-def merge_into_stored_index(w: Workload) -> DataFrame:
-    """Upsert every accepted typable message into the stored snapshot; one row per stored or new id."""
-    stored = w.table("stored_docs").select("index_name", "doc_id", F.col("version").alias("stored_version"))
-    stored = stored.distinct()
-    touched = latest_keys_with_versions(w.all_changes_keys(), ["topic", "_id"]).select(
-        F.col("topic").alias("index_name"), F.col("_id").alias("doc_id"), "topic", "partition", "offset", "versions"
+def merge_into_stored_index(w: Workload, target: str | None = None, version: int = 1) -> DataFrame:
+    """Upsert every accepted typable message into the stored snapshot; one row per stored or new id.
+
+    The merged index, with each document's JSON as ``source``, is written as ``version`` under
+    ``target`` (a new folder by default); the snapshot stays as it is.
+    """
+    target = target or new_folder(w, "merged")
+    log = w.indexed().where(F.col("bad_field").isNull()).select(*POSITION, "timestamp", "_id", F.to_json("v").alias("source"))
+    log.write.mode("overwrite").parquet(f"{target}/changes/version={version}")
+    log = w.spark.read.parquet(f"{target}/changes/version={version}")
+    touched = latest_keys_with_versions(log.drop("source"), ["topic", "_id"]).drop("timestamp")
+    content = log.join(touched.select(*POSITION), POSITION, "left_semi").groupBy(*POSITION).agg(F.first("source").alias("source"))
+    touched = touched.join(content, POSITION).withColumns({"index_name": F.col("topic"), "doc_id": F.col("_id")})
+    stored = w.table("stored_docs").groupBy("index_name", "doc_id", F.col("version").alias("stored_version")).agg(
+        F.min("source").alias("stored_source")
     )
-    merged = stored.join(touched, ["index_name", "doc_id"], "full_outer")
-    return merged.select(
+    merged = stored.join(touched, ["index_name", "doc_id"], "full_outer").select(
         "index_name",
         "doc_id",
         F.when(F.col("topic").isNotNull(), F.lit("message")).otherwise(F.lit("stored")).alias("origin"),
-        "topic",
-        "partition",
-        "offset",
+        *POSITION,
         (F.coalesce("stored_version", F.lit(0)) + F.coalesce("versions", F.lit(0))).alias("version"),
+        F.when(F.col("topic").isNotNull(), F.col("source")).otherwise(F.col("stored_source")).alias("source"),
     )
+    merged.write.mode("errorifexists").parquet(f"{target}/index/v{version}")
+    return w.spark.read.parquet(f"{target}/index/v{version}").drop("source")
 
 
 def redundant_writes(w: Workload) -> DataFrame:

@@ -20,7 +20,10 @@ table has its typed schema before the first write.
 from __future__ import annotations
 
 import os
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +31,12 @@ from topicforge.operators.contracts import Contract
 from topicforge.operators.mapping import Mapping, type_documents
 from topicforge.operators.upsert import latest_per_key
 from topicforge.operators.validate import POSITION, classify
-from topicforge.plans.workload import id_text_sql
+from topicforge.plans.workload import batch_id, id_text_sql
 from topicforge.functions.ids import document_id
 from topicforge.session import configure
 
 SEED_EPOCH = -1
+OUTCOME_COUNTS = ["received", "accepted", "invalid_json", "invalid_schema", "untypable"]
 
 
 def change_log_schema(mapping: Mapping):
@@ -84,48 +88,66 @@ class IngestJob:
         return fs.exists(hpath)
 
     # -- one epoch --------------------------------------------------------------------------
-    def prepare(self, messages: DataFrame, epoch: int, clock_ms: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """(changes, rejects, metrics) of one epoch of ``messages`` of this topic."""
+    def prepare(self, messages: DataFrame, epoch: int, clock_ms: int | None = None) -> DataFrame:
+        """``messages`` of this topic, each checked and typed once, with the columns of the index.
+
+        ``outcome``, ``reason`` and ``detail`` tell what became of a row; one that the mapping cannot
+        type is accepted with the reason ``untypable``. Only rows with a reason keep their payload.
+        """
         df = classify(messages.where(F.col("topic") == self.topic), {self.topic: self.contract})
-        accepted = df.where(F.col("outcome") == "accepted")
-        accepted = accepted.withColumn("id_text", F.expr(id_text_sql(self.mapping.id_field)))
-        accepted = accepted.withColumn(
-            "_id", document_id(F.col("id_text"), F.col("topic"), F.col("partition"), F.col("offset"))
-        )
-        typed = type_documents(accepted, self.mapping)
+        df = df.withColumn("id_text", F.expr(f"CASE WHEN outcome = 'accepted' THEN {id_text_sql(self.mapping.id_field)} END"))
+        df = df.withColumn("_id", document_id(F.col("id_text"), F.col("topic"), F.col("partition"), F.col("offset")))
+        df = type_documents(df, self.mapping, only_where="outcome = 'accepted'")
         clock = F.lit(clock_ms).cast("bigint") if clock_ms is not None else F.unix_millis(F.current_timestamp())
-        good = typed.where(F.col("bad_field").isNull())
-        changes = good.select(
+        untypable = F.col("bad_field").isNotNull()
+        reason = F.when(untypable, F.lit("untypable")).otherwise(F.col("reason"))
+        lineage = {
+            "processed_time": clock,
+            "batch_id": batch_id(F.col("topic"), F.col("partition"), epoch),
+            "_source_topic": F.col("topic"),
+        }
+        return df.select(
             "_id",
-            *[F.col(f"doc.{f.name}").alias(f.name) for f in self.mapping.document_fields],
-            clock.alias("processed_time"),
-            F.sha2(F.concat_ws(":", "topic", F.col("partition").cast("string"), F.lit(str(epoch))), 256).alias(
-                "batch_id"
-            ),
-            F.col("topic").alias("_source_topic"),
+            F.struct(
+                *[F.col(f"doc.{f.name}").alias(f.name) for f in self.mapping.document_fields],
+                *[column.alias(name) for name, column in lineage.items()],
+            ).alias("doc"),
             *POSITION,
             "timestamp",
+            "outcome",
+            reason.alias("reason"),
+            F.when(untypable, F.col("bad_field")).otherwise(F.col("detail")).alias("detail"),
+            F.when(reason.isNotNull(), F.col("payload")).alias("payload"),
         )
-        rejected = df.where(F.col("outcome") != "accepted").select(*POSITION, "timestamp", "payload", "reason", "detail")
-        untypable = typed.where(F.col("bad_field").isNotNull()).select(
-            *POSITION, "timestamp", "payload", F.lit("untypable").alias("reason"), F.col("bad_field").alias("detail")
-        )
-        rejects = rejected.unionByName(untypable)
-        metrics = df.select(*POSITION, "outcome").distinct().groupBy("topic").agg(
-            F.count(F.lit(1)).alias("received"),
-            F.count_if(F.col("outcome") == "accepted").alias("accepted"),
-            F.count_if(F.col("outcome") == "invalid_json").alias("invalid_json"),
-            F.count_if(F.col("outcome") == "invalid_schema").alias("invalid_schema"),
-        )
-        return changes, rejects, metrics
 
     def write_epoch(self, messages: DataFrame, epoch: int, clock_ms: int | None = None) -> None:
-        """Write one epoch's change log, rejects and metrics, replacing any earlier attempt of it."""
+        """Write one epoch's change log, rejects and metrics, replacing any earlier attempt of it.
+
+        The checked and typed messages are written once to a folder of this call, from which the
+        three tables are taken, so no message is parsed again.
+        """
         self.ensure_table()
-        changes, rejects, metrics = self.prepare(messages, epoch, clock_ms)
-        changes.write.mode("overwrite").parquet(self.path(f"changes/epoch={epoch}"))
-        rejects.write.mode("overwrite").parquet(self.path(f"rejects/epoch={epoch}"))
-        metrics.write.mode("overwrite").parquet(self.path(f"metrics/epoch={epoch}"))
+        staged = self.path(f"_staged/{uuid.uuid4().hex}")
+        try:
+            self.prepare(messages, epoch, clock_ms).write.parquet(staged)
+            rows = self.spark.read.parquet(staged)
+            changes = rows.where(F.col("reason").isNull()).select("_id", "doc.*", *POSITION, "timestamp")
+            changes.write.mode("overwrite").parquet(self.path(f"changes/epoch={epoch}"))
+            rejects = rows.where(F.col("reason").isNotNull()).select(*POSITION, "timestamp", "payload", "reason", "detail")
+            rejects.write.mode("overwrite").parquet(self.path(f"rejects/epoch={epoch}"))
+            metrics = rows.select(*POSITION, "outcome", "reason").distinct().groupBy("topic").agg(
+                F.count(F.lit(1)).alias("received"),
+                *[F.count_if(F.col("outcome") == o).alias(o) for o in ("accepted", "invalid_json", "invalid_schema")],
+                F.count_if(F.col("reason") == "untypable").alias("untypable"),
+            )
+            metrics.write.mode("overwrite").parquet(self.path(f"metrics/epoch={epoch}"))
+        finally:
+            self._delete(staged)
+
+    def _delete(self, own: str) -> None:
+        """Delete a folder that this job made for the running call."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(own)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
     # -- reads ------------------------------------------------------------------------------
     def changes(self) -> DataFrame:
@@ -168,6 +190,7 @@ class IngestJob:
         rows = newer if snapshot is None else snapshot.unionByName(newer)
         latest = latest_per_key(rows, ["_id"])
         return latest.select(*[f.name for f in self.mapping.table_schema().fields])
+
     def rejects(self) -> DataFrame:
         """Every rejected message once, however often its epoch was written or replayed."""
         if not self._exists(self.path("rejects")):
@@ -179,7 +202,7 @@ class IngestJob:
     def metrics(self) -> DataFrame:
         """Per-epoch outcome counts summed over epochs."""
         m = self.spark.read.parquet(self.path("metrics"))
-        return m.groupBy("topic").agg(*[F.sum(c).alias(c) for c in ["received", "accepted", "invalid_json", "invalid_schema"]])
+        return m.groupBy("topic").agg(*[F.sum(c).alias(c) for c in OUTCOME_COUNTS])
 
     def compact(self, version: int) -> str:
         """Write a compacted snapshot of the change log to a new folder and return its path.
@@ -234,16 +257,20 @@ def ensure_all_tables(w, target: str) -> dict[str, bool]:
     return created
 
 
-def ingest_all(w, target: str, epoch: int = 0) -> dict[str, IngestJob]:
+def ingest_all(w, target: str, epoch: int = 0, messages: DataFrame | None = None) -> dict[str, IngestJob]:
     """Run the ingest of every topic that has a contract and a mapping into its own index.
 
     Each index gets its own change log, reject table, metrics and checkpoint folder under
-    ``target``; re-running an epoch replaces that epoch's output.
+    ``target``; re-running an epoch replaces that epoch's output. The topics run side by side, so
+    small ones do not leave the cluster idle. ``messages`` stands for the workload's own.
     """
-    jobs = {}
     w.require_indexes()
-    for topic in w.topics:
-        job = IngestJob(w.spark, topic, w.contracts[topic], w.mapping(topic), target)
-        job.write_epoch(w.messages(topic), epoch)
-        jobs[topic] = job
+    jobs = {t: IngestJob(w.spark, t, w.contracts[t], w.mapping(t), target) for t in w.topics}
+
+    def run(topic: str) -> None:
+        rows = w.messages(topic) if messages is None else messages
+        jobs[topic].write_epoch(rows, epoch)
+
+    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
+        list(pool.map(inheritable_thread_target(w.spark)(run), jobs))
     return jobs

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from topicforge.functions.payload import decode_utf8
 from topicforge.operators.sequence import next_within, running_max_before
-from topicforge.operators.validate import POSITION
+from topicforge.operators.validate import POSITION, classify
 from topicforge.plans.documents import commit_horizon
+from topicforge.plans.ingest import ingest_all
+from topicforge.plans.streams import new_folder
 from topicforge.plans.workload import Workload
+from topicforge.sources.tables import table_exists
 
 PARTITION = ["topic", "partition"]
 
@@ -84,12 +87,33 @@ def late_message_report(w: Workload) -> DataFrame:
     )
 
 
-def resume_ingest_after_stop(w: Workload) -> DataFrame:
-    """Messages a restarted ingest processes (at or above the last commit) and their outcomes."""
-    resume = commit_horizon(w.table("offset_commits"))
-    outcomes = w.classified().select(*POSITION, "outcome", "reason")
-    todo = outcomes.join(resume, PARTITION, "left").where(F.col("offset") >= F.coalesce("horizon", F.lit(0)))
-    return todo.select(*POSITION, "outcome", "reason").distinct()
+def pending(w: Workload, commits: DataFrame) -> DataFrame:
+    """Raw messages at or above the last commit of their partition; all of a partition without one."""
+    todo = w.messages().join(commit_horizon(commits), PARTITION, "left")
+    return todo.where(F.col("offset") >= F.coalesce("horizon", F.lit(0))).drop("horizon")
+
+
+def resume_ingest_after_stop(w: Workload, target: str | None = None) -> DataFrame:
+    """Ingest the messages that a stopped job left, commit their offsets, and list them with their outcomes.
+
+    ``target`` (a new folder by default) keeps the indexes and this job's own commits, one
+    folder a run. Offsets are committed after all indexes are written, so a run that fails is
+    repeated whole, under the same epoch; the next run starts from the new commits.
+    """
+    target = target or new_folder(w, "resumed")
+    own, commits, run = f"{target}/commits", w.table("offset_commits").select(*PARTITION, "next_offset"), 0
+    if table_exists(w.spark, own):
+        earlier = w.spark.read.parquet(own)
+        run = earlier.agg(F.coalesce(F.max("run"), F.lit(-1))).first()[0] + 1
+        commits = commits.unionByName(earlier.drop("run"))
+    todo = pending(w, commits)
+    outcomes = classify(todo, w.contracts).select(*POSITION, "outcome", "reason").distinct()
+    outcomes.write.mode("overwrite").parquet(f"{target}/outcomes/epoch={run}")
+    ingest_all(w, target, epoch=run, messages=todo)
+    done = w.spark.read.parquet(f"{target}/outcomes/epoch={run}")
+    ends = done.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("next_offset"))
+    ends.withColumn("run", F.lit(run)).write.mode("append").parquet(own)
+    return done
 
 
 def approx_top_keys(w: Workload, report_share: float = 0.01, tracked: int = 10_000) -> DataFrame:

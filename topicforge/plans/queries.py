@@ -64,8 +64,8 @@ def normalize_accepted_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_audit_log(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.validation.message_audit_log`."""
-    return validation.message_audit_log(Workload(spark, root))
+    """See :func:`topicforge.plans.validation.keep_audit_log`."""
+    return validation.keep_audit_log(Workload(spark, root))
 
 
 def document_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -99,8 +99,8 @@ def approx_distinct_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.documents.reject_quarantine`."""
-    return documents.reject_quarantine(Workload(spark, root))
+    """See :func:`topicforge.plans.documents.keep_rejects`."""
+    return documents.keep_rejects(Workload(spark, root))
 
 
 def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -209,8 +209,8 @@ def bulk_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_metrics_report(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.bulk.ingest_metrics_report`."""
-    return bulk.ingest_metrics_report(Workload(spark, root))
+    """See :func:`topicforge.plans.bulk.keep_metrics`."""
+    return bulk.keep_metrics(Workload(spark, root))
 
 
 def mapping_field_types(spark: SparkSession, root: str) -> DataFrame:

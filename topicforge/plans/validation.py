@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from topicforge.functions.payload import decode_utf8
 from topicforge.operators.validate import POSITION
+from topicforge.plans.streams import new_folder
 from topicforge.plans.workload import Workload
-from topicforge.sources.tables import MESSAGE_COLUMNS
+from topicforge.sources.tables import MESSAGE_COLUMNS, append_new
 
 
 def received_count(w: Workload) -> DataFrame:
@@ -106,6 +107,11 @@ def message_audit_log(w: Workload) -> DataFrame:
     return df.distinct()
 
 
+def keep_audit_log(w: Workload, table: str | None = None) -> DataFrame:
+    """Append the received messages to the audit ``table`` (a new one by default), each once; returns it."""
+    return append_new(message_audit_log(w), table or new_folder(w, "audit"), POSITION)
+
+
 # Reference SQL (DuckDB dialect) stating what the reports above return; the tests compare.
 
 RECEIVED_COUNT_SQL = """

@@ -60,3 +60,21 @@ def offset_commits(spark: SparkSession, root: str) -> DataFrame:
 
 def search_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "search_log")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the store that Spark reads it from."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def append_new(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Append those of ``rows`` whose ``key`` the table at ``path`` lacks; returns the table.
+
+    Repeating a run therefore adds nothing. The table is created where it is absent.
+    """
+    spark = rows.sparkSession
+    if table_exists(spark, path):
+        rows = rows.join(spark.read.parquet(path).select(*key), key, "left_anti")
+    rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
