@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain
 
@@ -52,6 +53,7 @@ class Templates:
 
     def __init__(self, notices: dict[tuple[str, int], np.ndarray], containment: float, certainty: float) -> None:
         self.runs = runs = {name: np.unique(r) for name, r in notices.items()}
+        self.lengths = {name: len(r) for name, r in notices.items()}
         largest, least = max(map(len, notices.values())), min(map(len, runs.values()))
         self.step = max(1, largest // 2)
         self.blocks = -(-(largest + self.step - 1) // self.step)
@@ -118,6 +120,21 @@ def tags(raw: bytes, offsets: np.ndarray, starts: np.ndarray) -> Iterator[tuple[
         at = raw.find(TAG, at + len(TAG))
 
 
+def stretches(at: list[int], runs: list[int], length: int, least: float) -> Iterator[tuple[int, int, int]]:
+    """Different runs, first and last place of each stretch of ``length`` words' places with at least ``least`` different runs."""
+    inside: Counter[int] = Counter()
+    end = 0
+    for n, start in enumerate(at):
+        while end < len(at) and at[end] < start + length:
+            inside[runs[end]] += 1
+            end += 1
+        if len(inside) >= least:
+            yield len(inside), start, at[end - 1]
+        inside[runs[n]] -= 1
+        if not inside[runs[n]]:
+            del inside[runs[n]]
+
+
 def notices_in(
     hashes: np.ndarray, first: np.ndarray, templates: list[Templates], containment: float, whole: Iterator[tuple[int, int, int, str]] = iter(())
 ) -> list[tuple[int, int, int, str, float]]:
@@ -127,15 +144,16 @@ def notices_in(
         span = group.blocks * group.step
         for name, heads in group.candidates(hashes):
             runs = group.runs[name]
-            for head in heads.tolist():
-                hits = head + np.flatnonzero(np.isin(hashes[head : head + span], runs))
-                text = np.searchsorted(first, hits, side="right") - 1
-                inside = hits + SHINGLE <= first[text + 1]
-                for one in np.unique(text[inside]).tolist():
-                    at = hits[inside & (text == one)]
-                    share = len(np.unique(hashes[at])) / len(runs)
-                    if share >= containment:
-                        found.append((one, -share, -len(runs), int(at[0]), int(at[-1]) + SHINGLE - 1, name[0]))
+            near = np.unique((heads[:, None] + np.arange(span)).ravel()) if len(heads) else heads
+            near = near[near < len(hashes)]
+            near = near[np.isin(hashes[near], runs)]
+            text = np.searchsorted(first, near, side="right") - 1
+            inside = near + SHINGLE <= first[text + 1]
+            near, text = near[inside], text[inside]
+            for one in np.unique(text).tolist():
+                at = near[text == one]
+                for count, start, end in stretches(at.tolist(), hashes[at].tolist(), group.lengths[name], containment * len(runs)):
+                    found.append((one, -count / len(runs), -len(runs), start, end + SHINGLE - 1, name[0]))
     kept: list[tuple[int, int, int, str, float]] = []
     last: dict[int, list[tuple[int, int]]] = {}
     for text, share, _, start, end, name in sorted(found):
