@@ -19,6 +19,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topicforge.llm.texts import LETTERS, LOWER, Hashes, chunks, id_and_text, word_spans
 from topicforge.session import ship_library
@@ -149,3 +150,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = COVERAGE, s
 
     found = [against(block) for block in _item_blocks(items)]
     return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], schema)
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose own text holds no test item, whatever their ids: rows are matched by a hash of the text."""
+    keyed = docs.withColumn("_content", F.xxhash64(docs[text_col]))
+    leaks = find_leaks(keyed, items, id_col="_content", text_col=text_col).select(F.col("doc_id").alias("_content")).distinct()
+    return keyed.join(leaks, "_content", "left_anti").drop("_content")

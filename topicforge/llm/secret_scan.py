@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicforge.llm.texts import chunks, id_and_text
+from topicforge.llm.texts import beside_id, chunks, id_and_text
 from topicforge.session import ship_library
 
 KINDS = ("assign", "access", "hex", "checked")
@@ -105,7 +105,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             yield pa.record_batch([ids, pa.array(found, kind)], ["doc_id", "secrets"])
 
     rows = id_and_text(docs, id_col, text_col)
-    return rows.mapInArrow(scan, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, secrets {SPANS}")
+    return rows.mapInArrow(scan, beside_id(rows, f"secrets {SPANS}"))
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
@@ -121,12 +121,11 @@ def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
     return F.when(F.size(secrets) > 0, F.aggregate(secrets, start, step, end)).otherwise(text)
 
 
-def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with secrets in the text replaced by a mark; columns and rows stay otherwise as they are."""
-    found = find_secrets(docs, id_col, text_col).where(F.size("secrets") > 0)
-    found = found.groupBy(F.col("doc_id").alias("_secret_id")).agg(F.first("secrets").alias("_secrets"))
-    joined = docs.join(found, docs[id_col] == found["_secret_id"], "left")
-    return joined.select(*[redacted(docs[c], F.coalesce("_secrets", F.array().cast(SPANS))).alias(c) if c == text_col else docs[c] for c in docs.columns])
+def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with secrets in the text replaced by a mark; columns and rows stay otherwise as they are, with or without ids."""
+    found = find_secrets(docs.select(F.struct("*").alias("row"), docs[text_col].alias("text")), "row")
+    value = lambda c: found["doc_id"].getField(c)
+    return found.select(*[(redacted(value(c), F.col("secrets")) if c == text_col else value(c)).alias(c) for c in docs.columns])
 
 
 def secret_digest(docs: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
 
@@ -58,6 +59,11 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(docs[id_col].alias("doc_id"), docs[text_col].cast("string").alias("text"))
 
 
+def beside_id(rows: DataFrame, columns: str) -> StructType:
+    """Schema of the id of ``rows``, which may be a whole row as a struct, and ``columns``."""
+    return StructType([rows.schema["doc_id"], *StructType.fromDDL(columns)])
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a fixed bijection, so equal values stay equal)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicforge.llm.texts import LETTERS, LOWER, Hashes, chunks, id_and_text, mix, word_spans
+from topicforge.llm.texts import LETTERS, LOWER, Hashes, beside_id, chunks, id_and_text, mix, word_spans
 from topicforge.session import ship_library
 
 #: Most labelled documents read for fitting, by class; a random choice of them beyond that.
@@ -225,4 +225,10 @@ def score_toxicity(docs: DataFrame, chain: Chain, id_col: str = "doc_id", text_c
             yield pa.record_batch([ids, pa.array(chain.score(odds, first)), pa.array(spans, kind)], ["doc_id", "score", "toxic_spans"])
 
     rows = id_and_text(docs, id_col, text_col)
-    return rows.mapInArrow(scored, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double, toxic_spans array<struct<start:bigint,end:bigint>>")
+    return rows.mapInArrow(scored, beside_id(rows, "score double, toxic_spans array<struct<start:bigint,end:bigint>>"))
+
+
+def without_toxic(docs: DataFrame, chain: Chain, score: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose own text scores under ``score``, whatever their ids."""
+    rows = docs.select(F.struct("*").alias("row"), docs[text_col].alias("text"))
+    return score_toxicity(rows, chain, "row").where(F.col("score") < score).select("doc_id.*")
