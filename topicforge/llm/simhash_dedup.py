@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicforge.llm.components import connected_components, saved
-from topicforge.llm.texts import LOWER, chunks, id_and_text
+from topicforge.llm.texts import LOWER, beside_id, chunks, id_and_text
 from topicforge.session import ship_library
 
 SHINGLE_WORDS = 3
@@ -57,7 +57,7 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS, id_col: str = "d
             yield pa.record_batch([ids, pa.array(found.view(np.int64))], ["doc_id", "bits"])
 
     rows = id_and_text(docs, id_col, text_col)
-    return rows.mapInArrow(hashed, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, bits bigint")
+    return rows.mapInArrow(hashed, beside_id(rows, "bits bigint"))
 
 
 def forest(bits: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -121,7 +121,14 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """``docs`` with only the document of the smallest id of each group of near-duplicates; rows without id stay."""
-    found = near_duplicates(docs, shingle, distance)
-    later = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti")
+    """``docs`` with only one row of each group of near-duplicates: the one of the smallest id, or any if none has an id.
+
+    A row is known by its id and a hash of its text; of rows equal in both, one stays.
+    """
+    row = F.struct(docs["doc_id"].isNull().alias("none"), docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("content"))
+    keyed = docs.withColumn("_row", row)
+    found = near_duplicates(keyed, shingle, distance, id_col="_row").groupBy(F.col("doc_id").alias("_row"), "component_id").count()
+    found = saved(found.where("_row <> component_id or count > 1"))
+    repeated = found.where("_row = component_id").select("_row")
+    once = keyed.join(found.select("_row"), "_row", "left_anti")
+    return once.unionByName(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).drop("_row")
