@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicforge.llm import decontaminate, license_scan, mixing, nearest, repeats, secret_scan, simhash_dedup, toxicity, url_filter
+from topicforge.llm import chosen_paths, decontaminate, fill_middle, license_scan, mixing, nearest, repeats, resample, secret_scan, simhash_dedup, toxicity, url_filter
 from topicforge.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -81,3 +81,21 @@ def license_notices(spark: SparkSession, tables: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Find the nearest of all vectors to every twentieth."""
     return nearest.nearest_neighbours(read_table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Group the documents that share most of their word shingles, and name the one of each group to keep."""
+    found = chosen_paths.near_duplicates(read_table(spark, tables, "documents"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def benchmark_like(spark: SparkSession, tables: str) -> DataFrame:
+    """Draw a tenth of the documents, preferring those that read like the benchmark's texts."""
+    return resample.resample(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), percent=10)
+
+
+def gap_filling_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Reorder every document for learning to fill gaps; digests stand for the text made and the text restored from it."""
+    found = fill_middle.fill_in_middle(read_table(spark, tables, "documents"))
+    back = fill_middle.restored(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
