@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 from conftest import SMALL, message
 
-from topicforge.operators.mapping import UnsupportedMapping, parse_mapping
+from topicforge.operators.mapping import UnsupportedMapping, parse_mapping, type_documents
 from topicforge.plans import queries
 from topicforge.plans.workload import Workload
 
@@ -59,6 +59,17 @@ FLOWER_CASES = [
     (dict(supplier={"id": [1]}), None, None, "supplier.id"),
     (dict(color=7), "color", "7", None),
     (dict(price=1e39), None, None, "price"),
+    (dict(color=1.0), "color", "1.0", None),
+    (dict(color=-2.50), "color", "-2.5", None),
+    (dict(color=1e5), "color", "100000.0", None),
+    (dict(color=True), "color", "true", None),
+    (dict(color=12345678901234567890), "color", "12345678901234567890", None),
+    (dict(color=10**45 + 7), "color", str(10**45 + 7), None),
+    (dict(supplier={"name": 10**45 + 7}), "supplier", (None, str(10**45 + 7), None), None),
+    (dict(lastUpdated="2026-03-05T08:10Z"), "lastUpdated", datetime(2026, 3, 5, 8, 10), None),
+    (dict(lastUpdated="2026-03-05T08:10:30+01"), "lastUpdated", datetime(2026, 3, 5, 7, 10, 30), None),
+    (dict(lastUpdated="2026-03-05T08:10-0130"), "lastUpdated", datetime(2026, 3, 5, 9, 40), None),
+    (dict(lastUpdated="2026-03-05T08:10"), None, None, "lastUpdated"),
 ]
 
 
@@ -76,6 +87,25 @@ def test_flower_typing_rules(spark, make_tables):
             assert got == value, fields
 
 
+def test_dates_reach_as_far_as_timestamps(spark, make_tables):
+    far = 9_223_372_036_854_775
+    root = make_tables([message("flowers", 0, i, flower(i, lastUpdated=far + i)) for i in range(2)])
+    found = queries.ingest_flowers(spark, root).selectExpr("_id", "unix_millis(lastUpdated) ms").collect()
+    assert [tuple(r) for r in found] == [("f-0", far)]
+    assert [r.bad_field for r in queries.apply_mapping(spark, root).orderBy("offset").collect()] == [None, "lastUpdated"]
+
+
+def test_open_objects_keep_all_their_fields(spark):
+    fields = {"id": {"type": "keyword"}, "extra": {"type": "object"}, "list": {"type": "nested", "properties": {"x": {"type": "object"}}}}
+    mapping = parse_mapping("things", json.dumps({"properties": fields}))
+    texts = ['{"extra": {"a": {"b": [1, null]}, "c": 1.5}, "list": [{"x": {"y": 2}}]}', '{"extra": null}', "{}", '{"extra": [1]}', '{"list": {"x": 3}}']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, t string").selectExpr("n", "parse_json(t) v")
+    typed = type_documents(df, mapping).selectExpr("n", "to_json(doc.extra) extra", "to_json(doc.list[0].x) x", "bad_field").orderBy("n").collect()
+    assert [r.bad_field for r in typed] == [None, None, None, "extra", "list.x"]
+    assert json.loads(typed[0].extra) == {"a": {"b": [1, None]}, "c": 1.5} and json.loads(typed[0].x) == {"y": 2}
+    assert typed[1].extra is None and typed[2].extra is None
+
+
 def test_lists_accept_one_value(spark, make_tables):
     item = {"product_id": "P", "quantity": 2, "unit_price": 1.5, "subtotal": 3.0}
     address = {"street": "S", "city": "C"}

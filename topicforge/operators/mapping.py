@@ -12,10 +12,12 @@ integer               int
 float                 float
 double                double
 date                  timestamp (UTC instant)
-object                struct of its properties
+object                struct of its properties; variant if it declares none
 nested                array of struct
 ====================  =========================
 
+An object without properties is open: it may hold any fields and keeps all of them.
+
 A ``text`` field may declare a ``keyword`` sub-field; it resolves to the same column. The
 keyword fields that hold one value or many (``tags``, ``skills``, ``genres``) are typed
 ``array<string>``. A field marked ``"id_field": true`` identifies the document; without one
@@ -49,10 +51,10 @@ LINEAGE_FIELDS = ("processed_time", "batch_id", "_source_topic")
 
 DEFAULT_ID_FIELD = "name"
 
-# Largest epoch-millisecond value accepted as a date (year 9999).
-MAX_EPOCH_MILLIS = 253_402_300_799_999
+# Largest number of epoch milliseconds that a timestamp can hold (in microseconds).
+MAX_EPOCH_MILLIS = ((1 << 63) - 1) // 1000
 
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$"
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 
@@ -89,9 +91,16 @@ class FieldSpec:
             return T.DoubleType()
         if self.declared == "date":
             return T.TimestampType()
+        if self.is_open:
+            return T.VariantType()
         struct = T.StructType([T.StructField(c.name, c.spark_type) for c in self.children])
         return T.ArrayType(struct) if self.declared == "nested" else struct
 
+    @property
+    def is_open(self) -> bool:
+        """An object that declares no properties, so that it may hold any."""
+        return self.declared == "object" and not self.children
+
     @property
     def is_leaf(self) -> bool:
         return self.declared not in ("object", "nested")
@@ -234,15 +243,14 @@ def sql_get(x: str, name: str) -> str:
     return f"try_variant_get({x}, {sql_string(json_path(name))}, 'variant')"
 
 
+# JSON kind by the first two letters of a variant's type.
+KINDS = {"VO": "null", "ST": "string", "BO": "boolean", "OB": "object", "AR": "array"}
+_KIND_MAP = f"map({', '.join(f'{sql_string(k)}, {sql_string(v)}' for k, v in [*KINDS.items(), *[(n, 'number') for n in ('BI', 'DE', 'DO')]])})"
+
+
 def sql_kind(x: str) -> str:
     """JSON kind of variant ``x``: string, number, boolean, object, array, null, or missing."""
-    s = f"schema_of_variant({x})"
-    return (
-        f"(CASE WHEN {s} IS NULL THEN 'missing' WHEN {s} = 'VOID' THEN 'null' "
-        f"WHEN {s} = 'STRING' THEN 'string' WHEN {s} = 'BOOLEAN' THEN 'boolean' "
-        f"WHEN startswith({s}, 'OBJECT') THEN 'object' WHEN startswith({s}, 'ARRAY') THEN 'array' "
-        f"ELSE 'number' END)"
-    )
+    return f"coalesce(element_at({_KIND_MAP}, substr(schema_of_variant({x}), 1, 2)), 'missing')"
 
 
 def sql_elements(x: str, kind: str) -> str:
@@ -257,14 +265,29 @@ def _text(x: str) -> str:
     return f"try_variant_get({x}, '$', 'string')"
 
 
-def _sql_scalar_string(x: str, kind: str) -> tuple[str, str]:
-    return f"(CASE WHEN {kind} IN ('string', 'number', 'boolean') THEN {_text(x)} END)", f"({kind} IN ('object', 'array'))"
+# Numbers from here on are kept as doubles by a variant, also integers, whose digits only the payload has.
+FEWEST_LOST_DIGITS = "1E38"
+
+
+def _scalar_text(x: str, kind: str, raw: str | None = None) -> str:
+    """SQL: text of a string, boolean or number; a number reads as in JSON, so ``1.0`` stays ``1.0``.
+
+    A variant holds ``1.0`` as a decimal without places, where an integer of that size is a bigint.
+    ``raw`` is SQL of the value's own JSON text, for integers longer than a variant can hold.
+    """
+    whole = f"schema_of_variant({x}) LIKE 'DECIMAL(%,0)' AND try_variant_get({x}, '$', 'bigint') IS NOT NULL"
+    long = f"WHEN schema_of_variant({x}) = 'DOUBLE' AND abs(try_variant_get({x}, '$', 'double')) >= {FEWEST_LOST_DIGITS} THEN {raw} " if raw else ""
+    number = f"CASE WHEN {whole} THEN concat({_text(x)}, '.0') {long}ELSE {_text(x)} END"
+    return f"CASE WHEN {kind} IN ('string', 'boolean') THEN {_text(x)} WHEN {kind} = 'number' THEN {number} END"
+
+
+def _sql_scalar_string(x: str, kind: str, raw: str | None) -> tuple[str, str]:
+    return f"({_scalar_text(x, kind, raw)})", f"({kind} IN ('object', 'array'))"
 
 
 def _sql_multi_string(x: str, kind: str, arr: str, depth: int) -> tuple[str, str]:
     e = f"e{depth}"
-    element = f"CASE WHEN {sql_kind(e)} IN ('string', 'number', 'boolean') THEN {_text(e)} END"
-    value = f"(CASE WHEN {kind} IN ('array', 'string', 'number', 'boolean') THEN transform({arr}, {e} -> {element}) END)"
+    value = f"(CASE WHEN {kind} IN ('array', 'string', 'number', 'boolean') THEN transform({arr}, {e} -> {_scalar_text(e, sql_kind(e))}) END)"
     fails = f"({kind} = 'object' OR ({kind} = 'array' AND exists({arr}, {e} -> {sql_kind(e)} IN ('object', 'array'))))"
     return value, fails
 
@@ -284,8 +307,9 @@ def _sql_floating(x: str, kind: str, sql_type: str) -> tuple[str, str]:
 
 def _sql_date(x: str, kind: str) -> tuple[str, str]:
     text = f"(CASE WHEN {kind} = 'string' THEN {_text(x)} END)"
+    with_seconds = f"regexp_replace({text}, '^(.{{16}})([Z+-])', '$1:00$2')"
     from_text = (
-        f"CASE WHEN {text} RLIKE {sql_string(ISO_DATE_TIME)} THEN try_cast({text} AS TIMESTAMP) "
+        f"CASE WHEN {text} RLIKE {sql_string(ISO_DATE_TIME)} THEN try_cast({with_seconds} AS TIMESTAMP) "
         f"WHEN {text} RLIKE {sql_string(ISO_DATE)} THEN try_cast(concat({text}, 'T00:00:00Z') AS TIMESTAMP) END"
     )
     millis = f"(CASE WHEN {kind} = 'number' AND schema_of_variant({x}) = 'BIGINT' THEN try_variant_get({x}, '$', 'bigint') END)"
@@ -339,6 +363,7 @@ def typed_field(
     arr: str | None = None,
     first: str | None = None,
     depth: int = 0,
+    raw: str | None = None,
 ) -> tuple[str, list[tuple[str, str]]]:
     """SQL of the typed value of variant ``x`` under ``spec``, and its checks in mapping order.
 
@@ -346,7 +371,7 @@ def typed_field(
     typed. Missing and JSON null values give null and never fail. ``kind``, ``arr`` (see
     :func:`sql_elements`) and, for nested fields, ``first`` (see :func:`first_failing_child`)
     may name columns that already hold them. ``depth`` keeps lambda variables of nested lists
-    apart.
+    apart. ``raw`` is the column of the document's JSON text, where ``path`` starts at its top.
     """
     if kind is None:
         kind = sql_kind(x)
@@ -354,7 +379,8 @@ def typed_field(
         if spec.multi_valued:
             value, fails = _sql_multi_string(x, kind, arr or sql_elements(x, kind), depth)
         else:
-            value, fails = _sql_scalar_string(x, kind)
+            json_text = f"get_json_object({raw}, {sql_string('$' + ''.join(f'[{chr(39)}{p}{chr(39)}]' for p in path.split('.')))})" if raw else None
+            value, fails = _sql_scalar_string(x, kind, json_text)
         return value, [(path, fails)]
     if spec.declared == "long":
         value, fails = _sql_integral(x, kind, "bigint")
@@ -369,7 +395,9 @@ def typed_field(
         value, fails = _sql_date(x, kind)
         return value, [(path, fails)]
     if spec.declared == "object":
-        parts = [typed_field(c, sql_get(x, c.name), f"{path}.{c.name}", depth=depth) for c in spec.children]
+        if spec.is_open:
+            return f"(CASE WHEN {kind} = 'object' THEN {x} END)", [(path, f"({kind} IN ('string', 'number', 'boolean', 'array'))")]
+        parts = [typed_field(c, sql_get(x, c.name), f"{path}.{c.name}", depth=depth, raw=raw) for c in spec.children]
         fields = ", ".join(f"{sql_string(c.name)}, {v}" for (v, _), c in zip(parts, spec.children))
         value = f"(CASE WHEN {kind} = 'object' THEN named_struct({fields}) END)"
         checks = [(path, f"({kind} IN ('string', 'number', 'boolean', 'array'))")]
@@ -406,13 +434,15 @@ def typing_phases(
     bad: str = "bad_field",
     only_where: str | None = None,
     prefix: str = "",
+    raw: str | None = None,
 ) -> tuple[list[dict[str, Column]], list[str]]:
     """Column definitions that type documents by ``mapping``, in five dependent phases.
 
     Phase 1 extracts each top-level field's variant, phase 2 its JSON kind, phase 3 the element
     list of nested and multi-valued fields, phase 4 the first failing child check of each
     nested list, phase 5 the typed struct ``out`` and ``bad``, the first untypable path.
-    ``only_where`` (SQL) restricts the work to matching rows; others get nulls. Returns the
+    ``only_where`` (SQL) restricts the work to matching rows; others get nulls. ``raw`` names the
+    column of the documents' JSON text, which has the digits of very long integers. Returns the
     phases and the helper columns to drop afterwards. Phases of several mappings can be merged
     so that typing many topics costs five projections.
     """
@@ -441,6 +471,7 @@ def typing_phases(
             f"`{k}{i}`",
             f"`{a}{i}`" if i in listed else None,
             f"`{f}{i}`" if i in nested else None,
+            raw=raw,
         )
         values.append(f"{sql_string(spec.name)}, CAST({value} AS {spec.spark_type.simpleString()})")
         checks += field_checks
@@ -463,15 +494,16 @@ def type_documents(
     out: str | None = "doc",
     bad: str = "bad_field",
     only_where: str | None = None,
+    raw: str | None = None,
 ) -> DataFrame:
     """Add ``out`` (typed struct of the document fields) and ``bad`` (first untypable path or null).
 
-    ``only_where`` (SQL) restricts the typing to matching rows; others get nulls.
+    ``only_where`` and ``raw`` are as in :func:`typing_phases`.
     Each top-level field's variant value and JSON kind are materialised in their own
     projections first, so every typing expression reads them instead of re-extracting, and the
     generated code stays within the JVM's method size limits.
     """
-    phases, helpers = typing_phases(mapping, v, out, bad, only_where)
+    phases, helpers = typing_phases(mapping, v, out, bad, only_where, raw=raw)
     for phase in phases:
         if phase:
             df = df.withColumns(phase)

@@ -97,7 +97,7 @@ class IngestJob:
         df = classify(messages.where(F.col("topic") == self.topic), {self.topic: self.contract})
         df = df.withColumn("id_text", F.expr(f"CASE WHEN outcome = 'accepted' THEN {id_text_sql(self.mapping.id_field)} END"))
         df = df.withColumn("_id", document_id(F.col("id_text"), F.col("topic"), F.col("partition"), F.col("offset")))
-        df = type_documents(df, self.mapping, only_where="outcome = 'accepted'")
+        df = type_documents(df, self.mapping, only_where="outcome = 'accepted'", raw="payload")
         clock = F.lit(clock_ms).cast("bigint") if clock_ms is not None else F.unix_millis(F.current_timestamp())
         untypable = F.col("bad_field").isNotNull()
         reason = F.when(untypable, F.lit("untypable")).otherwise(F.col("reason"))

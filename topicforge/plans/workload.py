@@ -180,6 +180,7 @@ class Workload:
                 bad=f"__bad{i}",
                 only_where=f"{accepted} AND topic = {sql_string(t)}",
                 prefix=f"t{i}",
+                raw="payload",
             )
             for acc, phase in zip(merged, phases):
                 acc.update(phase)
@@ -191,7 +192,7 @@ class Workload:
         df = df.drop(*helpers)
         return df.withColumn("bad_field", F.coalesce(*[F.col(n) for n in names])).drop(*names)
 
-    def typed_columns(self, df: DataFrame, key: str, out: str, bad: str, guard: str = "") -> DataFrame:
+    def typed_columns(self, df: DataFrame, key: str, out: str, bad: str, guard: str = "", raw: str | None = None) -> DataFrame:
         """Type parsed documents ``v`` of every indexed topic in one pass.
 
         Row ``r`` is typed by the mapping of topic ``r[key]``; the typed struct goes to column
@@ -204,7 +205,7 @@ class Workload:
         for i, t in enumerate(self.topics):
             where = f"{key} = {sql_string(t)}" + (f" AND {guard}" if guard else "")
             phases, extra = typing_phases(
-                self.mapping(t), out=f"{out}{i}", bad=f"__{out}bad{i}", only_where=where, prefix=f"{out}{i}"
+                self.mapping(t), out=f"{out}{i}", bad=f"__{out}bad{i}", only_where=where, prefix=f"{out}{i}", raw=raw
             )
             for acc, phase in zip(merged, phases):
                 acc.update(phase)
@@ -219,7 +220,7 @@ class Workload:
     def current_all(self) -> DataFrame:
         """Current documents of every index in one pass: topic, _id and ``doc{i}`` per topic."""
         df = self.accepted_all().where(F.col("topic").isin(*self.topics))
-        df = self.typed_columns(df, "topic", "doc", "bad_field")
+        df = self.typed_columns(df, "topic", "doc", "bad_field", raw="payload")
         docs = [f"doc{i}" for i in range(len(self.topics))]
         df = df.where(F.col("bad_field").isNull()).select(*POSITION, "timestamp", "_id", *docs)
         return latest_per_key(df, ["topic", "_id"]).select("topic", "_id", *docs)
@@ -230,7 +231,7 @@ class Workload:
 
     def typed(self, topic: str) -> DataFrame:
         """Accepted rows of ``topic`` with ``doc`` (typed by its mapping) and ``bad_field``."""
-        return type_documents(self.accepted(topic), self.mapping(topic))
+        return type_documents(self.accepted(topic), self.mapping(topic), raw="payload")
 
     def changes(self, topic: str) -> DataFrame:
         """The change log of ``topic``: accepted, typable rows with position, timestamp, _id and doc."""
