@@ -84,9 +84,9 @@ def approx_distinct_ids(w: Workload) -> DataFrame:
     )
 
 
-def reject_quarantine(w: Workload) -> DataFrame:
-    """Every rejected message, and every accepted one its mapping cannot type, with its reason."""
-    df = w.typability().where((F.col("outcome") != "accepted") | F.col("bad_field").isNotNull())
+def rejected(checked: DataFrame) -> DataFrame:
+    """The rejected rows of :meth:`Workload.typability`, each message once, with its payload and reason."""
+    df = checked.where((F.col("outcome") != "accepted") | F.col("bad_field").isNotNull())
     untypable = F.col("outcome") == "accepted"
     return df.select(
         *POSITION,
@@ -97,6 +97,11 @@ def reject_quarantine(w: Workload) -> DataFrame:
     ).distinct()
 
 
+def reject_quarantine(w: Workload) -> DataFrame:
+    """Every rejected message, and every accepted one its mapping cannot type, with its reason."""
+    return rejected(w.typability())
+
+
 def keep_rejects(w: Workload, table: str | None = None) -> DataFrame:
     """Add the rejected messages to the reject ``table`` (a new one by default), each once; returns it."""
     return append_new(reject_quarantine(w), table or new_folder(w, "rejects"), POSITION)
@@ -200,16 +205,21 @@ def table_as_of(w: Workload, as_of: datetime = AS_OF_DEFAULT) -> DataFrame:
 
 
 def merge_into_stored_index(w: Workload, target: str | None = None, version: int = 1) -> DataFrame:
-    """Upsert every accepted typable message into the stored snapshot; one row per stored or new id.
+    """Upsert every accepted typable message into the stored snapshot; one row per stored or new id."""
+    return merged_documents(w, target, version).drop("timestamp", "source")
+
 
-    The merged index, with each document's JSON as ``source``, is written as ``version`` under
-    ``target`` (a new folder by default); the snapshot stays as it is.
+def merged_documents(w: Workload, target: str | None = None, version: int = 1) -> DataFrame:
+    """The merged index with each document's JSON as ``source`` and the time of its message.
+
+    It is written as ``version`` under ``target`` (a new folder by default); the snapshot stays as it is.
     """
     target = target or new_folder(w, "merged")
-    log = w.indexed().where(F.col("bad_field").isNull()).select(*POSITION, "timestamp", "_id", F.to_json("v").alias("source"))
+    source = F.get_json_object("payload", "$").alias("source")
+    log = w.indexed().where(F.col("bad_field").isNull()).select(*POSITION, "timestamp", "_id", source)
     log.write.mode("overwrite").parquet(f"{target}/changes/version={version}")
     log = w.spark.read.parquet(f"{target}/changes/version={version}")
-    touched = latest_keys_with_versions(log.drop("source"), ["topic", "_id"]).drop("timestamp")
+    touched = latest_keys_with_versions(log.drop("source"), ["topic", "_id"])
     content = log.join(touched.select(*POSITION), POSITION, "left_semi").groupBy(*POSITION).agg(F.first("source").alias("source"))
     touched = touched.join(content, POSITION).withColumns({"index_name": F.col("topic"), "doc_id": F.col("_id")})
     stored = w.table("stored_docs").groupBy("index_name", "doc_id", F.col("version").alias("stored_version")).agg(
@@ -220,11 +230,12 @@ def merge_into_stored_index(w: Workload, target: str | None = None, version: int
         "doc_id",
         F.when(F.col("topic").isNotNull(), F.lit("message")).otherwise(F.lit("stored")).alias("origin"),
         *POSITION,
+        "timestamp",
         (F.coalesce("stored_version", F.lit(0)) + F.coalesce("versions", F.lit(0))).alias("version"),
         F.when(F.col("topic").isNotNull(), F.col("source")).otherwise(F.col("stored_source")).alias("source"),
     )
     merged.write.mode("errorifexists").parquet(f"{target}/index/v{version}")
-    return w.spark.read.parquet(f"{target}/index/v{version}").drop("source")
+    return w.spark.read.parquet(f"{target}/index/v{version}")
 
 
 def redundant_writes(w: Workload) -> DataFrame:

@@ -33,6 +33,7 @@ from topicforge.operators.upsert import latest_per_key
 from topicforge.operators.validate import POSITION, classify
 from topicforge.plans.workload import batch_id, id_text_sql
 from topicforge.functions.ids import document_id
+from topicforge.functions.payload import parse_json
 from topicforge.session import configure
 
 SEED_EPOCH = -1
@@ -144,6 +145,34 @@ class IngestJob:
         finally:
             self._delete(staged)
 
+    def load_documents(self, documents: DataFrame, epoch: int = 0) -> None:
+        """Write stored documents, typed anew by this job's mapping, as one epoch of the change log.
+
+        ``documents`` holds ``doc_id``, the document's JSON as ``source``, and the partition, offset and
+        timestamp of its message, which are null where there is none. Those that the mapping cannot type
+        go to the table ``untypable`` with the first path that fails. Later epochs continue from here.
+        """
+        self.ensure_table()
+        staged = self.path(f"_staged/{uuid.uuid4().hex}")
+        try:
+            rows = documents.withColumnRenamed("doc_id", "_id").withColumn("v", parse_json(F.col("source")))
+            typed = type_documents(rows, self.mapping, raw="source")
+            source = F.when(F.col("bad_field").isNotNull(), F.col("source")).alias("source")
+            typed.select("_id", "partition", "offset", "timestamp", "bad_field", source, "doc").write.parquet(staged)
+            rows = self.spark.read.parquet(staged)
+            lineage = {
+                "processed_time": F.unix_millis(F.current_timestamp()),
+                "batch_id": batch_id(F.lit(self.topic), F.coalesce("partition", F.lit(-1)), epoch),
+                "_source_topic": F.lit(self.topic),
+                "topic": F.lit(self.topic),
+            }
+            changes = rows.where(F.col("bad_field").isNull()).select("_id", "doc.*", "partition", "offset", "timestamp").withColumns(lineage)
+            changes.write.mode("overwrite").parquet(self.path(f"changes/epoch={epoch}"))
+            untypable = rows.where(F.col("bad_field").isNotNull()).select("_id", "partition", "offset", "bad_field", "source")
+            untypable.write.mode("overwrite").parquet(self.path(f"untypable/epoch={epoch}"))
+        finally:
+            self._delete(staged)
+
     def _delete(self, own: str) -> None:
         """Delete a folder that this job made for the running call."""
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(own)
@@ -257,12 +286,24 @@ def ensure_all_tables(w, target: str) -> dict[str, bool]:
     return created
 
 
+def side_by_side(spark: SparkSession, run, topics) -> None:
+    """Call ``run`` for every topic at the same time, so that small ones do not leave the cluster idle.
+
+    One that fails does not stop the others; its error is raised once all are done.
+    """
+    topics = list(topics)
+    with ThreadPoolExecutor(max(1, len(topics))) as pool:
+        found = [pool.submit(inheritable_thread_target(spark)(run), topic) for topic in topics]
+    for future in found:
+        future.result()
+
+
 def ingest_all(w, target: str, epoch: int = 0, messages: DataFrame | None = None) -> dict[str, IngestJob]:
     """Run the ingest of every topic that has a contract and a mapping into its own index.
 
     Each index gets its own change log, reject table, metrics and checkpoint folder under
-    ``target``; re-running an epoch replaces that epoch's output. The topics run side by side, so
-    small ones do not leave the cluster idle. ``messages`` stands for the workload's own.
+    ``target``; re-running an epoch replaces that epoch's output. ``messages`` stands for the
+    workload's own.
     """
     w.require_indexes()
     jobs = {t: IngestJob(w.spark, t, w.contracts[t], w.mapping(t), target) for t in w.topics}
@@ -271,6 +312,5 @@ def ingest_all(w, target: str, epoch: int = 0, messages: DataFrame | None = None
         rows = w.messages(topic) if messages is None else messages
         jobs[topic].write_epoch(rows, epoch)
 
-    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
-        list(pool.map(inheritable_thread_target(w.spark)(run), jobs))
+    side_by_side(w.spark, run, jobs)
     return jobs

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicforge.plans import batches, bulk, documents, offsets, schemas, search, streams, validation
+from topicforge.plans import batches, bulk, documents, generations, offsets, relations, schemas, search, streams, validation
 from topicforge.plans.workload import Workload
 
 
@@ -371,3 +371,28 @@ def batch_range_search(spark: SparkSession, root: str) -> DataFrame:
 def redundant_writes(spark: SparkSession, root: str) -> DataFrame:
     """See :func:`topicforge.plans.documents.redundant_writes`."""
     return documents.redundant_writes(Workload(spark, root))
+
+
+def reindex_with_next_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """See :func:`topicforge.plans.generations.reindex_with_next_mapping`."""
+    return generations.reindex_with_next_mapping(Workload(spark, root))
+
+
+def reject_replay(spark: SparkSession, root: str) -> DataFrame:
+    """See :func:`topicforge.plans.generations.reject_replay`."""
+    return generations.reject_replay(Workload(spark, root))
+
+
+def employee_reporting_lines(spark: SparkSession, root: str) -> DataFrame:
+    """See :func:`topicforge.plans.relations.employee_reporting_lines`."""
+    return relations.employee_reporting_lines(Workload(spark, root))
+
+
+def dangling_references(spark: SparkSession, root: str) -> DataFrame:
+    """See :func:`topicforge.plans.relations.dangling_references`."""
+    return relations.dangling_references(Workload(spark, root))
+
+
+def build_order_line_index(spark: SparkSession, root: str) -> DataFrame:
+    """See :func:`topicforge.plans.relations.build_order_line_index`."""
+    return relations.build_order_line_index(Workload(spark, root))

@@ -70,18 +70,23 @@ def stamp_lineage(df: DataFrame, run_id: int = 0) -> DataFrame:
 class Workload:
     """The tables of one ingestion workload and the stages derived from them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, contracts: str = "field_contracts", mappings: str = "index_mappings"):
         self.spark = configure(spark)
         self.root = root
+        self._contracts_table, self._mappings_table = contracts, mappings
+
+    def next_generation(self) -> Workload:
+        """The same tables under the contracts and mappings that are about to replace the present ones."""
+        return Workload(self.spark, self.root, "next_field_contracts", "next_index_mappings")
 
     # -- configuration --------------------------------------------------------------------
     @cached_property
     def contracts(self) -> dict[str, Contract]:
-        return load_contracts(tables.field_contracts(self.spark, self.root))
+        return load_contracts(self.table(self._contracts_table))
 
     @cached_property
     def _mappings(self) -> tuple[dict[str, Mapping], dict[str, UnsupportedMapping]]:
-        return load_mappings(tables.index_mappings(self.spark, self.root))
+        return load_mappings(self.table(self._mappings_table))
 
     @property
     def mappings(self) -> dict[str, Mapping]:
@@ -120,12 +125,12 @@ class Workload:
         return df if topic is None else df.where(F.col("topic") == topic)
 
     # -- stages ---------------------------------------------------------------------------
-    def classified(self, topic: str | None = None) -> DataFrame:
-        """Every message row (copies included) with its validation columns."""
+    def classified(self, topic: str | None = None, messages: DataFrame | None = None) -> DataFrame:
+        """Every message row (copies included) with its validation columns; ``messages`` stands for the workload's own."""
         contracts = self.contracts
         if topic is not None:
             contracts = {topic: contracts[topic]} if topic in contracts else {}
-        return classify(tables.spread(self.messages(topic)), contracts)
+        return classify(tables.spread(self.messages(topic)) if messages is None else messages, contracts)
 
     def outcomes(self) -> DataFrame:
         """One row per distinct position: topic, partition, offset, timestamp, outcome, reason, detail."""
@@ -148,7 +153,7 @@ class Workload:
             "_id", document_id(F.col("id_text"), F.col("topic"), F.col("partition"), F.col("offset"))
         )
 
-    def typability(self) -> DataFrame:
+    def typability(self, messages: DataFrame | None = None) -> DataFrame:
         """Every message row with its outcome and, for accepted rows of a topic with an index,
         ``_id`` and ``bad_field`` (the first path its mapping cannot type; null when typable).
 
@@ -156,7 +161,7 @@ class Workload:
         projections, guarded by the topic and the accepted outcome, and ``bad_field`` takes the
         first non-null result. Rejected rows keep null ``_id`` and ``bad_field``.
         """
-        df = self.classified()
+        df = self.classified(messages=messages)
         per_topic = {t: id_text_sql(self.id_field(t)) for t in self.contracts}
         accepted = "outcome = 'accepted'"
         df = df.withColumn(
