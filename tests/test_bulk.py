@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import json
 import os
+from collections import Counter
 
 import pytest
+from conftest import MEDIUM
+from plain import Plain
 
+from topicforge.plans import bulk
+from topicforge.plans.workload import Workload
 from topicforge.sinks import BulkRequestFailed, FileTransport, bulk_write, send_with_retry
 
 
 class Flaky:
     """Fails the first ``failures`` requests, then accepts every item."""
 
-    def __init__(self, failures: int):
-        self.failures = failures
+    def __init__(self, failures: int, error=ConnectionError):
+        self.failures, self.error = failures, error
         self.calls = 0
 
     def send(self, index, body):
         self.calls += 1
         if self.calls <= self.failures:
-            raise ConnectionError("made-up outage for the test")
+            raise self.error("made-up outage for the test")
         return [True] * (body.count("\n") // 2)
 
 
@@ -30,6 +36,16 @@ def test_two_failures_then_success():
     assert waits == [1.0, 2.0] and t.calls == 3
 
 
+def test_errors_of_a_client_library_are_retried():
+    class ClientError(Exception):
+        pass
+
+    assert send_with_retry(Flaky(1, ClientError), "idx", "a\nb\n", 3, 0.0) == 2
+    with pytest.raises(BulkRequestFailed) as failure:
+        send_with_retry(Flaky(3, ClientError), "idx", "a\nb\n", 3, 0.0)
+    assert isinstance(failure.value.__cause__, ClientError)
+
+
 def test_three_failures_raise():
     waits = []
     with pytest.raises(BulkRequestFailed):
@@ -62,6 +78,48 @@ def test_partition_writer_sends_one_request_per_batch(spark, tmp_path):
     assert len(result) == 3 * 5 and all(r.ok and r.attempts == 1 for r in result)
     assert sorted(r.items for r in result if r.partition == 0) == [3, 5, 5, 5, 5]
     files = os.listdir(os.path.join(folder, "t"))
-    assert len(files) == 15
+    assert 1 <= len(files) <= 8  # one per task, whatever the number of requests
     total_lines = sum(open(os.path.join(folder, "t", f)).read().count("\n") for f in files)
     assert total_lines == 2 * 69
+
+
+def requests(folder):
+    """Action and document of every line pair under ``folder``."""
+    lines = [line for path in sorted(folder.glob("*/*.ndjson")) for line in path.read_text().splitlines()]
+    return [(json.loads(a)["index"], json.loads(d)) for a, d in zip(lines[::2], lines[1::2], strict=True)]
+
+
+def test_requests_are_sent_once_to_the_named_folder(spark, tmp_path):
+    w, before = Workload(spark, MEDIUM), set(os.listdir("."))
+    for folder in (str(tmp_path / "a"), f"file:{tmp_path}/b"):
+        sent = bulk.bulk_write_with_retry(w, folder)
+        assert sent.count() == len(sent.collect())
+    plain = Plain(spark, MEDIUM)
+    for found in (requests(tmp_path / "a"), requests(tmp_path / "b")):
+        want = Counter((topic, key) for (topic, key), rows in plain.versions.items() for _ in rows)
+        assert Counter((a["_index"], a["_id"]) for a, _ in found) == want
+    assert set(os.listdir(".")) == before
+
+
+def test_failed_writes_are_sent_again_in_their_current_version(spark, tmp_path):
+    last = {}
+    rows = [r for r in spark.read.parquet(f"{MEDIUM}/bulk_responses.parquet").collect() if r.item_no is not None and r.doc_id is not None]
+    for r in rows:
+        key, place = (r.index_name, r.doc_id), (r.sent_at, r.request_id)
+        last[key] = max(last.get(key, place), place)
+    want, plain = {}, Plain(spark, MEDIUM)
+    stored = {(r.index_name, r.doc_id): json.loads(r.source) for r in spark.read.parquet(f"{MEDIUM}/stored_docs.parquet").collect()}
+    by_write = {}
+    for r in rows:
+        by_write.setdefault((r.index_name, r.doc_id, r.request_id), []).append(r)
+    for (index, doc), (_, request) in last.items():
+        own = by_write[index, doc, request]
+        own = [r for r in own if r.item_no == max(o.item_no for o in own)]
+        if not any(r.status in (200, 201) and r.error_type is None for r in own):
+            now = plain.current.get((index, doc))
+            origin = ("message", *now[:2]) if now else ("stored" if (index, doc) in stored else None, None, None)
+            want[index, doc] = (request, sorted({r.error_type for r in own if r.error_type}), *origin)
+    got = bulk.resend_failed_writes(Workload(spark, MEDIUM), str(tmp_path))
+    assert want and {(r.index_name, r.doc_id): tuple(r)[2:] for r in got.collect()} == want
+    sent = {(a["_index"], a["_id"]): d for a, d in requests(tmp_path / "requests")}
+    assert sent == {key: plain.current[key][3] if row[2] == "message" else stored[key] for key, row in want.items() if row[2]}

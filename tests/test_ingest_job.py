@@ -109,4 +109,4 @@ def test_starting_offsets_resume_after_last_commit(spark):
         [(1, "countries", 0, 10, when), (2, "countries", 0, 25, when), (3, "countries", 1, 4, when), (4, "flowers", 0, 9, when)],
         "commit_id bigint, topic string, partition int, next_offset bigint, committed_at timestamp",
     )
-    assert js.loads(starting_offsets(commits, "countries")) == {"countries": {"0": 25, "1": 4}}
+    assert js.loads(starting_offsets(commits, "countries", range(2))) == {"countries": {"0": 25, "1": 4}}

@@ -5,12 +5,16 @@ from __future__ import annotations
 
 import json
 
-from conftest import MESSAGE_SCHEMA, message
+import pytest
+from conftest import MEDIUM, MESSAGE_SCHEMA, message
+from plain import Plain
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from topicforge.plans import queries
+from topicforge.plans import documents, queries, streams
+from topicforge.plans.ingest import IngestJob
 from topicforge.plans.workload import Workload
-from topicforge.sources.topic import file_stream
+from topicforge.sources.topic import file_stream, starting_offsets
 from topicforge.streaming.counters import minute_deltas, outcome_deltas, run_counter
 
 
@@ -61,3 +65,54 @@ def test_rate_per_minute_counts_late_messages(spark, make_tables):
         .collect()
     }
     assert got == expected
+
+
+def test_one_subscription_keeps_all_indexes(spark):
+    plain = Plain(spark, MEDIUM)
+    got = {(r.index_name, r._id): tuple(r)[2:] for r in queries.stream_ingest_all_topics(spark, MEDIUM).collect()}
+    assert got == {(t, key): (t, *plain.current[t, key][:2], len(rows)) for (t, key), rows in plain.versions.items()}
+
+
+def test_an_index_that_fails_holds_up_no_other_and_catches_up(spark, make_tables, tmp_path, monkeypatch):
+    data = rows()
+    w, target = Workload(spark, make_tables([r for r in data if r[2] < 15])), str(tmp_path / "indexes")
+    write, broken = IngestJob.write_epoch, ["countries"]
+
+    def failing(job, *args, **kwargs):
+        if job.topic in broken:
+            raise OSError("made-up fault of one index for the test")
+        write(job, *args, **kwargs)
+
+    monkeypatch.setattr(IngestJob, "write_epoch", failing)
+    with pytest.raises(StreamingQueryException):
+        streams.stream_ingest_all(w, target)
+    broken.clear()
+    late = [r for r in data if r[2] >= 15] + data[:4]  # with replayed copies
+    spark.createDataFrame(late, MESSAGE_SCHEMA).write.mode("append").parquet(f"{w.root}/messages.parquet")
+    for _ in range(2):  # the second call finds nothing new
+        counts = {r.index_name: tuple(r)[1:] for r in documents.ingest_all_topics(w, target).collect()}
+        received = {t: sum(r[0] == t for r in data) for t in ("countries", "flowers")}
+        assert {t: c[0] for t, c in counts.items() if c[0]} == received
+        job = IngestJob(spark, "countries", w.contracts["countries"], w.mapping("countries"), target)
+        same = ["_id", "name", "capital", "population", "_source_topic"]
+        assert sorted(job.current().select(same).collect()) == sorted(w.current("countries").select(same).collect())
+
+
+def test_a_topic_without_an_index_is_an_error(spark, make_tables):
+    w = Workload(spark, make_tables([message("strangers", 0, 0, "{}")]))
+    with pytest.raises(ValueError, match="strangers"):
+        streams.stream_ingest_all(w)
+
+
+def test_ingest_of_one_topic_continues_in_its_index(spark, make_tables, tmp_path):
+    data = rows()
+    w = Workload(spark, make_tables([r for r in data if r[2] < 15]))
+    first = documents.ingest(w, "countries", str(tmp_path / "one")).count()
+    spark.createDataFrame([r for r in data if r[2] >= 10], MESSAGE_SCHEMA).write.mode("append").parquet(f"{w.root}/messages.parquet")
+    for _ in range(2):
+        assert documents.ingest(w, "countries", str(tmp_path / "one")).count() == w.current("countries").count() > first
+
+
+def test_starting_offsets_name_every_partition(spark):
+    commits = spark.createDataFrame([("a", 0, 5), ("a", 0, 9), ("a", 3, 1), ("b", 1, 7)], "topic string, partition int, next_offset bigint")
+    assert json.loads(starting_offsets(commits, "a", range(3))) == {"a": {"0": 9, "1": -2, "2": -2, "3": 1}}

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from topicforge.operators.upsert import latest_keys_with_versions, latest_per_key, version_counts
 from topicforge.operators.validate import POSITION
-from topicforge.plans.ingest import OUTCOME_COUNTS, IngestJob, ingest_all
-from topicforge.plans.streams import new_folder
+from topicforge.plans.ingest import OUTCOME_COUNTS, ingest_all
+from topicforge.plans.streams import new_folder, stream_ingest, stream_ingest_all
 from topicforge.plans.workload import Workload
 from topicforge.sources.tables import append_new
 
@@ -26,14 +26,14 @@ def document_ids(w: Workload) -> DataFrame:
     return df.distinct()
 
 
-def ingest(w: Workload, topic: str) -> DataFrame:
-    """Run the ingest of ``topic`` into a new folder and return its index table.
+def ingest(w: Workload, topic: str, target: str | None = None) -> DataFrame:
+    """Ingest ``topic`` into its index under ``target`` (a new folder by default) and return the index table.
 
-    The job also leaves there the change log, the quarantined messages and the outcome counts.
+    The job keeps its change log, the quarantined messages, the outcome counts and its checkpoint there. A
+    later call with the same folder continues from that checkpoint with what has arrived since; one
+    that was interrupted is made good without losing or doubling documents.
     """
-    job = IngestJob(w.spark, topic, w.contracts[topic], w.mapping(topic), new_folder(w, f"ingest_{topic}"))
-    job.write_epoch(w.messages(topic), epoch=0)
-    return job.current()
+    return stream_ingest(w, topic, target).current()
 
 
 def latest_per_id(w: Workload) -> DataFrame:
@@ -141,14 +141,14 @@ def _per_index(w: Workload, parts: list[DataFrame]) -> DataFrame:
     return indexes.join(reduce(DataFrame.unionByName, parts), "index_name", "left").fillna(0)
 
 
-def ingest_all_topics(w: Workload) -> DataFrame:
+def ingest_all_topics(w: Workload, target: str | None = None) -> DataFrame:
     """Ingest every topic into its own index table; outcome counts and current documents of each.
 
-    The tables are written to a new folder. A topic without a contract or a loadable mapping is
-    an error.
+    The tables are kept under ``target`` (a new folder by default), where a later call continues. A topic
+    without a contract or a loadable mapping is an error.
     """
-    jobs = ingest_all(w, new_folder(w, "ingest_all"))
-    counts = [job.metrics().withColumnRenamed("topic", "index_name") for job in jobs.values()]
+    jobs = stream_ingest_all(w, target)
+    counts = [job.counts().withColumn("index_name", F.lit(topic)) for topic, job in jobs.items()]
     documents = [
         job.current().agg(F.count(F.lit(1)).alias("documents")).withColumn("index_name", F.lit(topic))
         for topic, job in jobs.items()

@@ -233,6 +233,19 @@ class IngestJob:
         m = self.spark.read.parquet(self.path("metrics"))
         return m.groupBy("topic").agg(*[F.sum(c).alias(c) for c in OUTCOME_COUNTS])
 
+    def counts(self) -> DataFrame:
+        """Outcome counts over all epochs, each message once even if it was replayed in a later one."""
+        kept = self.changes().select(*POSITION, F.lit(None).cast("string").alias("reason"))
+        rows = kept.unionByName(self.rejects().select(*POSITION, "reason")).distinct()
+        reason = F.col("reason")
+        return rows.agg(
+            F.count(F.lit(1)).alias("received"),
+            F.count_if(reason.isNull() | (reason == "untypable")).alias("accepted"),
+            F.count_if(reason == "invalid_json").alias("invalid_json"),
+            F.count_if(reason.isin("unknown_field", "invalid_field")).alias("invalid_schema"),
+            F.count_if(reason == "untypable").alias("untypable"),
+        )
+
     def compact(self, version: int) -> str:
         """Write a compacted snapshot of the change log to a new folder and return its path.
 

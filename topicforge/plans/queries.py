@@ -396,3 +396,13 @@ def dangling_references(spark: SparkSession, root: str) -> DataFrame:
 def build_order_line_index(spark: SparkSession, root: str) -> DataFrame:
     """See :func:`topicforge.plans.relations.build_order_line_index`."""
     return relations.build_order_line_index(Workload(spark, root))
+
+
+def stream_ingest_all_topics(spark: SparkSession, root: str) -> DataFrame:
+    """See :func:`topicforge.plans.streams.stream_ingest_all_topics`."""
+    return streams.stream_ingest_all_topics(Workload(spark, root))
+
+
+def resend_failed_writes(spark: SparkSession, root: str) -> DataFrame:
+    """See :func:`topicforge.plans.bulk.resend_failed_writes`."""
+    return bulk.resend_failed_writes(Workload(spark, root))

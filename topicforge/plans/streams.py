@@ -9,15 +9,18 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from functools import reduce
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicforge.operators.validate import classify
+from topicforge.operators.upsert import latest_keys_with_versions
+from topicforge.operators.validate import POSITION, classify
 from topicforge.plans.ingest import IngestJob
 from topicforge.plans.workload import Workload
 from topicforge.session import work_root
-from topicforge.sources.topic import file_stream
+from topicforge.sources.topic import MESSAGE_SCHEMA, file_stream
 from topicforge.streaming.batches import OUTPUT_SCHEMA, live_batches
 from topicforge.streaming.counters import minute_deltas, outcome_deltas, run_counter
 
@@ -43,6 +46,44 @@ def stream_ingest_countries(w: Workload) -> DataFrame:
     return stream_ingest(w, "countries").current()
 
 
+def stream_ingest_all(w: Workload, target: str | None = None, files_per_trigger: int | None = None) -> dict[str, IngestJob]:
+    """Ingest all topics from one subscription, each into its own index under ``target``; returns the jobs.
+
+    The subscription lands every message once, in a folder per topic, and commits to its own checkpoint.
+    Each index reads on from there by a stream and checkpoint of its own, so one that stops or fails
+    changes no other, and a later call continues all of them where they were. It returns once the input is
+    exhausted. A topic without a contract or a loadable mapping is an error, as is a failed index.
+    """
+    target = target or new_folder(w, "ingest_all")
+    landed = os.path.join(target, "_landed")
+    writer = file_stream(w.spark, messages_path(w), files_per_trigger).writeStream.format("parquet").partitionBy("topic")
+    writer = writer.option("path", landed).option("checkpointLocation", os.path.join(target, "_subscription"))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    w.require_indexes(w.spark.read.schema(MESSAGE_SCHEMA).parquet(landed))
+
+    jobs = {t: IngestJob(w.spark, t, w.contracts[t], w.mapping(t), target) for t in w.topics}
+    queries = []
+    for topic, job in jobs.items():
+        stream = w.spark.readStream.schema(MESSAGE_SCHEMA).parquet(landed)
+        queries.append(job.start_stream(stream.where(F.col("topic") == topic)))
+    failures = []
+    for query in queries:
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as e:
+            failures.append(e)
+    if failures:
+        raise failures[0]
+    return jobs
+
+
+def stream_ingest_all_topics(w: Workload) -> DataFrame:
+    """The message behind every current document of all indexes, as the streaming ingest keeps them."""
+    keys = [job.changes().select(*POSITION, "timestamp", "_id") for job in stream_ingest_all(w).values()]
+    latest = latest_keys_with_versions(reduce(DataFrame.unionByName, keys), ["topic", "_id"])
+    return latest.select(F.col("topic").alias("index_name"), "_id", F.col("topic").alias("_source_topic"), "partition", "offset", "versions")
+
+
 def stream_validation_counts(w: Workload) -> DataFrame:
     """Running outcome counters per topic, exact under replayed copies and restarts."""
     base = new_folder(w, "validation_counts")

@@ -101,9 +101,10 @@ class Workload:
         """Topics that have both a contract and a loadable mapping, i.e. an index to write."""
         return [t for t in self.contracts if t in self.mappings]
 
-    def require_indexes(self) -> None:
-        """Raise if a topic of the messages has no index to go to."""
-        missing = {r.topic for r in self.messages().select("topic").distinct().collect()} - set(self.topics)
+    def require_indexes(self, messages: DataFrame | None = None) -> None:
+        """Raise if a topic of ``messages`` (by default the workload's own) has no index to go to."""
+        messages = self.messages() if messages is None else messages
+        missing = {r.topic for r in messages.select("topic").distinct().collect()} - set(self.topics)
         if missing:
             raise ValueError(f"no contract or no loadable mapping for topics: {', '.join(sorted(missing))}")
 

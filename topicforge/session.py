@@ -57,6 +57,14 @@ def work_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI that names its store, also for a plain path or one like ``file:/folder``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = store.makeQualified(hpath).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and cut from its lineage, in the shared checkpoint folder."""
     work_root(df.sparkSession)

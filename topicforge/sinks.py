@@ -8,7 +8,7 @@ are never dropped silently. Writes are keyed by ``_id``, so a task retried by Sp
 documents already written without changing the index.
 
 A transport is any object with ``send(index, body) -> list[bool]`` (one success flag per
-item). It is created on the executors by a picklable factory, one per partition.
+item) and, if it holds something open, ``close()``. It is created on the executors by a picklable factory, one per partition.
 """
 
 from __future__ import annotations
@@ -31,72 +31,84 @@ class BulkRequestFailed(RuntimeError):
 
 
 class FileTransport:
-    """Writes each bulk request body as one NDJSON file under ``folder`` and reports success.
+    """Writes bulk request bodies to NDJSON files under ``folder``, one file per index and task.
 
-    ``folder`` may be a local path or any URI Arrow's filesystem layer opens (for example a
-    shared object store), so executors on different machines write to the same place. Useful
-    to stage bulk files for a loader, and as the offline sink of tests and examples.
+    ``folder`` is a local path or any URI Arrow's filesystem layer opens (for example a shared
+    object store), so executors on different machines write to the same place. Useful to stage
+    bulk files for a loader, and as the offline sink of tests and examples.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
-        self._fs = None
-        self._made: set[str] = set()
+        self._files: dict[str, object] = {}
 
     def send(self, index: str, body: str) -> list[bool]:
         from pyarrow import fs
 
-        if self._fs is None:
-            uri = self.folder if "://" in self.folder else os.path.abspath(self.folder)
-            self._fs, self._root = fs.FileSystem.from_uri(uri)
-        target = f"{self._root.rstrip('/')}/{index}"
-        if target not in self._made:
-            self._fs.create_dir(target, recursive=True)
-            self._made.add(target)
-        with self._fs.open_output_stream(f"{target}/{uuid.uuid4().hex}.ndjson") as out:
-            out.write(body.encode("utf-8"))
+        if index not in self._files:
+            store, root = fs.FileSystem.from_uri(self.folder if "://" in self.folder else os.path.abspath(self.folder))
+            store.create_dir(f"{root.rstrip('/')}/{index}", recursive=True)
+            self._files[index] = store.open_output_stream(f"{root.rstrip('/')}/{index}/{uuid.uuid4().hex}.ndjson")
+        self._files[index].write(body.encode("utf-8"))
         return [True] * (body.count("\n") // 2)
 
+    def close(self) -> None:
+        for file in self._files.values():
+            file.close()
+        self._files = {}
+
 
 def send_with_retry(
     transport, index: str, body: str, max_attempts: int, backoff_s: float, sleep: Callable[[float], None] = time.sleep
 ) -> int:
-    """Send one request; returns the attempts used or raises :class:`BulkRequestFailed`."""
+    """Send one request; returns the attempts used or raises :class:`BulkRequestFailed`.
+
+    An attempt fails if any item fails or the transport raises, whatever its client library raises.
+    """
     if max_attempts < 1:
         raise ValueError("max_attempts must be at least 1")
+    error = None
     for attempt in range(1, max_attempts + 1):
         try:
             if all(transport.send(index, body)):
                 return attempt
-        except (OSError, ConnectionError, TimeoutError):
-            pass
+        except Exception as e:
+            error = e
         if attempt < max_attempts:
             sleep(backoff_s * attempt)
-    raise BulkRequestFailed(f"bulk request to {index!r} failed after {max_attempts} attempts")
+    raise BulkRequestFailed(f"bulk request to {index!r} failed after {max_attempts} attempts") from error
 
 
 def write_partitions(make_transport: Callable[[], object], max_attempts: int, backoff_s: float):
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = make_transport()
-        pending: pd.DataFrame | None = None
-        for pdf in batches:
-            pending = pdf if pending is None else pd.concat([pending, pdf], ignore_index=True)
-            # Send every complete request; the last one may continue in the next Arrow batch.
-            keys = pending[["topic", "partition", "batch_no"]].drop_duplicates()
-            if len(keys) <= 1:
-                continue
-            last = tuple(keys.iloc[-1])
-            done_mask = ~(
-                (pending["topic"] == last[0]) & (pending["partition"] == last[1]) & (pending["batch_no"] == last[2])
-            )
-            yield _send_groups(pending[done_mask], transport, max_attempts, backoff_s)
-            pending = pending[~done_mask]
-        if pending is not None and len(pending):
-            yield _send_groups(pending, transport, max_attempts, backoff_s)
+        try:
+            yield from send_batches(batches, transport, max_attempts, backoff_s)
+        finally:
+            if hasattr(transport, "close"):
+                transport.close()
 
     return fn
 
 
+def send_batches(batches: Iterator[pd.DataFrame], transport, max_attempts: int, backoff_s: float) -> Iterator[pd.DataFrame]:
+    """Send every request as soon as its rows are complete; the last one may continue in the next Arrow batch."""
+    pending: pd.DataFrame | None = None
+    for pdf in batches:
+        pending = pdf if pending is None else pd.concat([pending, pdf], ignore_index=True)
+        keys = pending[["topic", "partition", "batch_no"]].drop_duplicates()
+        if len(keys) <= 1:
+            continue
+        last = tuple(keys.iloc[-1])
+        done_mask = ~(
+            (pending["topic"] == last[0]) & (pending["partition"] == last[1]) & (pending["batch_no"] == last[2])
+        )
+        yield _send_groups(pending[done_mask], transport, max_attempts, backoff_s)
+        pending = pending[~done_mask]
+    if pending is not None and len(pending):
+        yield _send_groups(pending, transport, max_attempts, backoff_s)
+
+
 def _send_groups(pdf: pd.DataFrame, transport, max_attempts: int, backoff_s: float) -> pd.DataFrame:
     out = []
     for (topic, partition, batch_no), g in pdf.groupby(["topic", "partition", "batch_no"], sort=False):

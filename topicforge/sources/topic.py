@@ -7,7 +7,11 @@ as a file stream. Both give the same columns, so every transformation downstream
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicforge.session import configure
 
@@ -51,21 +55,16 @@ def file_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     return reader.parquet(path)
 
 
-def starting_offsets(commits: DataFrame, topic: str) -> str:
-    """Kafka ``startingOffsets`` JSON resuming ``topic`` after a stopped job's last commits.
+EARLIEST = -2
 
-    Per partition the resume point is the largest committed next offset; partitions without a
-    commit start from the earliest offset (-2). The commit log has one row per commit, so the
-    per-partition maxima (one row per topic partition) are small enough to read on the driver.
-    """
-    import json
 
-    from pyspark.sql import functions as F
+def starting_offsets(commits: DataFrame, topic: str, partitions: Iterable[int]) -> str:
+    """Kafka ``startingOffsets`` JSON resuming ``topic`` after a stopped job's last commits.
 
-    rows = (
-        commits.where(F.col("topic") == topic)
-        .groupBy("partition")
-        .agg(F.max("next_offset").alias("next_offset"))
-        .collect()
-    )
-    return json.dumps({topic: {str(r.partition): int(r.next_offset) for r in sorted(rows)}})
+    Kafka's source wants every one of the topic's ``partitions`` named: one with a commit resumes at the
+    largest committed next offset, any other starts at its earliest. Partitions known only from
+    commits are named too. There is one maximum per topic partition, few enough for the driver.
+    """
+    rows = commits.where(F.col("topic") == topic).groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
+    starts = {**dict.fromkeys(partitions, EARLIEST), **{r.partition: int(r.next_offset) for r in rows.collect()}}
+    return json.dumps({topic: {str(p): starts[p] for p in sorted(starts)}})
