@@ -35,6 +35,7 @@ from topicforge.plans.workload import batch_id, id_text_sql
 from topicforge.functions.ids import document_id
 from topicforge.functions.payload import parse_json
 from topicforge.session import configure
+from topicforge.sources.tables import spread
 
 SEED_EPOCH = -1
 OUTCOME_COUNTS = ["received", "accepted", "invalid_json", "invalid_schema", "untypable"]
@@ -95,7 +96,7 @@ class IngestJob:
         ``outcome``, ``reason`` and ``detail`` tell what became of a row; one that the mapping cannot
         type is accepted with the reason ``untypable``. Only rows with a reason keep their payload.
         """
-        df = classify(messages.where(F.col("topic") == self.topic), {self.topic: self.contract})
+        df = classify(spread(messages.where(F.col("topic") == self.topic)), {self.topic: self.contract})
         df = df.withColumn("id_text", F.expr(f"CASE WHEN outcome = 'accepted' THEN {id_text_sql(self.mapping.id_field)} END"))
         df = df.withColumn("_id", document_id(F.col("id_text"), F.col("topic"), F.col("partition"), F.col("offset")))
         df = type_documents(df, self.mapping, only_where="outcome = 'accepted'", raw="payload")
