@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicforge.session import saved
+
 # 2^16 consecutive offsets per bucket: each bucket window holds at most 65,536 rows.
 BUCKET_BITS = 16
 
@@ -75,3 +77,39 @@ def running_max_before(
     ).drop("__bmax")
     out = local.join(carried, [*group, "__bucket"])
     return out.withColumn(name, F.greatest("__local", "__carry")).drop("__bucket", "__local", "__carry")
+
+
+def in_ranges(df: DataFrame, *order: str) -> DataFrame:
+    """``df`` sorted into ranges of ``order`` that each fit a task, numbered by ``__range``.
+
+    For orders that are not integral. The rows are saved, so that a range keeps its rows and number.
+    """
+    return saved(df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()))
+
+
+def running_total(df: DataFrame, group: list[str], order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` up to each row of its group in ``order``, however large the group.
+
+    Each range of rows is summed on its own and continues from the totals of the ranges before it. The
+    ``group`` columns are never null.
+    """
+    ranged = in_ranges(df, *group, *order)
+    own = Window.partitionBy(*group, "__range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = ranged.groupBy(*group, "__range").agg(F.sum(value).alias("__total"))
+    earlier = Window.partitionBy(*group).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*group, "__range", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__before"))
+    joined = ranged.withColumn("__own", F.sum(value).over(own)).join(before, [*group, "__range"])
+    return joined.withColumn(name, F.col("__before") + F.col("__own")).drop("__range", "__own", "__before")
+
+
+def previous_row(df: DataFrame, group: list[str], order: list[str], columns: list[str], name: str) -> DataFrame:
+    """Add ``name``: the ``columns`` of the row before in its group by ``order``, as a struct; null for the first.
+
+    Only the first row of a range looks at the range before. The ``group`` columns are never null.
+    """
+    ranged, row = in_ranges(df, *group, *order), F.struct(*columns)
+    last = ranged.groupBy(*group, "__range").agg(F.max_by(row, F.struct(*order)).alias("__row"))
+    before = last.select(*group, "__range", F.lag("__row").over(Window.partitionBy(*group).orderBy("__range")).alias("__before"))
+    own = F.lag(row).over(Window.partitionBy(*group, "__range").orderBy(*order))
+    joined = ranged.withColumn("__own", own).join(before, [*group, "__range"])
+    return joined.withColumn(name, F.coalesce("__own", "__before")).drop("__range", "__own", "__before")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicforge.plans import batches, bulk, documents, generations, offsets, relations, schemas, search, streams, validation
+from topicforge.plans import batches, bulk, documents, generations, history, offsets, relations, schemas, search, streams, validation
 from topicforge.plans.workload import Workload
 
 
@@ -406,3 +406,13 @@ def stream_ingest_all_topics(spark: SparkSession, root: str) -> DataFrame:
 def resend_failed_writes(spark: SparkSession, root: str) -> DataFrame:
     """See :func:`topicforge.plans.bulk.resend_failed_writes`."""
     return bulk.resend_failed_writes(Workload(spark, root))
+
+
+def id_field_history(spark: SparkSession, root: str) -> DataFrame:
+    """See :func:`topicforge.plans.history.id_field_history`."""
+    return history.id_field_history(Workload(spark, root))
+
+
+def search_log_latency(spark: SparkSession, root: str) -> DataFrame:
+    """See :func:`topicforge.plans.history.search_log_latency`."""
+    return history.search_log_latency(Workload(spark, root))
