@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicforge.operators.sequence import running_total
 from topicforge.plans.workload import Workload
+from topicforge.session import saved
 
 # The runbook's search: countries with a population of 50 to 200 million, by capital.
 RUNBOOK_GTE = 50_000_000
@@ -93,167 +95,99 @@ def search_page(w: Workload, start: int = PAGE_SIZE, size: int = PAGE_SIZE) -> D
     )
 
 
-# Range buckets per search shape: documents fully inside a request's range are read only
-# through each bucket's precomputed top rows. The count adapts to the data (see
-# :func:`bucket_count`) within these limits.
-MIN_BUCKETS = 16
-MAX_BUCKETS = 4096
 SHAPE = ["index_name", "range_field", "sort_field", "descending"]
+SCALARS = ("text", "keyword", "long", "integer", "float", "double", "date")
 
 
 def _field(name: str) -> str:
     return name[: -len(".keyword")] if name.endswith(".keyword") else name
 
 
-def _sort_key(c: Column, is_string: bool, descending: bool) -> Column:
-    """One ascending-sortable struct for any sort field and order.
+def searchable_documents(w: Workload) -> DataFrame:
+    """Current documents of every index: index_name, _id and ``fields``, each single value by its field's name.
 
-    Numbers and dates go to ``num`` (negated for descending); strings go to ``str`` as they are
-    for ascending (binary order), and for descending as the hex of their bytes with every digit
-    inverted plus a terminator above all digits, which reverses binary order including
-    prefixes. Nulls stay null, so they sort last either way.
+    Numbers and dates are in ``num`` as doubles, texts in ``str``.
     """
-    if is_string:
-        text = F.translate(F.hex(c.cast("binary")), "0123456789ABCDEF", "FEDCBA9876543210")
-        encoded = F.concat(text, F.lit("G")) if descending else c
-        return F.struct(F.lit(None).cast("double").alias("num"), encoded.cast("string").alias("str"))
-    num = c.cast("double")
-    return F.struct((-num if descending else num).alias("num"), F.lit(None).cast("string").alias("str"))
 
+    def value(doc: str, spec) -> Column:
+        c = F.col(f"{doc}.{spec.name}")
+        number = spec.spark_type.simpleString() != "string"
+        return F.struct((c if number else F.lit(None)).cast("double").alias("num"), (F.lit(None) if number else c).cast("string").alias("str"))
 
-def bucket_count(max_docs: int, page_end: int) -> int:
-    """Buckets minimising candidates per request, about ``buckets * page_end + 2 * docs / buckets``."""
-    import math
+    found = None
+    for i, index in enumerate(w.topics):
+        fields = [f for f in w.mapping(index).document_fields if f.declared in SCALARS and not f.multi_valued]
+        by_name = F.create_map(*[part for f in fields for part in (F.lit(f.name), value(f"doc{i}", f))])
+        found = F.when(F.col("topic") == index, by_name) if found is None else found.when(F.col("topic") == index, by_name)
+    return w.current_all().select(F.col("topic").alias("index_name"), "_id", found.alias("fields"))
+
+
+def sort_columns(value: str, descending: str = "descending") -> list[Column]:
+    """``num`` and ``str`` of a value, which sort ascending in the order asked for; nulls stay null.
 
-    best = math.isqrt(max(1, 2 * max_docs // max(1, page_end)))
-    return max(MIN_BUCKETS, min(MAX_BUCKETS, best))
+    For a descending order, numbers are negated and texts become the inverted hex digits of their bytes
+    and a mark above all digits, which reverses binary order including prefixes.
+    """
+    num, text, down = F.col(f"{value}.num"), F.col(f"{value}.str"), F.col(descending)
+    inverted = F.concat(F.translate(F.hex(text.cast("binary")), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
+    return [F.when(down, -num).otherwise(num).alias("num"), F.when(down, inverted).otherwise(text).alias("str")]
 
 
-def _ordered(*cols: str) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in cols]
+DIGIT = 2  # bits by which the blocks of one level are longer than those of the level before
 
 
-def search_documents(w: Workload, shapes: list) -> DataFrame | None:
-    """One row per (shape, current document of its index): range value and encoded sort key.
+def covering_blocks(levels: int) -> Column:
+    """The fewest blocks that make up the positions from ``lo`` to before ``hi``, at most six of each level.
 
-    The current documents of every index come from one pass (:meth:`Workload.current_all`);
-    each document is expanded to the shapes of its own index.
+    A block of level ``l`` holds ``4^l`` successive positions.
     """
-    by_index: dict[str, list] = {}
-    for s in shapes:
-        if s.index_name in w.topics:
-            by_index.setdefault(s.index_name, []).append(s)
-    if not by_index:
-        return None
-    current = w.current_all()
-    per_topic = None
-    for i, index in enumerate(w.topics):
-        if index not in by_index:
-            continue
-        types = {f.name: f.spark_type.simpleString() for f in w.mapping(index).document_fields}
-        entries = []
-        for s in by_index[index]:
-            rf, sf = _field(s.range_field), _field(s.sort_field)
-            if rf not in types or sf not in types:
-                continue
-            key = _sort_key(F.col(f"doc{i}.{sf}"), types[sf] == "string", s.descending)
-            entries.append(
-                F.struct(
-                    F.lit(s.index_name).alias("index_name"),
-                    F.lit(s.range_field).alias("range_field"),
-                    F.lit(s.sort_field).alias("sort_field"),
-                    F.lit(s.descending).alias("descending"),
-                    F.col(f"doc{i}.{rf}").cast("double").alias("rv"),
-                    key.alias("sk"),
-                )
-            )
-        if entries:
-            cond = F.col("topic") == index
-            arr = F.array(*entries)
-            per_topic = F.when(cond, arr) if per_topic is None else per_topic.when(cond, arr)
-    if per_topic is None:
-        return None
-    out = current.select("_id", F.explode(per_topic).alias("e")).select("_id", "e.*")
-    return out.where(F.col("rv").isNotNull())
+    start = lambda l: f"shiftright(lo + shiftleft(1L, {DIGIT} * ({l})) - 1, {DIGIT} * ({l}))"
+    end = lambda l: f"shiftright(hi, {DIGIT} * ({l}))"
+    run = lambda a, b: f"if({a} < {b}, sequence({a}, {b} - 1), array())"
+    inner_start, inner_end = f"shiftleft({start('l + 1')}, {DIGIT})", f"shiftleft({end('l + 1')}, {DIGIT})"
+    edges = f"concat({run(start('l'), inner_start)}, {run(inner_end, end('l'))})"
+    at_level = f"if({inner_start} < {inner_end}, {edges}, {run(start('l'), end('l'))})"
+    return F.expr(f"flatten(transform(sequence(0, {levels - 1}), l -> transform({at_level}, b -> struct(l AS level, b AS block))))")
 
 
 def batch_range_search(w: Workload) -> DataFrame:
     """Answer every logged search: inclusive range on one field, sort on another, one page.
 
-    Documents are cut, per (index, range field, sort field, order) shape, into equi-depth
-    buckets of the range value. For a request, the buckets strictly between those holding its
-    two bounds lie wholly inside the range: they contribute their match counts and their first
-    ``from + size`` rows in sort order, precomputed once per bucket. Only the (at most two)
-    boundary buckets are filtered row by row. Candidates per request are bounded by the bucket
-    count times the page end plus two buckets, instead of every document of the index. The
-    shapes are read from the log (a few per searchable field pair) and the searched documents
-    are checkpointed once, since every step below reads them.
+    Per (index, range field, sort field, order) shape, documents take positions by their range value, and
+    blocks of 1, 4, 16 ... successive positions keep their first rows in sort order. A search's range is a run of
+    positions, whose length is its total and which at most six blocks of each size make up; the first rows of
+    these hold its page. So a search reads a number of rows that grows with the logarithm of the index, also
+    where very many documents share a value.
     """
-    from topicforge.operators.contracts import collect_config
-    from topicforge.session import work_root
-
-    work_root(w.spark)
-    empty = w.spark.createDataFrame([], "request_id bigint, rank int, _id string, total bigint")
-    log = w.table("search_log").withColumn(
-        "descending", F.coalesce(F.lower(F.col("sort_order")) == "desc", F.lit(False))
-    )
-    shapes = collect_config(log.select(*SHAPE).distinct(), "search shapes")
-    docs = search_documents(w, shapes)
-    if docs is None:
-        return empty
-    docs = docs.checkpoint()
-    sizes = docs.groupBy(*SHAPE).count().agg(F.max("count")).collect()[0][0] or 0
-    page_end_max = log.select(
-        F.max(F.coalesce("from_rank", F.lit(0)) + F.coalesce("size", F.lit(10)))
-    ).collect()[0][0] or 10
-    buckets = bucket_count(int(sizes), int(page_end_max))
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = docs.groupBy(*SHAPE).agg(F.percentile_approx("rv", fractions, 10_000).alias("bounds"))
-
-    def bucket_of(x: Column) -> Column:
-        return F.size(F.filter(F.col("bounds"), lambda t: t <= x))
-
-    d = docs.join(F.broadcast(bounds), SHAPE).withColumn("bucket", bucket_of(F.col("rv"))).drop("bounds")
-    r = log.select(
-        *SHAPE,
-        "request_id",
-        "gte",
-        "lte",
-        F.coalesce("from_rank", F.lit(0)).alias("skip"),
-        (F.coalesce("from_rank", F.lit(0)) + F.coalesce("size", F.lit(10))).alias("page_end"),
-    ).where(F.col("gte").isNull() | F.col("lte").isNull() | (F.col("gte") <= F.col("lte")))
-    r = r.join(F.broadcast(bounds), SHAPE).withColumns(
-        {
-            "b_lo": F.when(F.col("gte").isNull(), F.lit(0)).otherwise(bucket_of(F.col("gte"))),
-            "b_hi": F.when(F.col("lte").isNull(), F.lit(buckets - 1)).otherwise(bucket_of(F.col("lte"))),
-        }
-    ).drop("bounds")
-    page_ends = r.groupBy(*SHAPE).agg(F.max("page_end").alias("k_max"))
-
-    order = [*_ordered("sk.num", "sk.str"), F.col("_id").asc()]
-    per_bucket = d.groupBy(*SHAPE, "bucket").agg(F.count(F.lit(1)).alias("n"))
-    top = (
-        d.join(F.broadcast(page_ends), SHAPE)
-        .withColumn("pos", F.row_number().over(Window.partitionBy(*SHAPE, "bucket").orderBy(*order)))
-        .where(F.col("pos") <= F.col("k_max"))
-    )
-    inner = r.select("*", F.explode(F.sequence(F.col("b_lo") + 1, F.col("b_hi") - 1)).alias("bucket")).where(
-        F.col("bucket").between(F.col("b_lo") + 1, F.col("b_hi") - 1)
-    )
-    inner_rows = inner.join(top, [*SHAPE, "bucket"]).where(F.col("pos") <= F.col("page_end"))
-    inner_counts = inner.join(per_bucket, [*SHAPE, "bucket"]).groupBy("request_id").agg(F.sum("n").alias("n"))
-    edges = r.select("*", F.explode(F.array_distinct(F.array("b_lo", "b_hi"))).alias("bucket"))
-    in_range = (F.col("gte").isNull() | (F.col("rv") >= F.col("gte"))) & (
-        F.col("lte").isNull() | (F.col("rv") <= F.col("lte"))
-    )
-    edge_rows = edges.join(d, [*SHAPE, "bucket"]).where(in_range)
-    edge_counts = edge_rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
-    totals = inner_counts.unionByName(edge_counts).groupBy("request_id").agg(F.sum("n").alias("total"))
-    cols = ["request_id", "skip", "page_end", "_id", "sk"]
-    candidates = inner_rows.select(*cols).unionByName(edge_rows.select(*cols))
-    ranked = candidates.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*order))
-    ).where((F.col("rank") > F.col("skip")) & (F.col("rank") <= F.col("page_end")))
-    return ranked.join(totals, "request_id").select(
-        "request_id", F.col("rank").cast("int").alias("rank"), "_id", F.col("total").cast("bigint").alias("total")
-    )
+    page_end = F.coalesce("from_rank", F.lit(0)) + F.coalesce("size", F.lit(10))
+    log = w.table("search_log").select(
+        "index_name", "range_field", "sort_field", F.coalesce(F.lower("sort_order") == "desc", F.lit(False)).alias("descending"),
+        "request_id", F.coalesce(F.col("gte").cast("double"), F.lit(float("-inf"))).alias("gte"),
+        F.coalesce(F.col("lte").cast("double"), F.lit(float("inf"))).alias("lte"),
+        F.coalesce("from_rank", F.lit(0)).alias("skip"), page_end.alias("page_end"),
+    ).where("gte <= lte")
+    log = saved(log)
+    # One row per index, with the pairs of its fields that are searched.
+    shapes = log.groupBy("index_name").agg(F.collect_set(F.struct(*SHAPE[1:])).alias("shapes"))
+    named = lambda c: F.element_at("fields", F.regexp_replace(c, r"\.keyword$", ""))
+    docs = searchable_documents(w).join(F.broadcast(shapes), "index_name").select("index_name", "_id", "fields", F.explode("shapes").alias("s"))
+    docs = docs.select("index_name", "s.*", "_id", named("s.range_field")["num"].alias("value"), named("s.sort_field").alias("sort"))
+    docs = docs.where("value is not null").select(*SHAPE, "_id", "value", *sort_columns("sort"), F.lit(1).alias("turn"), F.lit(1).alias("one"))
+
+    ends = F.explode(F.array(F.struct(F.col("gte").alias("value"), F.lit(0).alias("turn")), F.struct(F.col("lte").alias("value"), F.lit(2).alias("turn"))))
+    asked = log.select(*SHAPE, "request_id", ends.alias("e")).select(*SHAPE, "request_id", "e.*", F.lit(0).alias("one"))
+    placed = saved(running_total(docs.unionByName(asked, allowMissingColumns=True), SHAPE, ["value", "turn", "_id"], "one", "before"))
+    ranges = placed.where("turn <> 1").groupBy("request_id").agg(F.max(F.when(F.col("turn") == 0, F.col("before"))).alias("lo"), F.max(F.when(F.col("turn") == 2, F.col("before"))).alias("hi"))
+    ranges = ranges.where("lo < hi")
+
+    most, longest = placed.agg(F.max("before")).first()[0] or 0, log.agg(F.max("page_end")).first()[0] or 0
+    levels, order = int(most).bit_length() // DIGIT + 1, [F.col("num").asc_nulls_last(), F.col("str").asc_nulls_last(), F.col("_id")]
+    blocks = F.expr(f"transform(sequence(0, {levels - 1}), l -> struct(l AS level, shiftright(before - 1, {DIGIT} * l) AS block))")
+    held = placed.where("turn = 1").withColumn("b", F.explode(blocks)).select(*SHAPE, "b.*", "_id", "num", "str")
+    in_block = F.row_number().over(Window.partitionBy(*SHAPE, "level", "block").orderBy(*order))
+    first = held.withColumn("own", in_block).where(F.col("own") <= int(longest))
+
+    reads = log.join(ranges, "request_id").withColumn("b", F.explode(covering_blocks(levels))).select(*SHAPE, "b.*", "request_id", "skip", "page_end", (F.col("hi") - F.col("lo")).alias("total"))
+    met = reads.join(first, [*SHAPE, "level", "block"]).where("own <= page_end")
+    ranked = met.withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*order)))
+    return ranked.where("rank > skip and rank <= page_end").select("request_id", F.col("rank").cast("int"), "_id", F.col("total").cast("bigint"))
