@@ -48,6 +48,10 @@ def share_out(nodes: DataFrame, parents: Sequence[str]) -> DataFrame:
 def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]], tokens: Column, epochs: int) -> DataFrame:
     """Each leaf's ``budget`` in tokens, of a total of ``tokens`` (an aggregate of the leaves' ``tokens``)."""
     above, path = leaves.agg(tokens.cast("double").alias("budget")), []
+    # Branches left out have no capacity, so their share goes to others.
+    for level in levels:
+        if left_out := [value for value, weight in weights.get(level, {}).items() if not weight]:
+            leaves = leaves.where(~F.col(level).isin(left_out))
     for level in levels:
         given = F.lit(1.0)
         for value, weight in weights.get(level, {}).items():
@@ -55,7 +59,7 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
         nodes = leaves.groupBy(*path, level).agg((F.sum("tokens") * float(epochs)).alias("capacity")).withColumns({"weight": given, "node": F.col(level)})
         above = above.select(*path, F.col("budget").alias("above"))
         nodes = nodes.join(above, path) if path else nodes.join(F.broadcast(above))
-        above = share_out(nodes.where("weight > 0"), path or [F.lit(0)]).select(*path, level, "budget")
+        above = share_out(nodes, path or [F.lit(0)]).select(*path, level, "budget")
         path.append(level)
     return leaves.join(above, path)
 
