@@ -33,10 +33,11 @@ class Plain:
         w = Workload(spark, folder)
         self.mappings = (w.next_generation() if generation else w).mappings
         self.contracts = read_contracts(spark, f"{folder}/{generation}field_contracts.parquet")
-        self.messages = {}
+        self.messages, self.keys = {}, {}
         for m in spark.read.parquet(f"{folder}/messages.parquet").collect():
             payload = None if m.value is None else bytes(m.value).decode("utf-8", "replace")
             self.messages[m.topic, m.partition, m.offset] = (m.timestamp, payload)
+            self.keys[m.topic, m.partition, m.offset] = None if m.key is None else bytes(m.key).decode("utf-8", "replace")
 
     def bad_field(self, topic, doc):
         return next((bad for f in self.mappings[topic].document_fields if (bad := first_bad(f, doc.get(f.name), f.name))), None)
@@ -51,6 +52,17 @@ class Plain:
             return "untypable", bad, None, None
         return None, None, doc[self.mappings[topic].id_field].lower(), doc
 
+    @cached_property
+    def objects(self):
+        """Position: the object of every payload that is one."""
+        parsed = {key: parse_first_object(payload) for key, (_, payload) in self.messages.items()}
+        return {key: doc for key, doc in parsed.items() if doc is not None}
+
+    @cached_property
+    def accepted(self):
+        """Position: the object of every message that satisfies its contract."""
+        return {key: doc for key, doc in self.objects.items() if brute_classify(key[0], self.messages[key][1], self.contracts)[0] == "accepted"}
+
     @cached_property
     def versions(self):
         """(topic, id): the (partition, offset, timestamp, document) of all messages that count."""

@@ -305,13 +305,17 @@ def _sql_floating(x: str, kind: str, sql_type: str) -> tuple[str, str]:
     return value, fails
 
 
-def _sql_date(x: str, kind: str) -> tuple[str, str]:
-    text = f"(CASE WHEN {kind} = 'string' THEN {_text(x)} END)"
+def text_date(text: str) -> str:
+    """SQL: the instant that an ISO date or date-time names; null for other text."""
     with_seconds = f"regexp_replace({text}, '^(.{{16}})([Z+-])', '$1:00$2')"
-    from_text = (
+    return (
         f"CASE WHEN {text} RLIKE {sql_string(ISO_DATE_TIME)} THEN try_cast({with_seconds} AS TIMESTAMP) "
         f"WHEN {text} RLIKE {sql_string(ISO_DATE)} THEN try_cast(concat({text}, 'T00:00:00Z') AS TIMESTAMP) END"
     )
+
+
+def _sql_date(x: str, kind: str) -> tuple[str, str]:
+    from_text = text_date(f"(CASE WHEN {kind} = 'string' THEN {_text(x)} END)")
     millis = f"(CASE WHEN {kind} = 'number' AND schema_of_variant({x}) = 'BIGINT' THEN try_variant_get({x}, '$', 'bigint') END)"
     from_millis = f"CASE WHEN {millis} BETWEEN -{MAX_EPOCH_MILLIS} AND {MAX_EPOCH_MILLIS} THEN timestamp_millis({millis}) END"
     value = f"coalesce({from_text}, {from_millis})"
@@ -422,6 +426,65 @@ def typed_field(
     return value, checks
 
 
+# Types that a variant's schema may show for a leaf of a list that needs no look at single elements, and the
+# type its values are read as at first.
+PLAIN_LEAVES = {
+    "text": ("STRING", "string"),
+    "keyword": ("STRING", "string"),
+    "date": ("STRING", "string"),
+    "long": ("BIGINT", "bigint"),
+    "integer": ("BIGINT", "bigint"),
+    "float": (r"(?:BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))", "double"),
+    "double": (r"(?:BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))", "double"),
+}
+
+
+def plain_list(spec: FieldSpec) -> tuple[str, str] | None:
+    """For a field of a nested list: pattern of the schema of well-typed values, and the type to read them as.
+
+    None if some field below can take forms that one schema does not tell apart.
+    """
+    if spec.is_leaf:
+        return None if spec.multi_valued else PLAIN_LEAVES[spec.declared]
+    parts = {c.name: plain_list(c) for c in spec.children}
+    if not parts or None in parts.values() or not all(name.isidentifier() for name in parts):
+        return None
+    # A variant lists the fields of an object by name.
+    fields = "".join(f"(?:{name}: (?:{parts[name][0]}|VOID)(?:, |(?=>)))?" for name in sorted(parts))
+    struct = f"struct<{','.join(f'{name}:{read}' for name, (_, read) in parts.items())}>"
+    return (f"ARRAY<OBJECT<{fields}>>", f"array<{struct}>") if spec.declared == "nested" else (f"OBJECT<{fields}>", struct)
+
+
+def refined(spec: FieldSpec, value: str, depth: int = 0) -> tuple[str, str]:
+    """SQL of a value read by :func:`plain_list` in its final type, and whether any part of it does not fit that."""
+    if spec.declared == "date":
+        typed = text_date(value)
+        return typed, f"({value} IS NOT NULL AND {typed} IS NULL)"
+    if spec.declared == "integer":
+        return f"try_cast({value} AS INT)", f"({value} NOT BETWEEN -2147483648 AND 2147483647)"
+    if spec.declared in ("float", "double"):
+        typed = f"CAST({value} AS {spec.declared})"
+        return typed, f"(abs({typed}) = CAST('Infinity' AS DOUBLE))"
+    if spec.is_leaf:
+        return value, "false"
+    e = f"r{depth}" if spec.declared == "nested" else value
+    parts = [refined(c, f"{e}.`{c.name}`", depth + 1) for c in spec.children]
+    struct = f"named_struct({', '.join(f'{sql_string(c.name)}, {typed}' for c, (typed, _) in zip(spec.children, parts))})"
+    struct = f"CASE WHEN {e} IS NOT NULL THEN {struct} END"
+    misfit = " OR ".join(f"coalesce({bad}, false)" for _, bad in parts if bad != "false") or "false"
+    if spec.declared == "nested":
+        return f"transform({value}, {e} -> {struct})", "false" if misfit == "false" else f"exists({value}, {e} -> {misfit})"
+    return struct, f"({misfit})"
+
+
+def untyped_paths(spec: FieldSpec, x: str, typed: str, path: str) -> list[tuple[str, str]]:
+    """Checks, in mapping order, that variant ``x`` has no value, or null, wherever ``typed`` has none."""
+    checks = [(path, f"(schema_of_variant({x}) <> 'VOID' AND {typed} IS NULL)")]
+    for c in spec.children:
+        checks += untyped_paths(c, sql_get(x, c.name), f"{typed}.`{c.name}`", f"{path}.{c.name}")
+    return checks
+
+
 def fenced_sql(sql: str) -> str:
     """SQL twin of :func:`topicforge.functions.payload.computed_once`."""
     return f"CASE WHEN spark_partition_id() >= 0 THEN {sql} END"
@@ -436,32 +499,40 @@ def typing_phases(
     prefix: str = "",
     raw: str | None = None,
 ) -> tuple[list[dict[str, Column]], list[str]]:
-    """Column definitions that type documents by ``mapping``, in five dependent phases.
+    """Column definitions that type documents by ``mapping``, in dependent phases.
 
-    Phase 1 extracts each top-level field's variant, phase 2 its JSON kind, phase 3 the element
-    list of nested and multi-valued fields, phase 4 the first failing child check of each
-    nested list, phase 5 the typed struct ``out`` and ``bad``, the first untypable path.
+    They extract each top-level field's variant, read nested lists whose schema shows that all elements are
+    well typed, find the JSON kind of what is left, the element list of nested and multi-valued fields, the
+    first failing child check of each nested list, the typed values, and last their struct ``out`` and
+    ``bad``, the first untypable path.
     ``only_where`` (SQL) restricts the work to matching rows; others get nulls. ``raw`` names the
     column of the documents' JSON text, which has the digits of very long integers. Returns the
     phases and the helper columns to drop afterwards. Phases of several mappings can be merged
-    so that typing many topics costs five projections.
+    (see :func:`merged_phases`), so that typing many topics costs no more projections than one.
     """
     specs = mapping.document_fields
 
     def guard(sql: str) -> str:
         return f"CASE WHEN {only_where} THEN {sql} END" if only_where else sql
 
-    x, k, a, f = (f"__{prefix}{c}" for c in "xkaf")
+    v0, w, o, x, k, a, f, t = (f"__{prefix}{c}" for c in "vwoxkaft")
     listed = [i for i, s in enumerate(specs) if s.declared == "nested" or s.multi_valued]
     nested = [i for i, s in enumerate(specs) if s.declared == "nested"]
-    p1 = {f"{x}{i}": guard(sql_get(f"`{v}`", s.name)) for i, s in enumerate(specs)}
+    plain = {i: found for i in nested if (found := plain_list(specs[i]))}
+    p1 = {f"{v0 if i in plain else x}{i}": guard(sql_get(f"`{v}`", s.name)) for i, s in enumerate(specs)}
+    read = {
+        f"{w}{i}": f"CASE WHEN schema_of_variant(`{v0}{i}`) RLIKE {sql_string(f'^{pattern}$')} THEN try_variant_get(`{v0}{i}`, '$', '{read_as}') END"
+        for i, (pattern, read_as) in plain.items()
+    }
+    fits = {f"{o}{i}": f"(`{w}{i}` IS NOT NULL AND NOT {refined(specs[i], f'`{w}{i}`')[1]})" for i in plain}
+    left = {f"{x}{i}": f"CASE WHEN NOT `{o}{i}` THEN `{v0}{i}` END" for i in plain}
     p2 = {f"{k}{i}": sql_kind(f"`{x}{i}`") for i in range(len(specs))}
     p3 = {f"{a}{i}": sql_elements(f"`{x}{i}`", f"`{k}{i}`") for i in listed}
     p4 = {
         f"{f}{i}": first_failing_child(specs[i], f"(CASE WHEN `{k}{i}` IN ('array', 'object') THEN `{a}{i}` END)")
         for i in nested
     }
-    values = []
+    values: dict[str, str] = {}
     checks: list[tuple[str, str]] = []
     for i, spec in enumerate(specs):
         value, field_checks = typed_field(
@@ -473,18 +544,22 @@ def typing_phases(
             f"`{f}{i}`" if i in nested else None,
             raw=raw,
         )
-        values.append(f"{sql_string(spec.name)}, CAST({value} AS {spec.spark_type.simpleString()})")
-        checks += field_checks
-    if checks:
-        branches = " ".join(f"WHEN coalesce({cond}, false) THEN {sql_string(path)}" for path, cond in checks)
-        first_bad = f"CASE {branches} END"
-    else:
-        first_bad = "CAST(NULL AS STRING)"
-    p5 = {bad: fenced_sql(guard(first_bad))}
+        if i in plain:
+            value = f"CASE WHEN `{o}{i}` THEN {refined(spec, f'`{w}{i}`')[0]} ELSE {value} END"
+        values[f"{t}{i}"] = f"CAST({value} AS {spec.spark_type.simpleString()})"
+        checks += field_checks if i in listed else untyped_paths(spec, f"`{x}{i}`", f"`{t}{i}`", spec.name)
+    branches = " ".join(f"WHEN coalesce({cond}, false) THEN {sql_string(path)}" for path, cond in checks)
+    last = {bad: fenced_sql(guard(f"CASE {branches} END" if checks else "CAST(NULL AS STRING)"))}
     if out is not None:
-        p5[out] = guard(f"named_struct({', '.join(values)})")
-    phases = [{name: F.expr(sql) for name, sql in phase.items()} for phase in (p1, p2, p3, p4, p5)]
-    return phases, [*p1, *p2, *p3, *p4]
+        struct = ", ".join(f"{sql_string(spec.name)}, `{t}{i}`" for i, spec in enumerate(specs))
+        last[out] = guard(f"named_struct({struct})")
+    phases = (p1, read, fits, left, p2, p3, p4, values, last)
+    return [{name: F.expr(sql) for name, sql in phase.items()} for phase in phases], [name for phase in phases[:-1] for name in phase]
+
+
+def merged_phases(found: list[list[dict[str, Column]]]) -> list[dict[str, Column]]:
+    """The phases of several mappings, each with the definitions of all."""
+    return [{name: column for phase in same for name, column in phase.items()} for same in zip(*found)]
 
 
 def type_documents(

@@ -26,6 +26,7 @@ from topicforge.operators.mapping import (
     Mapping,
     UnsupportedMapping,
     load_mappings,
+    merged_phases,
     sql_get,
     sql_string,
     type_documents,
@@ -176,7 +177,7 @@ class Workload:
                 document_id(F.col("id_text"), F.col("topic"), F.col("partition"), F.col("offset")),
             ),
         )
-        merged: list[dict[str, Column]] = [{}, {}, {}, {}, {}]
+        found = []
         helpers: list[str] = []
         names = []
         for i, t in enumerate(self.topics):
@@ -188,11 +189,10 @@ class Workload:
                 prefix=f"t{i}",
                 raw="payload",
             )
-            for acc, phase in zip(merged, phases):
-                acc.update(phase)
+            found.append(phases)
             helpers += extra
             names.append(f"__bad{i}")
-        for phase in merged:
+        for phase in merged_phases(found):
             if phase:
                 df = df.withColumns(phase)
         df = df.drop(*helpers)
@@ -205,7 +205,7 @@ class Workload:
         ``{out}{i}`` for the i-th topic of :attr:`topics` (null on rows of other topics) and the
         first untypable path to ``bad``. ``guard`` (SQL) further restricts which rows are typed.
         """
-        merged: list[dict[str, Column]] = [{}, {}, {}, {}, {}]
+        found = []
         helpers: list[str] = []
         bads = []
         for i, t in enumerate(self.topics):
@@ -213,11 +213,10 @@ class Workload:
             phases, extra = typing_phases(
                 self.mapping(t), out=f"{out}{i}", bad=f"__{out}bad{i}", only_where=where, prefix=f"{out}{i}", raw=raw
             )
-            for acc, phase in zip(merged, phases):
-                acc.update(phase)
+            found.append(phases)
             helpers += extra
             bads.append(f"__{out}bad{i}")
-        for phase in merged:
+        for phase in merged_phases(found):
             if phase:
                 df = df.withColumns(phase)
         df = df.drop(*helpers)
