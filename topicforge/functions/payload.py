@@ -42,34 +42,6 @@ def get_field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, json_path(name), "variant")
 
 
-def json_kind(x: Column) -> Column:
-    """JSON kind of variant ``x``: string, number, boolean, object, array, null; 'missing' if SQL null.
-
-    ``schema_of_variant`` leads the first branch so it is evaluated once per row and shared by the
-    later branches (common subexpression elimination).
-    """
-    schema = F.schema_of_variant(x)
-    return (
-        F.when(schema.isNull(), F.lit("missing"))
-        .when(schema == "VOID", F.lit("null"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("number"))
-    )
-
-
-def number_kind(x: Column) -> Column:
-    """Finer kind of a JSON number: bigint, decimal or double; null for other kinds."""
-    schema = F.schema_of_variant(x)
-    return (
-        F.when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("bigint"))
-        .when(schema.startswith("DECIMAL"), F.lit("decimal"))
-        .when(schema.isin("DOUBLE", "FLOAT"), F.lit("double"))
-    )
-
-
 def object_keys(payload: Column) -> Column:
     """Distinct top-level keys of a JSON object payload, in first-seen order."""
     return F.array_distinct(F.json_object_keys(payload))

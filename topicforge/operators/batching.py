@@ -11,7 +11,8 @@ The count-or-timeout rule is sequential: where a batch starts depends on where t
 one started. It is computed as a chunked scan so that no topic partition is processed whole
 by one task: partitions are cut into chunks of ``chunk`` consecutive messages; for each chunk
 and each of the ``n`` possible states on entry (where the first batch starting in the chunk
-begins), one pandas pass computes the state on exit and the number of batches started. The
+begins), the state on exit and the number of batches started follow from where a batch starting at
+each row would end, which shifted comparisons of whole columns give. The
 per-partition composition of these small transfer tables fixes each chunk's real entry state,
 and a last pass numbers the batches inside each chunk.
 """
@@ -51,38 +52,32 @@ def timeout_batches(rows: DataFrame, t_ms: int = TIMEOUT_MS) -> DataFrame:
     return out.join(sizes, [*PARTITION, "slot_start"])
 
 
-def _simulate(ts: np.ndarray, start: int, n: int, t_ms: int) -> tuple[np.ndarray, int, int]:
-    """Batch starts from position ``start`` on: (start flags, size and deadline of the open batch)."""
-    starts = np.zeros(len(ts), dtype=bool)
-    count, deadline = 0, 0
-    for j in range(start, len(ts)):
-        if count == 0 or count >= n or ts[j] >= deadline:
-            starts[j] = True
-            count, deadline = 1, ts[j] + t_ms
-        else:
-            count += 1
-    return starts, count, deadline
+def following_starts(ts: np.ndarray, n: int, t_ms: int) -> np.ndarray:
+    """For a batch starting at each position, where the next one starts: at most ``n`` rows ahead."""
+    ahead = np.full(len(ts), n)
+    for k in range(min(n, len(ts)) - 1, 0, -1):
+        ahead[:-k][ts[k:] >= ts[:-k] + t_ms] = k
+    return np.minimum(np.arange(len(ts)) + ahead, len(ts))
+
+
+def starts_from(entry: int, following: np.ndarray) -> np.ndarray:
+    """All batch starts once one is at ``entry``, and the end of the rows; each round doubles how many are known."""
+    jump, found = np.r_[following, len(following)], np.array([entry])
+    while found[-1] < len(following):
+        found, jump = np.r_[found, jump[found]], jump[jump]
+    return found[: np.searchsorted(found, len(following)) + 1]
 
 
 def _transfer(n: int, t_ms: int):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        main = pdf[~pdf["halo"]].sort_values("pos")
-        halo = pdf[pdf["halo"]].sort_values("pos")
-        ts = main["ts_ms"].to_numpy()
-        nxt = halo["ts_ms"].to_numpy()
-        out = []
-        for entry in range(min(n, len(ts))):
-            starts, count, deadline = _simulate(ts, entry, n, t_ms)
-            k = 0
-            while k < len(nxt) and count < n and nxt[k] < deadline:
-                count += 1
-                k += 1
-            out.append((entry, k, int(starts.sum())))
-        key = pdf.iloc[0]
-        return pd.DataFrame(
-            [(key["topic"], key["partition"], key["chunk"], e, x, b) for e, x, b in out],
-            columns=["topic", "partition", "chunk", "entry", "exit", "started"],
-        )
+        pdf = pdf.sort_values(["halo", "pos"])
+        own = int((~pdf["halo"]).sum())
+        following, out, key = following_starts(pdf["ts_ms"].to_numpy(), n, t_ms), [], pdf.iloc[0]
+        for entry in range(min(n, own)):
+            starts = starts_from(entry, following)
+            started = int(np.searchsorted(starts, own))
+            out.append((key["topic"], key["partition"], key["chunk"], entry, int(starts[started]) - own, started))
+        return pd.DataFrame(out, columns=["topic", "partition", "chunk", "entry", "exit", "started"])
 
     return fn
 
@@ -110,8 +105,10 @@ def _assign(n: int, t_ms: int):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("pos")
         entry, base = int(pdf["entry"].iloc[0]), int(pdf["base"].iloc[0])
-        starts, _, _ = _simulate(pdf["ts_ms"].to_numpy(), entry, n, t_ms)
-        batch = base - 1 + np.cumsum(starts)
+        following = following_starts(pdf["ts_ms"].to_numpy(), n, t_ms)
+        starts = np.zeros(len(pdf) + 1, bool)
+        starts[starts_from(min(entry, len(pdf)), following)] = True
+        batch = base - 1 + np.cumsum(starts[:-1])
         return pd.DataFrame(
             {
                 "topic": pdf["topic"].to_numpy(),

@@ -248,9 +248,14 @@ KINDS = {"VO": "null", "ST": "string", "BO": "boolean", "OB": "object", "AR": "a
 _KIND_MAP = f"map({', '.join(f'{sql_string(k)}, {sql_string(v)}' for k, v in [*KINDS.items(), *[(n, 'number') for n in ('BI', 'DE', 'DO')]])})"
 
 
+def kind_of_type(schema: str) -> str:
+    """JSON kind of a value by the type that its variant has: string, number, boolean, object, array, null, or missing."""
+    return f"coalesce(element_at({_KIND_MAP}, substr({schema}, 1, 2)), 'missing')"
+
+
 def sql_kind(x: str) -> str:
-    """JSON kind of variant ``x``: string, number, boolean, object, array, null, or missing."""
-    return f"coalesce(element_at({_KIND_MAP}, substr(schema_of_variant({x}), 1, 2)), 'missing')"
+    """JSON kind of variant ``x`` (see :func:`kind_of_type`)."""
+    return kind_of_type(f"schema_of_variant({x})")
 
 
 def sql_elements(x: str, kind: str) -> str:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicforge.plans import batches, bulk, documents, generations, history, offsets, relations, schemas, search, streams, validation
+from topicforge.plans import batches, bulk, documents, generations, history, offsets, relations, schemas, search, streams, text_search, validation
 from topicforge.plans.workload import Workload
 
 
@@ -416,3 +416,8 @@ def id_field_history(spark: SparkSession, root: str) -> DataFrame:
 def search_log_latency(spark: SparkSession, root: str) -> DataFrame:
     """See :func:`topicforge.plans.history.search_log_latency`."""
     return history.search_log_latency(Workload(spark, root))
+
+
+def full_text_search(spark: SparkSession, root: str) -> DataFrame:
+    """See :func:`topicforge.plans.text_search.full_text_search`."""
+    return text_search.full_text_search(Workload(spark, root))
