@@ -1,423 +1,116 @@
 """Entry points: one function per job, each taking a session and the folder holding the tables.
 
-Every function returns a lazily built DataFrame; nothing is collected. The folder must hold the
-Parquet tables ``messages``, ``field_contracts``, ``index_mappings`` and, for the jobs that read
-them, ``stored_docs``, ``bulk_responses``, ``offset_commits`` and ``search_log``.
+Reports are built lazily; jobs that keep tables write them when called and return what they wrote. The
+folder must hold the Parquet tables ``messages``, ``field_contracts``, ``index_mappings`` and, for the jobs that
+read them, ``stored_docs``, ``bulk_responses``, ``offset_commits``, ``search_log``, ``text_searches`` and the
+next generation of contracts and mappings.
 """
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from topicforge.plans import batches, bulk, documents, generations, history, offsets, relations, schemas, search, streams, text_search, validation
 from topicforge.plans.workload import Workload
-
-
-def received_count(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.validation.received_count`."""
-    return validation.received_count(Workload(spark, root))
-
-
-def validation_counts(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.validation.validation_counts`."""
-    return validation.validation_counts(Workload(spark, root))
-
-
-def dedupe_replayed_messages(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.validation.dedupe_replayed_messages`."""
-    return validation.dedupe_replayed_messages(Workload(spark, root))
-
-
-def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.validation.decode_payloads`."""
-    return validation.decode_payloads(Workload(spark, root))
-
-
-def parse_messages(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.validation.parse_messages`."""
-    return validation.parse_messages(Workload(spark, root))
-
-
-def unknown_field_report(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.validation.unknown_field_report`."""
-    return validation.unknown_field_report(Workload(spark, root))
-
-
-def required_field_check(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.validation.required_field_check`."""
-    return validation.required_field_check(Workload(spark, root))
-
-
-def classify_messages(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.validation.classify_messages`."""
-    return validation.classify_messages(Workload(spark, root))
-
-
-def skip_empty_documents(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.validation.skip_empty_documents`."""
-    return validation.skip_empty_documents(Workload(spark, root))
-
-
-def normalize_accepted_json(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.validation.normalize_accepted_json`."""
-    return validation.normalize_accepted_json(Workload(spark, root))
-
-
-def message_audit_log(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.validation.keep_audit_log`."""
-    return validation.keep_audit_log(Workload(spark, root))
-
-
-def document_ids(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.documents.document_ids`."""
-    return documents.document_ids(Workload(spark, root))
-
-
-def latest_per_id(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.documents.latest_per_id`."""
-    return documents.latest_per_id(Workload(spark, root))
-
-
-def most_updated_documents(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.documents.most_updated_documents`."""
-    return documents.most_updated_documents(Workload(spark, root))
-
-
-def case_collision_report(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.documents.case_collision_report`."""
-    return documents.case_collision_report(Workload(spark, root))
-
-
-def key_id_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.documents.key_id_mismatch`."""
-    return documents.key_id_mismatch(Workload(spark, root))
-
-
-def approx_distinct_ids(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.documents.approx_distinct_ids`."""
-    return documents.approx_distinct_ids(Workload(spark, root))
-
-
-def reject_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.documents.keep_rejects`."""
-    return documents.keep_rejects(Workload(spark, root))
-
-
-def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.documents.reject_reason_summary`."""
-    return documents.reject_reason_summary(Workload(spark, root))
-
-
-def ingest_all_topics(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.documents.ingest_all_topics`."""
-    return documents.ingest_all_topics(Workload(spark, root))
-
-
-def table_stats(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.documents.table_stats`."""
-    return documents.table_stats(Workload(spark, root))
-
-
-def compact_change_log(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.documents.compact_change_log`."""
-    return documents.compact_change_log(Workload(spark, root))
-
-
-def table_as_of(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.documents.table_as_of`."""
-    return documents.table_as_of(Workload(spark, root))
-
-
-def merge_into_stored_index(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.documents.merge_into_stored_index`."""
-    return documents.merge_into_stored_index(Workload(spark, root))
-
-
-def search_all(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.search.search_all`."""
-    return search.search_all(Workload(spark, root))
-
-
-def range_filter(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.search.range_filter`."""
-    return search.range_filter(Workload(spark, root))
-
-
-def keyword_sort_topk(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.search.keyword_sort_topk`."""
-    return search.keyword_sort_topk(Workload(spark, root))
-
-
-def country_range_search(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.search.country_range_search`."""
-    return search.country_range_search(Workload(spark, root))
-
-
-def search_page(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.search.search_page`."""
-    return search.search_page(Workload(spark, root))
-
-
-def partition_offset_ranges(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.offsets.partition_offset_ranges`."""
-    return offsets.partition_offset_ranges(Workload(spark, root))
-
-
-def offset_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.offsets.offset_gaps`."""
-    return offsets.offset_gaps(Workload(spark, root))
-
-
-def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.offsets.consumer_lag`."""
-    return offsets.consumer_lag(Workload(spark, root))
-
-
-def late_message_report(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.offsets.late_message_report`."""
-    return offsets.late_message_report(Workload(spark, root))
-
-
-def resume_ingest_after_stop(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.offsets.resume_ingest_after_stop`."""
-    return offsets.resume_ingest_after_stop(Workload(spark, root))
-
-
-def approx_top_keys(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.offsets.approx_top_keys`."""
-    return offsets.approx_top_keys(Workload(spark, root))
-
-
-def bulk_item_errors(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.bulk.bulk_item_errors`."""
-    return bulk.bulk_item_errors(Workload(spark, root))
-
-
-def bulk_retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.bulk.bulk_retry_outcomes`."""
-    return bulk.bulk_retry_outcomes(Workload(spark, root))
-
-
-def sink_counts(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.bulk.sink_counts`."""
-    return bulk.sink_counts(Workload(spark, root))
-
-
-def bulk_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.bulk.bulk_latency_quantiles`."""
-    return bulk.bulk_latency_quantiles(Workload(spark, root))
-
-
-def ingest_metrics_report(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.bulk.keep_metrics`."""
-    return bulk.keep_metrics(Workload(spark, root))
-
-
-def mapping_field_types(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.schemas.mapping_field_types`."""
-    return schemas.mapping_field_types(Workload(spark, root))
-
-
-def apply_mapping(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.schemas.apply_mapping`."""
-    return schemas.apply_mapping(Workload(spark, root))
-
-
-def infer_mapping(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.schemas.infer_mapping`."""
-    return schemas.infer_mapping(Workload(spark, root))
-
-
-def field_type_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.schemas.field_type_conflicts`."""
-    return schemas.field_type_conflicts(Workload(spark, root))
-
-
-def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.schemas.schema_drift_report`."""
-    return schemas.schema_drift_report(Workload(spark, root))
-
-
-def order_items_flat(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.schemas.order_items_flat`."""
-    return schemas.order_items_flat(Workload(spark, root))
-
-
-def singer_songs_flat(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.schemas.singer_songs_flat`."""
-    return schemas.singer_songs_flat(Workload(spark, root))
-
-
-def customer_purchase_history_flat(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.schemas.customer_purchase_history_flat`."""
-    return schemas.customer_purchase_history_flat(Workload(spark, root))
-
-
-def multi_valued_fields(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.schemas.multi_valued_fields`."""
-    return schemas.multi_valued_fields(Workload(spark, root))
-
-
-def index_reconcile(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.schemas.index_reconcile`."""
-    return schemas.index_reconcile(Workload(spark, root))
-
-
-def revalidate_stored_docs(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.schemas.revalidate_stored_docs`."""
-    return schemas.revalidate_stored_docs(Workload(spark, root))
-
-
-def count_batches(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.batches.count_batches`."""
-    return batches.count_batches(Workload(spark, root))
-
-
-def timeout_batches(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.batches.timeout_batches`."""
-    return batches.timeout_batches(Workload(spark, root))
-
-
-def count_or_timeout_batches(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.batches.count_or_timeout_batches`."""
-    return batches.count_or_timeout_batches(Workload(spark, root))
-
-
-def stamp_lineage(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.batches.stamp_lineage`."""
-    return batches.stamp_lineage(Workload(spark, root))
-
-
-def ingest_countries(spark: SparkSession, root: str) -> DataFrame:
-    """Current documents of the countries index: validate, type, upsert the countries topic."""
-    return documents.ingest(Workload(spark, root), "countries")
-
-
-def ingest_flowers(spark: SparkSession, root: str) -> DataFrame:
-    """Current documents of the flowers index: validate, type, upsert the flowers topic."""
-    return documents.ingest(Workload(spark, root), "flowers")
-
-
-def ingest_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Current documents of the inventory index: validate, type, upsert the inventory topic."""
-    return documents.ingest(Workload(spark, root), "inventory")
-
-
-def ingest_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Current documents of the purchase_orders index: validate, type, upsert the purchase_orders topic."""
-    return documents.ingest(Workload(spark, root), "purchase_orders")
-
-
-def ingest_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Current documents of the customers index: validate, type, upsert the customers topic."""
-    return documents.ingest(Workload(spark, root), "customers")
-
-
-def ingest_employees(spark: SparkSession, root: str) -> DataFrame:
-    """Current documents of the employees index: validate, type, upsert the employees topic."""
-    return documents.ingest(Workload(spark, root), "employees")
-
-
-def ingest_singers(spark: SparkSession, root: str) -> DataFrame:
-    """Current documents of the singers index: validate, type, upsert the singers topic."""
-    return documents.ingest(Workload(spark, root), "singers")
+from topicforge.session import work_root
+
+
+def over_tables(job: Callable[..., DataFrame], *args: str) -> Callable[[SparkSession, str], DataFrame]:
+    """``job``, which takes a :class:`Workload`, as a function of the session and the tables folder."""
+
+    @wraps(job)
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return job(Workload(spark, root), *args)
+
+    return run
+
+
+received_count = over_tables(validation.received_count)
+validation_counts = over_tables(validation.validation_counts)
+dedupe_replayed_messages = over_tables(validation.dedupe_replayed_messages)
+decode_payloads = over_tables(validation.decode_payloads)
+parse_messages = over_tables(validation.parse_messages)
+unknown_field_report = over_tables(validation.unknown_field_report)
+required_field_check = over_tables(validation.required_field_check)
+classify_messages = over_tables(validation.classify_messages)
+skip_empty_documents = over_tables(validation.skip_empty_documents)
+normalize_accepted_json = over_tables(validation.normalize_accepted_json)
+message_audit_log = over_tables(validation.keep_audit_log)
+document_ids = over_tables(documents.document_ids)
+latest_per_id = over_tables(documents.latest_per_id)
+most_updated_documents = over_tables(documents.most_updated_documents)
+case_collision_report = over_tables(documents.case_collision_report)
+key_id_mismatch = over_tables(documents.key_id_mismatch)
+approx_distinct_ids = over_tables(documents.approx_distinct_ids)
+reject_quarantine = over_tables(documents.keep_rejects)
+reject_reason_summary = over_tables(documents.reject_reason_summary)
+ingest_all_topics = over_tables(documents.ingest_all_topics)
+table_stats = over_tables(documents.table_stats)
+compact_change_log = over_tables(documents.compact_change_log)
+table_as_of = over_tables(documents.table_as_of)
+merge_into_stored_index = over_tables(documents.merge_into_stored_index)
+search_all = over_tables(search.search_all)
+range_filter = over_tables(search.range_filter)
+keyword_sort_topk = over_tables(search.keyword_sort_topk)
+country_range_search = over_tables(search.country_range_search)
+search_page = over_tables(search.search_page)
+partition_offset_ranges = over_tables(offsets.partition_offset_ranges)
+offset_gaps = over_tables(offsets.offset_gaps)
+consumer_lag = over_tables(offsets.consumer_lag)
+late_message_report = over_tables(offsets.late_message_report)
+resume_ingest_after_stop = over_tables(offsets.resume_ingest_after_stop)
+approx_top_keys = over_tables(offsets.approx_top_keys)
+bulk_item_errors = over_tables(bulk.bulk_item_errors)
+bulk_retry_outcomes = over_tables(bulk.bulk_retry_outcomes)
+sink_counts = over_tables(bulk.sink_counts)
+bulk_latency_quantiles = over_tables(bulk.bulk_latency_quantiles)
+ingest_metrics_report = over_tables(bulk.keep_metrics)
+mapping_field_types = over_tables(schemas.mapping_field_types)
+apply_mapping = over_tables(schemas.apply_mapping)
+infer_mapping = over_tables(schemas.infer_mapping)
+field_type_conflicts = over_tables(schemas.field_type_conflicts)
+schema_drift_report = over_tables(schemas.schema_drift_report)
+order_items_flat = over_tables(schemas.order_items_flat)
+singer_songs_flat = over_tables(schemas.singer_songs_flat)
+customer_purchase_history_flat = over_tables(schemas.customer_purchase_history_flat)
+multi_valued_fields = over_tables(schemas.multi_valued_fields)
+index_reconcile = over_tables(schemas.index_reconcile)
+revalidate_stored_docs = over_tables(schemas.revalidate_stored_docs)
+count_batches = over_tables(batches.count_batches)
+timeout_batches = over_tables(batches.timeout_batches)
+count_or_timeout_batches = over_tables(batches.count_or_timeout_batches)
+stamp_lineage = over_tables(batches.stamp_lineage)
+ingest_countries = over_tables(documents.ingest, "countries")
+ingest_flowers = over_tables(documents.ingest, "flowers")
+ingest_inventory = over_tables(documents.ingest, "inventory")
+ingest_purchase_orders = over_tables(documents.ingest, "purchase_orders")
+ingest_customers = over_tables(documents.ingest, "customers")
+ingest_employees = over_tables(documents.ingest, "employees")
+ingest_singers = over_tables(documents.ingest, "singers")
+stream_ingest_countries = over_tables(streams.stream_ingest_countries)
+stream_validation_counts = over_tables(streams.stream_validation_counts)
+ingest_rate_per_minute = over_tables(streams.ingest_rate_per_minute)
+stream_count_or_timeout_batches = over_tables(streams.stream_count_or_timeout_batches)
+bulk_action_lines = over_tables(bulk.bulk_action_lines)
+bulk_write_with_retry = over_tables(bulk.bulk_write_with_retry)
+batch_range_search = over_tables(search.batch_range_search)
+redundant_writes = over_tables(documents.redundant_writes)
+reindex_with_next_mapping = over_tables(generations.reindex_with_next_mapping)
+reject_replay = over_tables(generations.reject_replay)
+employee_reporting_lines = over_tables(relations.employee_reporting_lines)
+dangling_references = over_tables(relations.dangling_references)
+build_order_line_index = over_tables(relations.build_order_line_index)
+stream_ingest_all_topics = over_tables(streams.stream_ingest_all_topics)
+resend_failed_writes = over_tables(bulk.resend_failed_writes)
+id_field_history = over_tables(history.id_field_history)
+search_log_latency = over_tables(history.search_log_latency)
+full_text_search = over_tables(text_search.full_text_search)
 
 
 def ensure_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Create each loadable mapping's typed table (under the session's work folder) if absent,
-    and report which mappings load (see :func:`topicforge.plans.schemas.ensure_tables_report`)."""
-    import os
-
-    from topicforge.session import work_root
-
+    """Create each loadable mapping's typed table in the session's work folder if absent; which mappings load."""
     return schemas.ensure_tables_report(Workload(spark, root), os.path.join(work_root(spark), "topicforge", "indexes"))
-
-
-def stream_ingest_countries(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.streams.stream_ingest_countries`."""
-    return streams.stream_ingest_countries(Workload(spark, root))
-
-
-def stream_validation_counts(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.streams.stream_validation_counts`."""
-    return streams.stream_validation_counts(Workload(spark, root))
-
-
-def ingest_rate_per_minute(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.streams.ingest_rate_per_minute`."""
-    return streams.ingest_rate_per_minute(Workload(spark, root))
-
-
-def stream_count_or_timeout_batches(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.streams.stream_count_or_timeout_batches`."""
-    return streams.stream_count_or_timeout_batches(Workload(spark, root))
-
-
-def bulk_action_lines(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.bulk.bulk_action_lines`."""
-    return bulk.bulk_action_lines(Workload(spark, root))
-
-
-def bulk_write_with_retry(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.bulk.bulk_write_with_retry`."""
-    return bulk.bulk_write_with_retry(Workload(spark, root))
-
-
-def batch_range_search(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.search.batch_range_search`."""
-    return search.batch_range_search(Workload(spark, root))
-
-
-def redundant_writes(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.documents.redundant_writes`."""
-    return documents.redundant_writes(Workload(spark, root))
-
-
-def reindex_with_next_mapping(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.generations.reindex_with_next_mapping`."""
-    return generations.reindex_with_next_mapping(Workload(spark, root))
-
-
-def reject_replay(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.generations.reject_replay`."""
-    return generations.reject_replay(Workload(spark, root))
-
-
-def employee_reporting_lines(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.relations.employee_reporting_lines`."""
-    return relations.employee_reporting_lines(Workload(spark, root))
-
-
-def dangling_references(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.relations.dangling_references`."""
-    return relations.dangling_references(Workload(spark, root))
-
-
-def build_order_line_index(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.relations.build_order_line_index`."""
-    return relations.build_order_line_index(Workload(spark, root))
-
-
-def stream_ingest_all_topics(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.streams.stream_ingest_all_topics`."""
-    return streams.stream_ingest_all_topics(Workload(spark, root))
-
-
-def resend_failed_writes(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.bulk.resend_failed_writes`."""
-    return bulk.resend_failed_writes(Workload(spark, root))
-
-
-def id_field_history(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.history.id_field_history`."""
-    return history.id_field_history(Workload(spark, root))
-
-
-def search_log_latency(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.history.search_log_latency`."""
-    return history.search_log_latency(Workload(spark, root))
-
-
-def full_text_search(spark: SparkSession, root: str) -> DataFrame:
-    """See :func:`topicforge.plans.text_search.full_text_search`."""
-    return text_search.full_text_search(Workload(spark, root))
