@@ -49,3 +49,15 @@ def test_urls(spark):
             assert r.verdict == (verdict or r.verdict)
         assert r.verdict in ("allow", "block")
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_url_model_tells_hidden_hosts_apart(spark):
+    """Hosts whose verdicts the model never saw: what rules block gets a higher chance than what they allow."""
+    hosts = [f"{name}.example.{end}" for name in ("aa", "bb", "cc", "dd", "ee", "ff", "gg", "hh", "ii") for end in ("org", "com")]
+    urls = [f"http://{host}/{lang}/{900 + 7 * i}" for host in hosts for lang in ("de", "es", "fr") for i in range(6)]
+    hidden = F.col("url").rlike("//(aa|ee|ii)")
+    pages = spark.createDataFrame([*enumerate(urls)], "page_id bigint, url string")
+    got = url_filter.judge_urls(pages, taught=~hidden).where(F.col("host").rlike("^(aa|ee|ii)") & F.col("rule").isNotNull()).collect()
+    assert {r.verdict for r in got} == {"allow", "block"}
+    right = [(r.blocked >= 0.5) == (r.verdict == "block") for r in got]
+    assert sum(right) >= 0.9 * len(right)

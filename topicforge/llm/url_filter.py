@@ -2,9 +2,11 @@
 
 A rule is a host and a beginning of the path; it fits the host and its subdomains, and the longest
 fitting rule decides. The URLs that rules decide label the others' model: trees on length, depth,
-digits, entropy, parameters, and how often the host's suffix was blocked.
+digits, entropy, parameters, and how often the host's suffix was blocked, overall and under the same
+first directory. A URL's own host, with some others, is left out of those shares, so that the model
+learns from what it will also have for hosts that no rule decides.
 
-A null URL, or one without ``://``, has an empty host and path and no rule. Without labels of both
+A null URL, or one without ``://``, has an empty host and path and no rule. Repeated rows are judged alike. Without labels of both
 kinds, the model allows all, or blocks all if every labelled URL is blocked.
 """
 
@@ -21,7 +23,9 @@ from pyspark.sql import functions as F
 #: Most labelled URLs the trees are fitted on; a random choice beyond that. Suffix statistics use all.
 FIT_URLS = 20_000
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-FEATURES = ["length", "host_length", "depth", "digits", "entropy", "parameters", "hyphens", "labels", "suffix_blocked", "suffix_seen"]
+#: Parts that hosts are dealt to; a URL's shares of blocked neighbours come from the other parts.
+PARTS = 5
+FEATURES = ["length", "host_length", "depth", "digits", "entropy", "parameters", "hyphens", "labels", "suffix_blocked", "suffix_seen", "section_blocked", "section_seen"]
 
 
 def host_of(url: Column) -> Column:
@@ -62,24 +66,41 @@ def spelling(url: Column, host: Column, path: Column) -> dict[str, Column]:
     }
 
 
-def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, id_col: str = "page_id", url_col: str = "url", most: int = FIT_URLS, seed: int = 5) -> DataFrame:
-    """Per page ``page_id``, ``host``, ``path``, the ``rule`` that fits, ``blocked`` (the model's chance) and the ``verdict``."""
-    rows = pages.select(pages[id_col].alias("page_id"), pages[url_col].cast("string").alias("url"))
+def with_neighbours(rows: DataFrame, key: str) -> DataFrame:
+    """Add how many labelled URLs of other parts share ``key`` (``<key>_seen``, logarithmic) and their share of blocked ones."""
+    part = F.pmod(F.xxhash64("host"), F.lit(PARTS)).cast("int")
+    by_part = lambda value: F.array(*[F.sum(F.when(part == i, value).otherwise(0.0)) for i in range(PARTS)])
+    known = rows.where("label is not null").groupBy(key).agg(by_part(F.col("label")).alias("_bad"), by_part(F.lit(1.0)).alias("_all"))
+    others = lambda name: F.coalesce(F.aggregate(name, F.lit(0.0), lambda a, b: a + b) - F.get(name, part), F.lit(0.0))
+    bad, all_ = others("_bad"), others("_all")
+    return rows.join(known, key, "left").withColumns({f"{key}_blocked": (bad + 1) / (all_ + 2), f"{key}_seen": F.log1p(all_)}).drop("_bad", "_all")
+
+
+def judge_urls(
+    pages: DataFrame, rules: Mapping[str, str] = RULES, id_col: str = "page_id", url_col: str = "url", most: int = FIT_URLS, seed: int = 5, taught: Column | None = None
+) -> DataFrame:
+    """Per page ``page_id``, ``host``, ``path``, the ``rule`` that fits, ``blocked`` (the model's chance) and the ``verdict``.
+
+    ``taught`` limits what the model learns from to some of the URLs that rules decide, to measure it on the others.
+    """
+    teaches = F.lit(True) if taught is None else taught
+    rows = pages.select(pages[id_col].alias("page_id"), pages[url_col].cast("string").alias("url"), teaches.alias("teaches"))
     rows = rows.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     rows = rows.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
     blocking = F.col("rule").isin([r for r, verdict in rules.items() if verdict == "block"])
-    rows = rows.withColumns({"suffix": F.substring_index("host", ".", -2), "label": F.when(F.col("rule").isNotNull(), blocking.cast("double"))})
-    suffixes = rows.where("label is not null").groupBy("suffix").agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_blocked"), F.log1p(F.count("*")).alias("suffix_seen"))
-    rows = rows.join(suffixes, "suffix", "left").fillna({"suffix_blocked": 0.5, "suffix_seen": 0.0})
+    rows = rows.withColumns({"suffix": F.substring_index("host", ".", -2), "label": F.when(F.col("rule").isNotNull() & F.col("teaches"), blocking.cast("double"))})
+    rows = rows.withColumn("section", F.concat("suffix", F.lit("/"), F.split_part("path", F.lit("/"), F.lit(2))))
+    rows = with_neighbours(with_neighbours(rows, "suffix"), "section")
     rows = rows.withColumns(spelling(F.col("url"), F.col("host"), F.col("path")))
-    labelled = rows.where("label is not null").orderBy(F.xxhash64("url", F.lit(seed)), "page_id").limit(most)
-    kinds = [r.label for r in labelled.select("label").distinct().collect()]
+    sample = rows.where("label is not null").orderBy(F.xxhash64("url", F.lit(seed)), "page_id").limit(most).select("label", *FEATURES).persist()
+    kinds = [r.label for r in sample.select("label").distinct().collect()]
     if len(kinds) == 2:
         gather = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        model = GBTClassifier(labelCol="label", maxIter=20, maxDepth=4, seed=seed).fit(gather.transform(labelled).select("features", "label"))
+        model = GBTClassifier(labelCol="label", maxIter=20, maxDepth=4, seed=seed).fit(gather.transform(sample).select("features", "label"))
         rows = model.transform(gather.transform(rows)).withColumn("blocked", vector_to_array("probability")[1])
     else:
         rows = rows.withColumn("blocked", F.lit(float(kinds == [1.0])))
+    sample.unpersist()
     by_rule = F.when(blocking, "block").when(F.col("rule").isNotNull(), "allow")
     verdict = F.coalesce(by_rule, F.when(F.col("blocked") >= 0.5, "block").otherwise("allow"))
     return rows.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "blocked")
