@@ -6,14 +6,16 @@ the input, not on what is left.
 
 1. Each window is named by the smallest hash among its short runs of units, so equal windows have
    equal names wherever they stand. Successive windows of one name form a stretch.
-2. Names go to shards, which tell each document those that other documents have too.
-3. Only stretches of such names are sent to the shards as text. A shard indexes each distinct
-   stretch once and streams all of them through the index, which finds the first document of every
-   window.
-4. The covered stretches go back to their documents.
+2. Documents are dealt to buckets by a hash of their id. A bucket sends each of its names once to the
+   name's shard, which tells it those that other documents have too.
+3. A bucket sends each distinct stretch of such a name once, with the first and last document that has
+   it. The shard indexes stretches of earlier documents and streams those of later ones through the
+   index. Where the match is as long as a window, the first document that has it is known.
+4. The bucket applies the answers to all places of the stretch in its documents.
 
-Documents are dealt to buckets and travel once; the second use reads the same exchange. As for any
-shuffle, ``spark.sql.shuffle.partitions`` should make a partition's share fit in memory.
+So a passage that very many documents share costs a shard one text for each bucket, not for each document.
+Documents are dealt to buckets once; all steps read the same exchange. As for any shuffle,
+``spark.sql.shuffle.partitions`` should make a partition's share fit in memory.
 
 A null text has no units. Rows without an id keep all and count against no other; rows of equal id
 are one document and do not count against each other. Texts shorter than a window keep all.
@@ -29,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicforge.llm.suffixes import Runs, WaveletMatrix, first_owners
+from topicforge.llm.suffixes import Runs, SuffixIndex, WaveletMatrix
 from topicforge.llm.texts import BLANK_SEPARATED, Hashes, chunks, word_spans
 from topicforge.session import ship_library
 
@@ -39,12 +41,12 @@ INDEX_UNITS = 120_000
 
 @dataclass(frozen=True)
 class Units:
-    """What a window counts, its length, the length of the runs that name it, and the index that suits it."""
+    """What a window counts, its length, the length of the runs that name it, and what counts its symbols in an index."""
 
     words: bool
     length: int
     run: int
-    index: type
+    counter: type
 
     def split(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """A value of each unit (a word's hash or a byte), its start and end byte, and each text's first unit."""
@@ -121,107 +123,160 @@ def _documents(table: pa.Table) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarr
         at += len(ids)
 
 
+def _short(names: np.ndarray) -> np.ndarray:
+    """Names as they are sent, without their lowest 16 bits; two that then look alike cost a comparison, no more."""
+    return names >> np.uint64(16)
+
+
 def _find_names(units: Units, shards: int) -> Callable:
-    """Names of all stretches, by shard, with their document and their number in it."""
+    """The names in a bucket, by shard, each once with the first and last document that has it."""
 
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, data, offsets in chunks(batches):
+    def found(docs: pa.Table) -> pa.Table:
+        names, doc = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for _, ids, data, offsets in _documents(docs.filter(docs["doc_id"].is_valid())):
             values, _, _, first = units.split(data, offsets)
-            names, _, _, text = units.stretches(values, first)
-            number = np.arange(len(names)) - np.searchsorted(text, text)
-            known = np.asarray(ids.is_valid())[text] if len(text) else np.zeros(0, bool)
-            names, text, number = names[known], text[known], number[known]
-            shard = (names >> np.uint64(16)) % np.uint64(shards)
-            doc = ids.fill_null(0).to_numpy(zero_copy_only=False)[text]
-            # Names are sent without their lowest 16 bits; two that then look alike cost a comparison, no more.
-            short = (names >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
-            order = np.argsort(shard, kind="stable")
-            bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-            rows = [(s, b - a, short[order[a:b]].tobytes(), _pack(doc[order[a:b]]), _pack(number[order[a:b]])) for s, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)) if b > a]
-            if rows:
-                columns = list(zip(*rows, strict=True))
-                kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["shard", "count", "name", "doc", "number"])
+            name, _, _, text = units.stretches(values, first)
+            names.append(_short(name))
+            doc.append(ids.to_numpy(zero_copy_only=False)[text])
+        names, doc = np.concatenate(names), np.concatenate(doc)
+        order = np.argsort(names, kind="stable")  # documents come by id
+        names, doc = names[order], doc[order]
+        new = np.r_[True, names[1:] != names[:-1]][: len(names)]
+        heads, ends = np.flatnonzero(new), np.flatnonzero(np.r_[new[1:], True][: len(new)])
+        out = pa.Table.from_batches([_dealt((names[heads] % np.uint64(shards)).astype(np.int64), {"name": names[heads], "first": doc[heads], "last": doc[ends]})])
+        return out.append_column("bucket", pa.array(np.full(len(out), docs["shard"][0].as_py()), pa.int32()))
 
     return found
 
 
-def _shared_names(buckets: int) -> Callable:
-    """Of the names of a shard, those in two or more documents, back by the documents' buckets."""
+def _shared_names() -> Callable:
+    """Of the names of a shard, those in two or more documents, back to the buckets that have them."""
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (table := _gathered(batches)):
             return
-        short = np.frombuffer(b"".join(table["name"].to_pylist()), np.uint8).reshape(-1, 6)
-        names = np.zeros((len(short), 8), np.uint8)
-        names[:, :6] = short
-        names, docs, number = names.view("<u8")[:, 0], _column(table, "doc"), _column(table, "number")
+        names, first, last = _column(table, "name", np.uint64), _column(table, "first"), _column(table, "last")
+        bucket = np.repeat(table["bucket"].to_numpy(), table["count"].to_numpy())
         order = np.argsort(names)
-        names, docs, number = names[order], docs[order], number[order]
+        names, first, last, bucket = names[order], first[order], last[order], bucket[order]
         new = np.r_[True, names[1:] != names[:-1]]
         heads = np.flatnonzero(new)
-        many = np.minimum.reduceat(docs, heads) < np.maximum.reduceat(docs, heads)
-        keep = many[np.cumsum(new) - 1]
-        docs, number = docs[keep], number[keep]
-        order = np.lexsort((number, docs))
-        if len(order):
-            yield _dealt(_bucket(docs[order], buckets), {"doc": docs[order], "number": number[order]})
+        many = (np.minimum.reduceat(first, heads) < np.maximum.reduceat(last, heads))[np.cumsum(new) - 1]
+        if many.any():
+            yield _dealt(bucket[many], {"name": names[many]})
 
     return shared
 
 
-def _bucket(docs: np.ndarray, buckets: int) -> np.ndarray:
-    return docs % buckets
+_STRETCHES = {"shard": pa.int32(), "count": pa.int64(), "number": pa.binary(), "first": pa.binary(), "last": pa.binary(), "size": pa.binary(), "row": pa.binary(), "unit": pa.binary(), "bucket": pa.int32(), "text": pa.binary()}
+_ANSWERS = {"shard": pa.int32(), "count": pa.int64(), "number": pa.binary(), "start": pa.binary(), "size": pa.binary(), "owner": pa.binary(), "row": pa.binary(), "unit": pa.binary()}
+
+
+def _rows(kinds: dict[str, pa.DataType], columns: pa.RecordBatch | pa.Table) -> pa.Table:
+    """``columns`` in the order of ``kinds``, with nulls for those it lacks."""
+    have = set(columns.schema.names)
+    return pa.table([columns[n].cast(k) if n in have else pa.nulls(columns.num_rows, k) for n, k in kinds.items()], schema=pa.schema(kinds))
 
 
 def _send_stretches(units: Units, shards: int) -> Callable:
-    """Texts of a bucket's stretches with shared names, by shard."""
+    """A bucket's distinct stretches with shared names, by shard, and for the bucket itself all their places."""
 
     def sent(docs: pa.Table, shared: pa.Table) -> pa.Table:
-        kinds = {"shard": pa.int32(), "count": pa.int64(), "doc": pa.binary(), "row": pa.binary(), "unit": pa.binary(), "size": pa.binary(), "bucket": pa.int32(), "text": pa.binary()}
-        rows, out = [], pa.schema(kinds)
         if not shared.num_rows or not docs.num_rows:
-            return out.empty_table()
-        bucket = docs["shard"][0].as_py()
-        wanted_doc, wanted = _column(shared, "doc"), _column(shared, "number")
-        order = np.lexsort((wanted, wanted_doc))
-        wanted_doc, wanted = wanted_doc[order], wanted[order]
+            return pa.schema(_STRETCHES).empty_table()
+        bucket, wanted = docs["shard"][0].as_py(), np.sort(_column(shared, "name", np.uint64))
+        known, texts, found = np.zeros(0, np.uint64), [], []
         for place, ids, data, offsets in _documents(docs):
             values, starts, ends, first = units.split(data, offsets)
             names, heads, sizes, text = units.stretches(values, first)
-            number = np.arange(len(names)) - np.searchsorted(text, text)
-            doc = ids.fill_null(0).to_numpy(zero_copy_only=False)
-            keep = np.zeros(len(names), bool)
-            for i in np.flatnonzero(np.asarray(ids.is_valid())).tolist():
-                a, b = np.searchsorted(wanted_doc, [doc[i], doc[i] + 1])
-                if b > a:
-                    mine = np.searchsorted(text, i)
-                    take = mine + wanted[a:b]
-                    keep[take[take < np.searchsorted(text, i + 1)]] = True
+            near = np.minimum(np.searchsorted(wanted, _short(names)), len(wanted) - 1)
+            keep = np.asarray(ids.is_valid())[text] & (wanted[near] == _short(names)) if len(names) else np.zeros(0, bool)
             names, heads, sizes, text = names[keep], heads[keep], sizes[keep], text[keep]
-            shard = ((names >> np.uint64(16)) % np.uint64(shards)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            bounds = np.searchsorted(shard[order], np.arange(shards + 1)).tolist()
-            flat = data.tobytes()
-            from_, to = starts[heads].tolist(), ends[heads + sizes + units.length - 2].tolist() if len(heads) else []
-            for s, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-                if b > a:
-                    at = order[a:b]
-                    joined = b" ".join([flat[from_[i] : to[i]] for i in at.tolist()]) if units.words else b"".join([flat[from_[i] : to[i]] for i in at.tolist()])
-                    packed = len(joined).to_bytes(8, "little") + pa.compress(joined, "zstd", asbytes=True)
-                    rows.append((s, b - a, _pack(doc[text[at]]), _pack(place[text[at]]), _pack(heads[at] - first[text[at]]), _pack(sizes[at]), bucket, packed))
-        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds.values(), strict=True)], schema=out) if rows else out.empty_table()
+            content = Hashes(values).of(heads, heads + sizes + units.length - 1)
+            distinct, at = np.unique(content, return_index=True)
+            new = ~np.isin(distinct, known)
+            known, at, flat = np.r_[known, distinct[new]], at[new], data.tobytes()
+            texts += [flat[a:b] for a, b in zip(starts[heads[at]].tolist(), ends[heads[at] + sizes[at] + units.length - 2].tolist(), strict=True)]
+            found.append((content, _short(names), sizes, ids.fill_null(0).to_numpy(zero_copy_only=False)[text], place[text], heads - first[text]))
+        content, names, sizes, doc, row, unit = (np.concatenate(c) for c in zip(*found, strict=True))
+        if not len(content):
+            return pa.schema(_STRETCHES).empty_table()
+        order = np.argsort(content, kind="stable")  # documents come by id
+        heads = np.flatnonzero(np.r_[True, content[order][1:] != content[order][:-1]])
+        number = np.repeat(np.arange(len(heads)), np.diff(np.r_[heads, len(order)]))
+        places = _dealt(np.full(len(order), bucket), {"number": number, "row": row[order], "unit": unit[order]})
+        one, last = order[heads], doc[order[np.r_[heads[1:], len(order)] - 1]]
+        shard, text_at = (names[one] % np.uint64(shards)).astype(np.int64), np.argsort(known)
+        by_shard = np.argsort(shard, kind="stable")
+        bounds = np.flatnonzero(np.r_[True, np.diff(shard[by_shard]) != 0, True]).tolist()
+        packed, between = [], b" " if units.words else b""
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            joined = between.join([texts[i] for i in text_at[by_shard[a:b]].tolist()])
+            packed.append(len(joined).to_bytes(8, "little") + pa.compress(joined, "zstd", asbytes=True))
+        out = pa.Table.from_batches([_dealt(shard, {"number": np.arange(len(one)), "first": doc[one], "last": last, "size": sizes[one]})])
+        out = out.append_column("text", pa.array(packed, pa.binary())).append_column("bucket", pa.array(np.full(len(out), bucket), pa.int32()))
+        return pa.concat_tables([_rows(_STRETCHES, out), _rows(_STRETCHES, places)])
 
     return sent
 
 
+def first_documents(units: Units, values: np.ndarray, heads: np.ndarray, lengths: np.ndarray, names: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """For each window of each stretch, the first document before ``last`` that has it, or the largest integer.
+
+    Stretches are distinct and in order of their names, and only those of one name can share windows. The
+    places in a name's order of documents are numbers; for each of their bits, stretches without it are indexed
+    and those with it pass through the index. So each meets all earlier ones. A stretch that several documents
+    have takes two places: it is indexed by its first document and streamed by its last.
+    """
+    count = len(heads)
+    several = np.flatnonzero(last > first)
+    what = np.r_[np.arange(count), several]
+    copy = np.arange(len(what)) >= count
+    order = np.lexsort((copy, np.r_[first, last[several]], names[what]))
+    what, copy = what[order], copy[order]
+    name = names[what]
+    place = np.arange(len(what)) - np.searchsorted(name, name)
+    streamed = copy | (last[what] == first[what])
+    windows = lengths - units.length + 1
+    at = np.cumsum(windows) - windows
+    found = np.full(int(windows.sum()), np.iinfo(np.int64).max)
+
+    def gathered(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values of some stretches with a gap after each, and where they start."""
+        size = lengths[some] + 1
+        starts = np.cumsum(size) - size
+        return values[np.minimum(np.repeat(heads[some] - starts, size) + np.arange(int(size.sum())), len(values) - 1)], starts
+
+    for bit in range(int(place.max(initial=0)).bit_length()):
+        later = (place >> bit & 1).astype(bool)
+        asked = what[later & streamed]
+        known = what[~later & ~copy & np.isin(name, names[asked])]
+        if not len(asked) or not len(known):
+            continue
+        (text, starts), (other, other_starts) = gathered(known), gathered(asked)
+        both = np.r_[text, other]
+        codes = np.unique(both, return_inverse=True)[1] + 1 if units.words else both.astype(np.int64) + 1
+        text, other = codes[: len(text)], codes[len(text) :]
+        text[starts + lengths[known]] = 0
+        index = SuffixIndex(text, np.repeat(first[known], lengths[known] + 1), units.length, int(codes.max()), units.counter)
+        matched, owner = index.matches(other, other_starts, lengths[asked])
+        to = np.repeat(at[asked] - np.cumsum(windows[asked]) + windows[asked], windows[asked]) + np.arange(len(matched))
+        found[to] = np.where(matched >= units.length, np.minimum(found[to], owner), found[to])
+    return found
+
+
 def _match_stretches(units: Units) -> Callable:
-    """Windows of a shard's stretches whose first document is another, back by the documents' buckets."""
+    """Windows of a shard's stretches that an earlier document has, back to the stretches' buckets; places just pass."""
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (table := _gathered(batches)):
             return
-        doc, row, unit, sizes = (_column(table, c) for c in ("doc", "row", "unit", "size"))
+        passing = table["text"].is_null()
+        yield from _rows(_ANSWERS, table.filter(passing).drop_columns("size")).to_batches()
+        table = table.filter(table["text"].is_valid())
+        if not table.num_rows:
+            return
+        number, first, last, sizes = (_column(table, c) for c in ("number", "first", "last", "size"))
         bucket = np.repeat(table["bucket"].to_numpy(), table["count"].to_numpy())
         values = []
         for packed in table["text"].to_pylist():
@@ -239,56 +294,64 @@ def _match_stretches(units: Units) -> Callable:
             content[at:end] = Hashes(part).of(local, local + lengths[at:end])
             names[at:end] = units.names(part)[local]
             at = end
-        order = np.lexsort((doc, content, names))
+        order = np.lexsort((content, names))
         new = np.r_[True, content[order][1:] != content[order][:-1]]
-        kinds, of = order[new], np.cumsum(new) - 1  # a distinct stretch each, by its smallest document
+        members = np.flatnonzero(new)
+        kinds, of = order[new], np.cumsum(new) - 1  # a distinct stretch each
+        earliest, latest = np.minimum.reduceat(first[order], members), np.maximum.reduceat(last[order], members)
+        members = np.r_[members, len(order)]
         renamed = np.flatnonzero(np.r_[True, names[kinds][1:] != names[kinds][:-1]])
         upto = np.r_[0, np.cumsum(lengths[kinds] + 1)]
-        members = np.r_[np.flatnonzero(new), len(order)]
         at = 0
         while at < len(renamed):
             end = max(at + 1, int(np.searchsorted(upto[renamed], upto[renamed[at]] + INDEX_UNITS)))
             a, b = renamed[at], renamed[end] if end < len(renamed) else len(kinds)
             at = end
             some = kinds[a:b]
-            size = lengths[some]
-            starts = np.cumsum(size + 1) - size - 1
-            place = np.repeat(heads[some] - starts, size + 1) + np.arange(int((size + 1).sum()))
-            text = values[np.minimum(place, len(values) - 1)]
-            codes = np.unique(text, return_inverse=True)[1] + 1 if units.words else text.astype(np.int64) + 1
-            codes[starts + size] = 0
-            first = first_owners(codes, starts, size, doc[some], units.length, units.index)
-            # All documents that have these stretches, each with the windows of its stretch.
+            owner = first_documents(units, values, heads[some], lengths[some], names[some], earliest[a:b], latest[a:b])
+            # All buckets that have these stretches, each with the windows of its stretch.
             rows = order[members[a] : members[b]]
             kind = of[members[a] : members[b]] - a
             count = sizes[rows]
             window = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
-            own = first[np.repeat((np.cumsum(sizes[some]) - sizes[some])[kind], count) + window] < np.repeat(doc[rows], count)
-            begins = own & ((window == 0) | ~np.r_[False, own[:-1]])
-            stops = own & (np.r_[window[1:] == 0, True] | ~np.r_[own[1:], False])
-            begins, stops = np.flatnonzero(begins), np.flatnonzero(stops)
+            owner = owner[np.repeat((np.cumsum(sizes[some]) - sizes[some])[kind], count) + window]
+            own = owner < np.repeat(last[rows], count)
+            edge = np.r_[True, (owner[1:] != owner[:-1]) | (own[1:] != own[:-1]) | (window[1:] == 0), True]
+            begins, stops = np.flatnonzero(edge[:-1] & own), np.flatnonzero(edge[1:] & own)
             if len(begins):
                 whose = np.repeat(rows, count)[begins]
-                start = unit[whose] + window[begins]
-                back = np.lexsort((start, row[whose], bucket[whose]))
-                yield _dealt(bucket[whose][back], {"row": row[whose][back], "unit": start[back], "size": (stops - begins + units.length)[back]})
+                answers = {"number": number[whose], "start": window[begins], "size": stops - begins + units.length, "owner": owner[begins]}
+                yield from _rows(_ANSWERS, _dealt(bucket[whose], answers)).to_batches()
 
     return matched
 
 
+def _covered(answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first unit, number of units and first document of every place that an answer is about, by row."""
+    places, answers = answers.filter(answers["row"].is_valid()), answers.filter(answers["row"].is_null())
+    number, row, unit = (_column(places, c) for c in ("number", "row", "unit"))  # in order of numbers
+    asked, start, size, owner = (_column(answers, c) for c in ("number", "start", "size", "owner"))
+    from_, to = np.searchsorted(number, asked), np.searchsorted(number, asked, side="right")
+    answer = np.repeat(np.arange(len(asked)), to - from_)
+    place = np.arange(len(answer)) + np.repeat(from_ - np.cumsum(to - from_) + (to - from_), to - from_)
+    order = np.argsort(row[place], kind="stable")
+    answer, place = answer[order], place[order]
+    return row[place], unit[place] + start[answer], size[answer], owner[answer]
+
+
 def _remove(units: Units) -> Callable:
     """A bucket's documents without their covered units."""
 
     def removed(docs: pa.Table, covered: pa.Table) -> pa.Table:
-        row, unit, size = (_column(covered, c) for c in ("row", "unit", "size"))
-        order = np.argsort(row, kind="stable")
-        row, unit, size = row[order], unit[order], size[order]
+        row, unit, size, owner = _covered(covered)
         out = []
         for place, ids, data, offsets in _documents(docs) if docs.num_rows else ():
             _, starts, ends, first = units.split(data, offsets)
             a, b = np.searchsorted(row, [place[0], place[-1] + 1])
-            from_ = first[row[a:b] - place[0]] + unit[a:b]
-            depth = np.bincount(from_, minlength=len(starts) + 1) - np.bincount(from_ + size[a:b], minlength=len(starts) + 1)
+            text = row[a:b] - place[0]
+            earlier = owner[a:b] < ids.fill_null(0).to_numpy(zero_copy_only=False)[text]
+            from_ = (first[text] + unit[a:b])[earlier]
+            depth = np.bincount(from_, minlength=len(starts) + 1) - np.bincount(from_ + size[a:b][earlier], minlength=len(starts) + 1)
             gone = np.cumsum(depth)[:-1] > 0
             total = np.r_[0, np.cumsum(gone)]
             lost = total[first[1:]] - total[first[:-1]]
@@ -319,11 +382,13 @@ def remove_repeats(docs: DataFrame, units: Units, id_col: str = "doc_id", text_c
     ship_library()
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(docs[id_col].cast("bigint").alias("doc_id"), docs[text_col].cast("string").alias("text"))
-    dealt = rows.withColumn("shard", F.coalesce(F.pmod("doc_id", F.lit(shards)), F.lit(0)).cast("int")).select("doc_id", "text", "shard")
+    bucket = F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))), F.lit(shards)).cast("int")
+    dealt = rows.withColumn("shard", bucket)
     to = lambda df: df.repartitionById(shards, F.col("shard"))
-    names = rows.mapInArrow(_find_names(units, shards), "shard int, count bigint, name binary, doc binary, number binary")
-    shared = to(names).mapInArrow(_shared_names(shards), "shard int, count bigint, doc binary, number binary")
     by_bucket = lambda other: dealt.groupBy("shard").cogroup(other.groupBy("shard"))
-    sent = by_bucket(shared).applyInArrow(_send_stretches(units, shards), "shard int, count bigint, doc binary, row binary, unit binary, size binary, bucket int, text binary")
-    covered = to(sent).mapInArrow(_match_stretches(units), "shard int, count bigint, row binary, unit binary, size binary")
+    names = dealt.groupBy("shard").applyInArrow(_find_names(units, shards), "shard int, count bigint, name binary, first binary, last binary, bucket int")
+    shared = to(names).mapInArrow(_shared_names(), "shard int, count bigint, name binary")
+    ddl = lambda kinds: ", ".join(f"{name} {'binary' if kind == pa.binary() else 'bigint' if kind == pa.int64() else 'int'}" for name, kind in kinds.items())
+    sent = by_bucket(shared).applyInArrow(_send_stretches(units, shards), ddl(_STRETCHES))
+    covered = to(sent).mapInArrow(_match_stretches(units), ddl(_ANSWERS))
     return by_bucket(covered).applyInArrow(_remove(units), "doc_id bigint, units bigint, removed bigint, spans bigint, kept binary")

@@ -1,7 +1,7 @@
-"""Bounded-context suffix indexes of one shard's texts, searched backwards for many texts at once.
+"""Bounded-context suffix indexes of some texts, through which other texts are streamed backwards.
 
 Suffixes are sorted by their first ``length`` symbols only, so those that begin with the same
-window stand together. Two indexes count a symbol before a row of the transformed text: a wavelet
+window stand together. Two structures count a symbol before a row of the transformed text: a wavelet
 matrix for large alphabets, and runs for repetitive texts of few symbols.
 """
 
@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from topicforge.llm.texts import Hashes
+
 
 def suffix_order(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places sorted by their first ``length`` symbols, and where rows begin that differ in those, and in one fewer.
@@ -57,9 +59,9 @@ class Bits:
 class WaveletMatrix:
     """Counts any symbol before any row, one bit level after another."""
 
-    def __init__(self, symbols: np.ndarray) -> None:
+    def __init__(self, symbols: np.ndarray, largest: int) -> None:
         self.levels = []
-        for level in reversed(range(max(1, int(symbols.max(initial=0)).bit_length()))):
+        for level in reversed(range(max(1, largest.bit_length()))):
             bits = (symbols >> level & 1).astype(bool)
             self.levels.append((level, Bits(bits), int(len(bits) - bits.sum())))
             symbols = np.r_[symbols[~bits], symbols[bits]]
@@ -79,7 +81,7 @@ class WaveletMatrix:
 class Runs:
     """Counts a symbol before any row from the runs of equal symbols, with their total at the end of each run."""
 
-    def __init__(self, symbols: np.ndarray) -> None:
+    def __init__(self, symbols: np.ndarray, largest: int) -> None:
         starts = np.flatnonzero(np.r_[True, symbols[1:] != symbols[:-1]][: len(symbols)])
         sizes = np.diff(np.r_[starts, len(symbols)])
         order = np.argsort(symbols[starts], kind="stable")
@@ -98,29 +100,63 @@ class Runs:
         return np.where(self.heads[run] == symbol, self.before[run] + inside, 0)
 
 
-def first_owners(symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, owners: np.ndarray, length: int, index: type) -> np.ndarray:
-    """The smallest owner of each window of ``length`` symbols, for all windows of all stretches in turn.
+class SuffixIndex:
+    """Texts with an owner each, as ``symbols`` from 1 to ``largest`` with a 0 after each text."""
+
+    def __init__(self, symbols: np.ndarray, owner_at: np.ndarray, length: int, largest: int, counter: type) -> None:
+        order, heads, shorter = suffix_order(symbols, length)
+        self.length, self.places = length, order
+        self.first = np.minimum.reduceat(owner_at[order], np.flatnonzero(heads))
+        self.group = np.cumsum(heads) - 1
+        self.wider = np.maximum.accumulate(np.where(shorter, np.arange(len(order)), 0))
+        self.counts = counter(symbols[order - 1], largest)
+        self.below = np.r_[0, np.cumsum(np.bincount(symbols, minlength=largest + 1))]
+        self.hashes = Hashes(np.r_[symbols, np.zeros(length, symbols.dtype)])
+        self.shorter = self.hashes.of(order, order + length - 1)
+
+    def rows(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, hashes: Hashes) -> np.ndarray:
+        """For each window of the texts at ``starts``, how many rows of the index come before it.
+
+        A step puts one more symbol to the left of each text. Rows that agree with a window in all but its last
+        symbol are no longer before it when that symbol drops out, so the count goes back to the first of them.
+        """
+        windows = sizes - self.length + 1
+        out, place = np.empty(windows.sum(), np.int64), np.cumsum(windows) - 1
+        longest = np.argsort(-sizes, kind="stable")
+        last, place, sizes = (starts + sizes - 1)[longest], place[longest], sizes[longest]
+        row = np.zeros(len(sizes), np.int64)
+        for step in range(int(sizes[0]) if len(sizes) else 0):
+            active = int(np.searchsorted(-sizes, -step, side="left"))
+            at = last[:active] - step
+            symbol = symbols[at]
+            row = self.below[symbol] + self.counts.count(symbol, row[:active])
+            if step >= self.length - 1:
+                out[place[:active] - (step - self.length + 1)] = row
+                before = np.maximum(row - 1, 0)
+                agree = (row > 0) & (self.shorter[before] == hashes.of(at, at + self.length - 1))
+                row = np.where(agree, self.wider[before], row)
+        return out
 
-    ``symbols`` holds the stretches, each followed by a 0. They stream backwards through the index:
-    a step adds the symbol to the left and, once a whole window is matched, drops the last on the right.
-    """
-    order, heads, shorter = suffix_order(symbols, length)
-    owner_at = np.repeat(owners, sizes + 1)
-    first = np.minimum.reduceat(owner_at[order], np.flatnonzero(heads))
-    group = np.cumsum(heads) - 1
-    wider = np.maximum.accumulate(np.where(shorter, np.arange(len(order)), 0))
-    counts = index(symbols[order - 1])
-    below = np.r_[0, np.cumsum(np.bincount(symbols))]
-    windows = sizes - length + 1
-    out, place = np.empty(windows.sum(), owners.dtype), np.cumsum(windows) - 1
-    longest = np.argsort(-sizes, kind="stable")
-    last, place, sizes = (starts + sizes - 1)[longest], place[longest], sizes[longest]
-    row = np.zeros(len(sizes), np.int64)
-    for step in range(int(sizes[0]) if len(sizes) else 0):
-        active = int(np.searchsorted(-sizes, -step, side="left"))
-        row = row[:active] if step < length else wider[row[:active]]
-        symbol = symbols[last[:active] - step]
-        row = below[symbol] + counts.count(symbol, row)
-        if step >= length - 1:
-            out[place[:active] - (step - length + 1)] = first[group[row]]
-    return out
+    def matches(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each window of the texts at ``starts`` the length of its longest match, up to a whole window, and who owns that first.
+
+        The longest match of a window stands next to where it would be sorted in. Owners of shorter matches mean nothing.
+        """
+        hashes = Hashes(symbols)
+        row = self.rows(symbols, starts, sizes, hashes)
+        windows = sizes - self.length + 1
+        at = np.arange(len(row)) + np.repeat(starts - np.cumsum(windows) + windows, windows)
+        after = np.minimum(row, len(self.places) - 1)
+        lengths = np.where(self.hashes.of(self.places[after], self.places[after] + self.length) == hashes.of(at, at + self.length), self.length, 0)
+        part = np.flatnonzero(lengths == 0)
+        for near in (after[part], np.maximum(row[part] - 1, 0)):
+            lengths[part] = np.maximum(lengths[part], self._common(self.places[near], hashes, at[part]))
+        return lengths, self.first[self.group[after]]
+
+    def _common(self, places: np.ndarray, hashes: Hashes, at: np.ndarray) -> np.ndarray:
+        """How many symbols, fewer than a window, agree from ``places`` here and from ``at`` there."""
+        agree = np.zeros(len(at), np.int64)
+        for step in (1 << i for i in reversed(range((self.length - 1).bit_length()))):
+            longer = np.minimum(agree + step, self.length - 1)
+            agree = np.where(self.hashes.of(places, places + longer) == hashes.of(at, at + longer), longer, agree)
+        return agree
