@@ -35,8 +35,8 @@ from topicforge.llm.suffixes import Runs, SuffixIndex, WaveletMatrix
 from topicforge.llm.texts import BLANK_SEPARATED, Hashes, chunks, word_spans
 from topicforge.session import ship_library
 
-#: Units indexed at once, if one name has not more; an index of this size stays in the processor's cache.
-INDEX_UNITS = 120_000
+#: Units compared at once, if one name has not more.
+INDEX_UNITS = 300_000
 
 
 @dataclass(frozen=True)

@@ -114,27 +114,27 @@ class SuffixIndex:
         self.hashes = Hashes(np.r_[symbols, np.zeros(length, symbols.dtype)])
         self.shorter = self.hashes.of(order, order + length - 1)
 
-    def rows(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, hashes: Hashes) -> np.ndarray:
+    def rows(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         """For each window of the texts at ``starts``, how many rows of the index come before it.
 
         A step puts one more symbol to the left of each text. Rows that agree with a window in all but its last
         symbol are no longer before it when that symbol drops out, so the count goes back to the first of them.
+        ``shorter`` has the windows' hashes without that symbol.
         """
         windows = sizes - self.length + 1
         out, place = np.empty(windows.sum(), np.int64), np.cumsum(windows) - 1
         longest = np.argsort(-sizes, kind="stable")
         last, place, sizes = (starts + sizes - 1)[longest], place[longest], sizes[longest]
         row = np.zeros(len(sizes), np.int64)
-        for step in range(int(sizes[0]) if len(sizes) else 0):
-            active = int(np.searchsorted(-sizes, -step, side="left"))
-            at = last[:active] - step
-            symbol = symbols[at]
+        left = np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)), side="left").tolist()
+        for step, active in enumerate(left):
+            symbol = symbols[last[:active] - step]
             row = self.below[symbol] + self.counts.count(symbol, row[:active])
             if step >= self.length - 1:
-                out[place[:active] - (step - self.length + 1)] = row
+                window = place[:active] - (step - self.length + 1)
+                out[window] = row
                 before = np.maximum(row - 1, 0)
-                agree = (row > 0) & (self.shorter[before] == hashes.of(at, at + self.length - 1))
-                row = np.where(agree, self.wider[before], row)
+                row = np.where(self.shorter[before] == shorter[window], self.wider[before], row)
         return out
 
     def matches(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,9 +143,9 @@ class SuffixIndex:
         The longest match of a window stands next to where it would be sorted in. Owners of shorter matches mean nothing.
         """
         hashes = Hashes(symbols)
-        row = self.rows(symbols, starts, sizes, hashes)
         windows = sizes - self.length + 1
-        at = np.arange(len(row)) + np.repeat(starts - np.cumsum(windows) + windows, windows)
+        at = np.arange(int(windows.sum())) + np.repeat(starts - np.cumsum(windows) + windows, windows)
+        row = self.rows(symbols, starts, sizes, hashes.of(at, at + self.length - 1))
         after = np.minimum(row, len(self.places) - 1)
         lengths = np.where(self.hashes.of(self.places[after], self.places[after] + self.length) == hashes.of(at, at + self.length), self.length, 0)
         part = np.flatnonzero(lengths == 0)
