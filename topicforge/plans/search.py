@@ -7,10 +7,14 @@ Top-k reads plan as ``TakeOrderedAndProject``: each task keeps only its best row
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicforge.operators.sequence import running_total
+from topicforge.operators.upsert import latest_per_key
+from topicforge.operators.validate import POSITION
 from topicforge.plans.workload import Workload
 from topicforge.session import saved
 
@@ -103,8 +107,8 @@ def _field(name: str) -> str:
     return name[: -len(".keyword")] if name.endswith(".keyword") else name
 
 
-def searchable_documents(w: Workload) -> DataFrame:
-    """Current documents of every index: index_name, _id and ``fields``, each single value by its field's name.
+def searchable_documents(w: Workload, searches: DataFrame) -> DataFrame:
+    """Current documents of the indexes that ``searches`` name: index_name, _id and ``fields``, each single value by its field's name.
 
     Numbers and dates are in ``num`` as doubles, texts in ``str``.
     """
@@ -114,12 +118,16 @@ def searchable_documents(w: Workload) -> DataFrame:
         number = spec.spark_type.simpleString() != "string"
         return F.struct((c if number else F.lit(None)).cast("double").alias("num"), (F.lit(None) if number else c).cast("string").alias("str"))
 
-    found = None
-    for i, index in enumerate(w.topics):
+    named = {r.index_name for r in searches.where(F.col("index_name").isin(*w.topics)).select("index_name").distinct().collect()}
+    parts = []
+    for index in sorted(named):
         fields = [f for f in w.mapping(index).document_fields if f.declared in SCALARS and not f.multi_valued]
-        by_name = F.create_map(*[part for f in fields for part in (F.lit(f.name), value(f"doc{i}", f))])
-        found = F.when(F.col("topic") == index, by_name) if found is None else found.when(F.col("topic") == index, by_name)
-    return w.current_all().select(F.col("topic").alias("index_name"), "_id", found.alias("fields"))
+        by_name = F.create_map(*[part for f in fields for part in (F.lit(f.name), value("doc", f))])
+        parts.append(w.changes(index).select(*POSITION, "timestamp", "_id", by_name.alias("fields")))
+    if not parts:
+        return w.spark.createDataFrame([], "index_name string, _id string, fields map<string, struct<num: double, str: string>>")
+    latest = latest_per_key(reduce(DataFrame.unionByName, parts), ["topic", "_id"])
+    return latest.select(F.col("topic").alias("index_name"), "_id", "fields")
 
 
 def sort_columns(value: str, descending: str = "descending") -> list[Column]:
@@ -170,7 +178,7 @@ def batch_range_search(w: Workload) -> DataFrame:
     # One row per index, with the pairs of its fields that are searched.
     shapes = log.groupBy("index_name").agg(F.collect_set(F.struct(*SHAPE[1:])).alias("shapes"))
     named = lambda c: F.element_at("fields", F.regexp_replace(c, r"\.keyword$", ""))
-    docs = searchable_documents(w).join(F.broadcast(shapes), "index_name").select("index_name", "_id", "fields", F.explode("shapes").alias("s"))
+    docs = searchable_documents(w, log).join(F.broadcast(shapes), "index_name").select("index_name", "_id", "fields", F.explode("shapes").alias("s"))
     docs = docs.select("index_name", "s.*", "_id", named("s.range_field")["num"].alias("value"), named("s.sort_field").alias("sort"))
     docs = docs.where("value is not null").select(*SHAPE, "_id", "value", *sort_columns("sort"), F.lit(1).alias("turn"), F.lit(1).alias("one"))
 
