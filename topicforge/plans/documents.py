@@ -244,11 +244,10 @@ def redundant_writes(w: Workload) -> DataFrame:
     ``messages`` counts accepted typable positions; ``distinct_versions`` the distinct
     (``_id``, typed content) pairs among them; ``redundant`` the difference. Content is compared
     by a hash of the typed document, so spelling differences of the same values (spacing, key
-    order, number format) count as the same content. All topics are typed in one pass, and
-    both aggregations combine map-side, so a hot id costs one row per map task.
+    order, number format) count as the same content. Both aggregations combine map-side, so a
+    hot id costs one row per map task.
     """
-    df = w.accepted_all().where(F.col("topic").isin(*w.topics))
-    df = w.typed_columns(df, "topic", "doc", "bad_field").where(F.col("bad_field").isNull())
+    df = w.typed_columns(w.accepted).where(F.col("bad_field").isNull())
     content = None
     for i, t in enumerate(w.topics):
         text = F.to_json(F.col(f"doc{i}"))
