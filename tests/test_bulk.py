@@ -7,7 +7,7 @@ import os
 from collections import Counter
 
 import pytest
-from conftest import MEDIUM
+from conftest import MEDIUM, message
 from plain import Plain
 
 from topicforge.plans import bulk
@@ -123,3 +123,9 @@ def test_failed_writes_are_sent_again_in_their_current_version(spark, tmp_path):
     assert want and {(r.index_name, r.doc_id): tuple(r)[2:] for r in got.collect()} == want
     sent = {(a["_index"], a["_id"]): d for a, d in requests(tmp_path / "requests")}
     assert sent == {key: plain.current[key][3] if row[2] == "message" else stored[key] for key, row in want.items() if row[2]}
+
+
+def test_bulk_lines_come_from_one_check_of_the_messages(spark, make_tables):
+    rows = [message("countries", 0, i, f'{{"name": "{name}", "capital": "B", "population": 1}}') for i, name in enumerate("abcdefg")]
+    lines = bulk.bulk_action_lines(Workload(spark, make_tables(rows)))
+    assert not lines.inputFiles()
