@@ -247,7 +247,7 @@ def redundant_writes(w: Workload) -> DataFrame:
     order, number format) count as the same content. Both aggregations combine map-side, so a
     hot id costs one row per map task.
     """
-    df = w.typed_columns(w.accepted).where(F.col("bad_field").isNull())
+    df = w.typed_columns(w.accepted_all()).where(F.col("bad_field").isNull())
     content = None
     for i, t in enumerate(w.topics):
         text = F.to_json(F.col(f"doc{i}"))

@@ -114,7 +114,7 @@ def search_log_latency(w: Workload) -> DataFrame:
 
     A search sees the messages committed by its time, and the stored snapshot for ids without any.
     """
-    typed = w.typed_columns(w.accepted, raw="payload").where("bad_field is null")
+    typed = w.typed_columns(w.accepted_all(), raw="payload").where("bad_field is null")
     messages = saved(typed.select(*POSITION, "timestamp", "_id", _by_topic(w, "topic").alias("values")).dropDuplicates(POSITION))
     seen = committed_at(messages.drop("values"), w.table("offset_commits"))
     partitions = (messages.agg(F.max("partition")).first()[0] or 0) + 1

@@ -7,8 +7,6 @@ Top-k reads plan as ``TakeOrderedAndProject``: each task keeps only its best row
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,14 +117,17 @@ def searchable_documents(w: Workload, searches: DataFrame) -> DataFrame:
         return F.struct((c if number else F.lit(None)).cast("double").alias("num"), (F.lit(None) if number else c).cast("string").alias("str"))
 
     named = {r.index_name for r in searches.where(F.col("index_name").isin(*w.topics)).select("index_name").distinct().collect()}
-    parts = []
-    for index in sorted(named):
-        fields = [f for f in w.mapping(index).document_fields if f.declared in SCALARS and not f.multi_valued]
-        by_name = F.create_map(*[part for f in fields for part in (F.lit(f.name), value("doc", f))])
-        parts.append(w.changes(index).select(*POSITION, "timestamp", "_id", by_name.alias("fields")))
-    if not parts:
+    if not named:
         return w.spark.createDataFrame([], "index_name string, _id string, fields map<string, struct<num: double, str: string>>")
-    latest = latest_per_key(reduce(DataFrame.unionByName, parts), ["topic", "_id"])
+    nothing = F.lit(None).cast("map<string, struct<num: double, str: string>>")
+    by_name = []
+    for i, index in enumerate(w.topics):
+        fields = [f for f in w.mapping(index).document_fields if f.declared in SCALARS and not f.multi_valued]
+        values = F.create_map(*[part for f in fields for part in (F.lit(f.name), value(f"doc{i}", f))])
+        if fields and index in named:
+            by_name.append(F.when(F.col("topic") == index, values))
+    typed = w.typed_columns(w.accepted_all(sorted(named)), raw="payload").where("bad_field is null")
+    latest = latest_per_key(typed.select(*POSITION, "timestamp", "_id", F.coalesce(*by_name, nothing).alias("fields")), ["topic", "_id"])
     return latest.select(F.col("topic").alias("index_name"), "_id", "fields")
 
 
