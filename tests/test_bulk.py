@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+import time
 from collections import Counter
 
+import pandas as pd
 import pytest
 from conftest import MEDIUM, message
 from plain import Plain
 
 from topicforge.plans import bulk
 from topicforge.plans.workload import Workload
-from topicforge.sinks import BulkRequestFailed, FileTransport, bulk_write, send_with_retry
+from topicforge.sinks import BulkRequestFailed, FileTransport, bulk_write, send_batches, send_with_retry
 
 
 class Flaky:
@@ -129,3 +131,21 @@ def test_bulk_lines_come_from_one_check_of_the_messages(spark, make_tables):
     rows = [message("countries", 0, i, f'{{"name": "{name}", "capital": "B", "population": 1}}') for i, name in enumerate("abcdefg")]
     lines = bulk.bulk_action_lines(Workload(spark, make_tables(rows)))
     assert not lines.inputFiles()
+
+
+def test_many_small_requests_cost_little_each():
+    requests = 20_000
+    rows = [("t", 0, 2 * i + o, i, f"b{i}", f"a{i}", f"d{o}") for i in range(requests) for o in (1, 0)]
+    pdf = pd.DataFrame(rows, columns=["topic", "partition", "offset", "batch_no", "batch_id", "action", "document"])
+    sent = []
+
+    class Kept:
+        def send(self, index, body):
+            sent.append(body)
+            return [True]
+
+    start = time.process_time()
+    results = pd.concat(send_batches(iter([pdf[:10_001], pdf[10_001:]]), Kept(), 3, 0.0))
+    assert time.process_time() - start < 3
+    assert sent == [f"a{i}\nd0\na{i}\nd1\n" for i in range(requests)]
+    assert list(results["batch_no"]) == list(range(requests)) and set(results["items"]) == {2}

@@ -18,6 +18,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -25,6 +26,9 @@ RESULT_SCHEMA = (
     "topic string, partition int, batch_no bigint, batch_id string, items int, attempts int, ok boolean"
 )
 
+# Columns that tell the requests apart.
+REQUEST = ["topic", "partition", "batch_no"]
+
 
 class BulkRequestFailed(RuntimeError):
     """A bulk request failed on every attempt."""
@@ -96,7 +100,7 @@ def send_batches(batches: Iterator[pd.DataFrame], transport, max_attempts: int,
     pending: pd.DataFrame | None = None
     for pdf in batches:
         pending = pdf if pending is None else pd.concat([pending, pdf], ignore_index=True)
-        keys = pending[["topic", "partition", "batch_no"]].drop_duplicates()
+        keys = pending[REQUEST].drop_duplicates()
         if len(keys) <= 1:
             continue
         last = tuple(keys.iloc[-1])
@@ -110,13 +114,23 @@ def send_batches(batches: Iterator[pd.DataFrame], transport, max_attempts: int,
 
 
 def _send_groups(pdf: pd.DataFrame, transport, max_attempts: int, backoff_s: float) -> pd.DataFrame:
-    out = []
-    for (topic, partition, batch_no), g in pdf.groupby(["topic", "partition", "batch_no"], sort=False):
-        g = g.sort_values("offset")
-        body = "".join(f"{a}\n{d}\n" for a, d in zip(g["action"], g["document"]))
-        attempts = send_with_retry(transport, topic, body, max_attempts, backoff_s)
-        out.append((topic, partition, batch_no, g["batch_id"].iloc[0], len(g), attempts, True))
-    return pd.DataFrame(out, columns=["topic", "partition", "batch_no", "batch_id", "items", "attempts", "ok"])
+    """Send the requests that ``pdf`` holds whole, in the order in which they come.
+
+    Requests are small and many, so rows are put in order together and a request is a slice of their lines.
+    """
+    number = pdf.groupby(REQUEST, sort=False).ngroup().to_numpy()
+    order = np.lexsort((pdf["offset"].to_numpy(), number))
+    order = order[number[order] >= 0]
+    pdf, number = pdf.iloc[order], number[order]
+    lines = [f"{a}\n{d}\n" for a, d in zip(pdf["action"], pdf["document"])]
+    starts = np.flatnonzero(np.diff(number, prepend=-1))
+    ends = np.append(starts[1:], len(pdf))
+    sent = pdf.iloc[starts][[*REQUEST, "batch_id"]].reset_index(drop=True)
+    attempts = [
+        send_with_retry(transport, topic, "".join(lines[start:end]), max_attempts, backoff_s)
+        for topic, start, end in zip(sent["topic"], starts, ends[: len(starts)])
+    ]
+    return sent.assign(items=ends[: len(starts)] - starts, attempts=attempts, ok=True)
 
 
 def bulk_write(
