@@ -6,7 +6,7 @@ import json
 
 from conftest import message
 
-from topicforge.operators.mapping import type_documents
+from topicforge.operators.mapping import FieldSpec, in_doubt, type_documents
 from topicforge.plans.search import searchable_documents
 from topicforge.plans.workload import Workload
 
@@ -55,3 +55,11 @@ def test_a_document_types_the_same_with_a_further_field(spark, make_tables):
         assert len(found) == 2 * len(documents)
         for i, document in enumerate(documents):
             assert found[i, False] == found[i, True], document
+
+
+def test_checks_read_only_values_whose_schema_leaves_doubt(spark, make_tables):
+    w = Workload(spark, make_tables([message("countries", 0, 0, "{}")]))
+    read = lambda topic: in_doubt(FieldSpec(topic, "object", w.mapping(topic).document_fields))
+    assert read("countries") is None
+    assert [f.name for f in read("flowers").children] == ["price", "quantity", "lastUpdated"]
+    assert "shipping_address" not in [f.name for f in read("purchase_orders").children]

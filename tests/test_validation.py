@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from conftest import message
 
+from topicforge.operators import validate
 from topicforge.plans import queries
+from topicforge.plans.workload import Workload
 
 # Payloads made up for the test, covering every validation branch of the countries contract.
 CASES = [
@@ -75,3 +77,33 @@ def test_unknown_fields_and_parse_flags(spark, make_tables):
     unknown = {r.offset: r for r in queries.unknown_field_report(spark, root).collect()}
     assert unknown[0].unknown == ["b", "a"] and unknown[0].n_unknown == 2
     assert unknown[2].unknown == [] and 1 not in unknown
+
+
+# Payloads made up for the test: odd names and deep values, next to plain ones.
+ORDERS = [
+    '{"order_id":"A","customer_id":"C","items":[{"quantity":1}],"total_amount":1.5}',
+    '{"order_id":"A","customer_id":"C","items":[],"status":null}',
+    '{"order_id":"A","customer_id":"C","items":[[[[[[[1]]]]]]]}',
+    '{"order_id":"A","customer_id":"C","items":[{"a b":1,"x>, evil: <STRING":2}]}',
+    '{"order_id":"A","customer_id":"C","items":[1],"metadata>, status: STRING":2}',
+    '{"order_id":"A","customer_id":"C","items":[1],"metadata":{"evil":true},"evil":1}',
+    '{"order_id":"A","customer_id":"C","items":{"quantity":1}}',
+    '{"order_id":"A","customer_id":"C","items":null}',
+    '{"order_id":1,"items":[1]}',
+    '{"items":[1]}',
+    '{"evil":1,"items":[1],"order_id":"A","customer_id":"C"}',
+    "{}",
+    "[1]",
+]
+
+
+def test_a_schema_that_conforms_saves_the_closer_look(spark, make_tables, monkeypatch):
+    rows = [message("purchase_orders", 0, i, p) for i, p in enumerate(ORDERS)]
+    rows += [message("countries", 0, i, p) for i, (p, *_rest) in enumerate(CASES)]
+    w = Workload(spark, make_tables(rows))
+    columns = ["topic", "offset", "unknown", "failed_field", "outcome", "reason", "detail"]
+    quick = w.classified()
+    conforming = {r.offset for r in quick.where("conforms and topic = 'purchase_orders'").select("offset").collect()}
+    assert conforming == {0, 1}
+    monkeypatch.setattr(validate, "conforms_sql", lambda contracts: "false")
+    assert sorted(map(repr, quick.select(*columns).collect())) == sorted(map(repr, w.classified().select(*columns).collect()))
